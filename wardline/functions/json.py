@@ -1,0 +1,56 @@
+"""Strict JSON objects on top of ``from_json``.
+
+On its own, ``from_json`` ignores whatever follows the first value, and reads both ``1e3`` and ``"1e3"`` as the same
+text. Both gaps close when every JSON string is first *marked* with a leading character: a value that starts with the
+mark was a string, and an unmarked key can only be the end marker that is appended here.
+"""
+
+from __future__ import annotations
+
+from wardline.functions.sql import literal
+
+MARK = "~"
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def _replace_openings(text: str, old: str, new: str) -> str:
+    return f"regexp_replace({text}, {literal(old + _STRING_REST)}, {literal(new + '$1')})"
+
+
+def _using(value: str, name: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _last_entries(members: str) -> str:
+    is_last = "array_position(keys, entry.key) = size(keys) - place"
+    entries = _using("reverse(map_keys(members))", "keys", f"filter(map_entries(members), (entry, place) -> {is_last})")
+    return _using(members, "members", f"transform({entries}, entry -> struct(substr(entry.key, 2) AS key, entry.value))")
+
+
+def document_members(text: str) -> str:
+    """The (key, marked value) pairs of a JSON document that is one object; null for any other text.
+
+    A repeated key keeps its last value.
+    """
+    marked = _replace_openings(text, '"', '"' + MARK)
+    parsed = f"""from_json(concat('[', {marked}, ',{{"end":0}}]'), 'array<map<string,string>>', {_STRICT})"""
+    whole = "CASE WHEN size(parts) = 2 AND map_contains_key(get(parts, 1), 'end') THEN get(parts, 0) END"
+    return _last_entries(_using(parsed, "parts", whole))
+
+
+def object_members(value: str) -> str:
+    """The (key, marked value) pairs of a marked value that is an object; null for any other value."""
+    parsed = f"CASE WHEN startswith(nested, '{{') THEN from_json(nested, 'map<string,string>', {_STRICT}) END"
+    return _last_entries(_using(value, "nested", parsed))
+
+
+def is_string(value: str) -> str:
+    return f"startswith({value}, {literal(MARK)})"
+
+
+def as_text(value: str) -> str:
+    """The decoded string of a marked value, or its JSON text if it is no string."""
+    unmarked = _replace_openings(value, '"' + MARK, '"')
+    return f"IF({is_string(value)}, substr({value}, 2), {unmarked})"
