@@ -30,9 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _open(spark, folder)
     if not system.exists(location):
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
