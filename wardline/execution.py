@@ -13,9 +13,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.sql import Scalar, literals, quote
+from wardline.functions.sql import Scalar, constant, quote
+from wardline.schema import column_names
 
-MAX_BROADCAST_ROWS = 500_000
+# Only rows of a few fixed-width columns are ever broadcast, so this many stay below about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_PARALLEL_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -70,10 +72,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(count: int) -> bool:
+    return count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark narrow, already computed rows for broadcast if they are few; more are joined by a shuffle."""
-    count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(rows.count() if count is None else count) else rows
 
 
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -87,6 +92,6 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Scalar]], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a one-partition DataFrame that needs no Python worker."""
-    structs = ", ".join(f"struct({literals(row)})" for row in rows)
-    table = spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+    records = [dict(zip(column_names(schema), row)) for row in rows]
+    table = spark.sql(f"SELECT inline({constant(records, f'array<struct<{schema}>>')})")
     return table if rows else table.limit(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from wardline.functions.sql import literal, literals
+from wardline.functions.sql import literal
 from wardline.schema import MISSING, MISSING_MARKERS
 
 # Both targets are null-safe: a missing status is no 30-day readmission, and no proof that there was none at all.
@@ -15,8 +15,11 @@ TARGETS = {
 
 
 def without_markers(text: str) -> str:
-    """Null for a missing marker. The match is exact, so ' ?' and 'none' stay."""
-    return f"CASE WHEN {text} NOT IN ({literals(MISSING_MARKERS)}) THEN {text} END"
+    """Null for a missing marker. The match is exact, so ' ?' and 'none' stay.
+
+    ``find_in_set`` is one call. With ``IN`` on every text column, the generated method is too long for the JIT.
+    """
+    return f"IF(find_in_set({text}, {literal(','.join(MISSING_MARKERS))}) = 0, {text}, NULL)"
 
 
 def category(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping
@@ -39,6 +40,11 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def constant(values: list, sql_type: str) -> str:
+    """A nested list as a single literal, which Spark reads once while it plans."""
+    return f"from_json({literal(json.dumps(values))}, {literal(sql_type)})"
+
+
 def lookup(key: str, table: Mapping[str, Scalar], default: Scalar = None) -> str:
     """The entry of a small constant table for ``key``, or ``default`` if it has none."""
     if not table:

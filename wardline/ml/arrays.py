@@ -11,7 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 _FAN_IN = 16
-_PARTIAL_SCHEMA = "part int, numbers binary"
+_PARTIAL_SCHEMA = "part int, kind string, numbers binary"
+
+BatchAdder = Callable[[Iterator[pa.RecordBatch], np.ndarray], None]
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -19,33 +21,38 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _add(partials: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(numbers.as_buffer()) for numbers in partials["numbers"])
-
+def _partial_sum(part: int, numbers: np.ndarray) -> pa.RecordBatch:
+    """An array as a row for the next level of the tree. Counts travel in the narrowest type that holds them."""
+    if numbers.dtype.kind != "f":
+        numbers = numbers.astype(np.min_scalar_type(-1 - max(numbers.max(initial=0), -numbers.min(initial=0))))
+    columns = {"part": pa.array([part // _FAN_IN], pa.int32()), "kind": [numbers.dtype.str], "numbers": [numbers.tobytes()]}
+    return pa.record_batch(columns)
 
-def _partial(part: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part // _FAN_IN], pa.int32()), "numbers": [numbers.tobytes()]})
 
+def _add_up(partials: pa.Table, size: int, dtype: type) -> np.ndarray:
+    total = np.zeros(size, dtype)
+    for kind, numbers in zip(partials["kind"].to_pylist(), partials["numbers"]):
+        total += np.frombuffer(numbers.as_buffer(), kind)
+    return total
 
-def _merge(partials: pa.Table) -> pa.Table:
-    return pa.table(_partial(partials["part"][0].as_py(), _add(partials)))
 
-
-def sum_over_tasks(
-    rows: DataFrame, tasks: int, shape: tuple[int, ...], add: Callable[[Iterator[pa.RecordBatch], np.ndarray], None]
-) -> np.ndarray:
+def sum_over_tasks(rows: DataFrame, tasks: int, add: BatchAdder, shape: tuple[int, ...], dtype: type) -> np.ndarray:
     """Let each of at most ``tasks`` partitions ``add`` its batches into zeros of ``shape``, and sum the results.
 
     The sum is taken in a tree, so no process ever holds more than sixteen arrays.
     """
+    size = math.prod(shape)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(shape, dtype)
         add((batch for batch in batches if batch.num_rows), total)
-        yield _partial(TaskContext.get().partitionId(), total)
+        yield _partial_sum(TaskContext.get().partitionId(), total)
+
+    def merge(partials: pa.Table) -> pa.Table:
+        return pa.table(_partial_sum(partials["part"][0].as_py(), _add_up(partials, size, dtype)))
 
-    partials = rows.mapInArrow(accumulate, _PARTIAL_SCHEMA)
+    partials = rows.coalesce(tasks).mapInArrow(accumulate, _PARTIAL_SCHEMA)
     while tasks > _FAN_IN:
-        partials = partials.groupBy("part").applyInArrow(_merge, _PARTIAL_SCHEMA)
         tasks = math.ceil(tasks / _FAN_IN)
-    return (np.zeros(math.prod(shape)) + _add(partials.toArrow())).reshape(shape)
+        partials = partials.repartition(tasks, "part").groupBy("part").applyInArrow(merge, _PARTIAL_SCHEMA)
+    return _add_up(partials.toArrow(), size, dtype).reshape(shape)

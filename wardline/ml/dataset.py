@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from wardline.execution import cached
+from wardline.execution import cached, run_together
 from wardline.functions.cleaning import TARGETS
-from wardline.functions.sql import named, quote
-from wardline.ml.splits import Split, within
+from wardline.functions.sql import quote
+from wardline.ml.encoding import ENCODED, Encoding
+from wardline.ml.preparation import TOP_K, InputLayout, Preparation, learn_preparations
+from wardline.ml.splits import NOTHING, Split, within
 from wardline.operators.encounters import require_columns
 from wardline.schema import REQUIRED_ENCOUNTER_COLUMNS, FeatureSet
 
@@ -21,40 +26,54 @@ TARGET = "readmission_30d"
 # Ids carry no medical meaning, and the status and its targets would give the answer away.
 NOT_FEATURES = (*REQUIRED_ENCOUNTER_COLUMNS, *TARGETS)
 
+# Training passes over its rows many times: smaller tasks are mostly overhead, and larger ones strain memory.
+_MIN_TASK_ROWS = 5_000
+_MAX_TASK_ROWS = 500_000
+
 
 def features_of(encounters: DataFrame, target: str = TARGET) -> FeatureSet:
     return FeatureSet.from_schema(encounters.schema, exclude={*NOT_FEATURES, target})
 
 
-def once_each(encounters: DataFrame, expressions: Iterable[str]) -> DataFrame:
-    """One row per ``encounter_id`` with the given columns.
-
-    Rows with the same id are copies, so they can be projected first; copies then collapse before the shuffle.
-    """
-    return encounters.selectExpr("encounter_id", *expressions).distinct()
-
-
 def labelled_rows(encounters: DataFrame, target: str = TARGET) -> DataFrame:
-    """``encounter_id``, the features and ``label`` of cleaned encounters. Copies are still in."""
+    """``encounter_id``, the features and ``label`` of cleaned encounters; fails if the target can't be had."""
     require_columns(encounters, ["encounter_id", "readmitted" if target in TARGETS else target])
     names = features_of(encounters, target).names
     return encounters.selectExpr("encounter_id", *map(quote, names), f"int({quote(target)}) AS label")
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
-    """Per label, its number of encounters and the weight that gives every label the same total."""
-    counts = once_each(rows, ["label"]).selectExpr("array(count_if(label = 0), count_if(label = 1)) AS sizes")
-    labels = counts.selectExpr("sizes", "posexplode(sizes) AS (label, n)").where("n > 0")
-    return labels.selectExpr("label", "n", "(sizes[0] + sizes[1]) / (size(array_remove(sizes, 0L)) * n) AS weight")
+    """Per label, its number of distinct encounters and the weight that gives every label the same total."""
+    labels = rows.select("encounter_id", "label").distinct()
+    counts = labels.selectExpr("array(count_if(label = 0), count_if(label = 1)) AS sizes")
+    occurring = counts.selectExpr("sizes", "posexplode(sizes) AS (label, n)").where("n > 0")
+    return occurring.selectExpr("label", "n", "(sizes[0] + sizes[1]) / (size(array_remove(sizes, 0L)) * n) AS weight")
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Distinct encounters with ``label`` and ``segment``, and how many there are of each (segment, label)."""
+    """Encoded encounters with ``label`` and ``segment``, shared by all models of a run.
+
+    ``sizes`` counts the rows of each (segment, label). ``preparations`` has, for every part that is to be held out,
+    what the other rows teach.
+    """
 
     rows: DataFrame
-    features: FeatureSet
+    tasks: int
+    encoding: Encoding
     sizes: dict[tuple[int, int], int]
+    preparations: dict[range, Preparation]
+
+    @property
+    def features(self) -> FeatureSet:
+        return self.encoding.features
+
+    @property
+    def positive_rate(self) -> float:
+        return sum(n for (_, label), n in self.sizes.items() if label == 1) / self.count()
+
+    def count(self, segments: range | None = None) -> int:
+        return sum(n for (segment, _), n in self.sizes.items() if segments is None or segment in segments)
 
     def inside(self, segments: range) -> DataFrame:
         return self.rows.where(within(segments))
@@ -62,14 +81,10 @@ class TrainingData:
     def outside(self, segments: range) -> DataFrame:
         return self.rows.where(f"NOT {within(segments)}")
 
-    def count(self, segments: range | None = None) -> int:
-        return sum(n for (segment, _), n in self.sizes.items() if segments is None or segment in segments)
+    def layout(self, held_out: range) -> InputLayout:
+        return self.preparations[held_out].layout(self.encoding)
 
-    @property
-    def positive_rate(self) -> float:
-        return sum(n for (_, label), n in self.sizes.items() if label == 1) / self.count()
-
-    def balanced_weights(self, held_out: range) -> tuple[float, float]:
+    def balanced_weights(self, held_out: range) -> np.ndarray:
         """The weights of labels 0 and 1 among the rows that are not held out."""
         labels: Counter[int] = Counter()
         for (segment, label), n in self.sizes.items():
@@ -77,14 +92,35 @@ class TrainingData:
                 labels[label] += n
         if labels.keys() != {0, 1}:
             raise ValueError(f"Training needs exactly the labels 0 and 1, but found {list(labels)}")
-        return labels.total() / (2 * labels[0]), labels.total() / (2 * labels[1])
+        return labels.total() / (2 * np.array([labels[0], labels[1]]))
 
 
 @contextmanager
-def training_data(encounters: DataFrame, split: Split | None = None, target: str = TARGET) -> Iterator[TrainingData]:
-    """Deduplicate, split and cache cleaned encounters for the length of the block."""
-    rows = labelled_rows(encounters, target)
-    segment = split.segment_rule(rows) if split else "0"
-    with cached(rows.distinct().selectExpr("*", f"{segment} AS segment")) as frame:
-        counts = frame.groupBy("segment", "label").agg(*named(n="count(*)")).collect()
-        yield TrainingData(frame, features_of(encounters, target), {(row.segment, row.label): row.n for row in counts})
+def training_data(
+    encounters: DataFrame,
+    split: Split | None = None,
+    held_out: Sequence[range] = (NOTHING,),
+    target: str = TARGET,
+    top_k: int = TOP_K,
+    keep: Sequence[str] = (),
+) -> Iterator[TrainingData]:
+    """Split, encode and cache distinct, cleaned encounters for the length of the block.
+
+    ``held_out`` lists the parts of the ``split`` that models will be trained without. The columns in ``keep`` stay
+    beside the encoded features.
+    """
+    features, rows = features_of(encounters, target), labelled_rows(encounters, target)
+    rows = rows.selectExpr("*", f"{split.segment_rule(rows) if split else 0} AS segment")
+    counts, preparations = run_together(
+        rows.sparkSession,
+        [rows.groupBy("segment", "label").count().collect, partial(learn_preparations, rows, features, held_out, top_k)],
+    )
+    sizes = {(segment, label): n for segment, label, n in counts}
+    encoding = Encoding.covering(features, *(preparation.levels for preparation in preparations.values()))
+    encoded = encoding.apply(rows).select("encounter_id", "label", "segment", ENCODED, *keep)
+    count, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
+    with cached(encoded.repartition(tasks, "encounter_id")) as shared:
+        # Fill the cache now, or models that start side by side would each encode the table.
+        shared.count()
+        yield TrainingData(shared, tasks, encoding, sizes, preparations)

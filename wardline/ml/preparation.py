@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wardline.execution import run_together
 from wardline.functions.cleaning import category
 from wardline.functions.sql import literal, literals, named, quote
+from wardline.ml.encoding import Encoding
 from wardline.ml.splits import NOTHING, within
 from wardline.operators.statistics import most_frequent, number_statistics, value_counts
 from wardline.schema import OTHER, FeatureSet
@@ -25,11 +27,15 @@ TOP_K = 30
 
 
 class Scale(NamedTuple):
-    """How one number feature is filled and standardised. All three are None if training had no value."""
+    """How one number feature is filled and standardised; the three figures are None if training had no value.
+
+    ``cuts`` are the quantiles at which a tree may split it.
+    """
 
     median: float | None = None
     mean: float | None = None
     std: float | None = None
+    cuts: Sequence[float] = ()
 
     @property
     def divisor(self) -> float:
@@ -42,12 +48,41 @@ class Scale(NamedTuple):
 
 
 def pooled(value: str, levels: Sequence[str]) -> str:
-    """A text value as one of ``levels``, or else the pooled category."""
-    if not levels:
-        return literal(OTHER)
+    """A text value as a category. If ``levels`` have the pooled category, that takes all values outside them."""
+    if OTHER not in levels:
+        return category(value)
     return f"IF({category(value)} IN ({literals(levels)}), {category(value)}, {literal(OTHER)})"
 
 
+@dataclass(frozen=True)
+class InputLayout:
+    """Turns a matrix of encoded rows into ``width`` model inputs: first the numbers, then the indicators."""
+
+    width: int
+    medians: np.ndarray
+    means: np.ndarray
+    divisors: np.ndarray
+    cuts: list[np.ndarray]
+    code_starts: np.ndarray
+    input_of_code: np.ndarray
+
+    def filled_numbers(self, encoded: np.ndarray) -> np.ndarray:
+        numbers = encoded[:, : len(self.medians)]
+        return np.where(np.isnan(numbers), self.medians, numbers)
+
+    def set_indicators(self, encoded: np.ndarray) -> np.ndarray:
+        """Per row and text feature the input that is 1, or ``width`` for a category that training never saw."""
+        return self.input_of_code[encoded[:, len(self.medians) :].astype(np.intp) + self.code_starts]
+
+    def design_matrix(self, encoded: np.ndarray) -> np.ndarray:
+        """All inputs, followed by a column of ones."""
+        design = np.zeros((len(encoded), self.width + 1))
+        design[:, : len(self.medians)] = (self.filled_numbers(encoded) - self.means) / self.divisors
+        np.put_along_axis(design, self.set_indicators(encoded), 1, axis=1)
+        design[:, -1] = 1
+        return design
+
+
 @dataclass(frozen=True)
 class Preparation:
     """What training learned. ``levels`` are the categories that training rows ended up with, most frequent first."""
@@ -56,9 +91,28 @@ class Preparation:
     levels: dict[str, tuple[str, ...]]
 
     @property
-    def indicators(self) -> list[tuple[str, str]]:
-        """The (feature, category) of every 0/1 input."""
-        return [(name, level) for name, levels in self.levels.items() for level in levels]
+    def inputs(self) -> list[tuple[str, str | None]]:
+        """The (feature, category) of every model input: the numbers without a category, then the 0/1 indicators."""
+        indicators = [(name, level) for name, levels in self.levels.items() for level in levels]
+        return [(name, None) for name in self.scales] + indicators
+
+    def layout(self, encoding: Encoding) -> InputLayout:
+        """The preparation for use inside tasks, on rows in that encoding."""
+        columns = {name: place for place, name in enumerate(self.inputs)}
+        by_code = [
+            [columns.get((name, level), len(columns)) for level in encoding.categories_by_code(name, kept=levels)]
+            for name, levels in self.levels.items()
+        ]
+        scales = self.scales.values()
+        return InputLayout(
+            width=len(columns),
+            medians=np.array([scale.median or 0.0 for scale in scales]),
+            means=np.array([scale.mean or 0.0 for scale in scales]),
+            divisors=np.array([scale.divisor for scale in scales]),
+            cuts=[np.array(scale.cuts, float) for scale in scales],
+            code_starts=np.cumsum([0, *map(len, by_code)])[:-1],
+            input_of_code=np.array([column for codes in by_code for column in codes], int),
+        )
 
     def sparse_matrix(self, rows: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:
         """The prepared rows as (key, feature, category, value). A category that training never saw has no entry."""
@@ -112,7 +166,7 @@ def learn_scales(
     scales = [dict.fromkeys(names, Scale()) for _ in held_out]
     if names:
         for row in number_statistics(_counts_per_fit(rows, number_values(names), held_out), ["fit"]).collect():
-            scales[row.fit][row.feature] = Scale(row.median, row.mean, row.std)
+            scales[row.fit][row.feature] = Scale(row.median, row.mean, row.std, row.cuts)
     return scales
 
 

@@ -8,9 +8,8 @@ from wardline.execution import evaluate_once
 from wardline.functions.parsing import csv_cells, integer
 from wardline.functions.sql import first_match, literals
 from wardline.operators.encounters import clean
-from wardline.schema import ENCOUNTER_TYPES, REQUIRED_ENCOUNTER_COLUMNS
+from wardline.schema import ENCOUNTER_TYPES, ORIGIN_COLUMNS, REQUIRED_ENCOUNTER_COLUMNS
 
-ORIGIN_COLUMNS = ("delivered_at", "file_id", "line_no")
 _PLACES = {name: place for place, name in enumerate(ENCOUNTER_TYPES)}
 
 

@@ -14,6 +14,8 @@ from wardline.execution import checkpoint
 from wardline.functions.sql import literal, literals, named
 from wardline.operators.ordered import SlicedWindow, group_total, sum_before
 
+QUANTILES = 32
+
 
 def value_counts(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Count each ``value``, null included, of each ``feature``. The expressions in ``values`` share one type."""
@@ -32,7 +34,10 @@ def most_frequent(counts: DataFrame, top: int, by: Sequence[str] = ()) -> DataFr
 
 
 def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per feature: ``n_missing``, the exact ``median``, and ``mean`` and population ``std`` after filling with it."""
+    """Per feature: ``n_missing``, the exact ``median``, and ``mean`` and population ``std`` after filling with it.
+
+    ``cuts`` are the distinct values at which one of the ``QUANTILES`` equal shares of its rows ends, except the last.
+    """
     keys = [*by, "feature"]
     counts = checkpoint(counts.selectExpr("*", "IF(value IS NULL, 0, n) AS present"))
     placed = SlicedWindow.fitted_to(counts, keys, ["value"]).apply(
@@ -42,10 +47,12 @@ def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f"max(IF({position} BETWEEN below AND below + present - 1, value, NULL))"
         for position in ("(size - 1) div 2", "size div 2")
     )
+    ends_share = f"{QUANTILES} * (below + present) div greatest(size, 1) > {QUANTILES} * below div greatest(size, 1)"
     sums = named(
         n_rows="sum(n)",
         n_missing="sum(n - present)",
         median=f"({lower} + {upper}) / 2",
+        cuts=f"sort_array(collect_list(IF({ends_share} AND below + present < size, value, NULL)))",
         is_constant="min(value) = max(value)",
         given_mean="max(try_divide(total, size))",
         given_squares="sum(n * pow(value - try_divide(total, size), 2))",
@@ -56,4 +63,4 @@ def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         mean=f"IF(is_constant, median, given_mean + (median - given_mean) * {filled_share})",
         std=f"IF(is_constant, 0D, sqrt({variance}))",
     )
-    return placed.groupBy(*keys).agg(*sums).select(*keys, "n_missing", "median", *figures)
+    return placed.groupBy(*keys).agg(*sums).select(*keys, "n_missing", "median", *figures, "cuts")

@@ -13,12 +13,12 @@ from wardline.operators.keyed import last_per_key, revisions
 from wardline.schema import ADMISSION_COLUMNS, MESSAGE_ORDER, STORED_ADMISSION_SCHEMA
 from wardline.sources.incremental import KeyedTable
 from wardline.sources.store import Store, Version
-from wardline.sources.tables import read_table
+from wardline.sources.tables import DataDir, read_table
 
 STORED_ADMISSIONS = KeyedTable("admissions", STORED_ADMISSION_SCHEMA, key=("admission_id",))
 
 
-def load_outcome_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_outcome_tables(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Replace the three tables with the rows that meet their constraints, and count the rows by status.
 
     The other rows go to ``<table>_rejected`` with their reason. Parents load first, so rejections cascade.
@@ -42,7 +42,7 @@ def load_outcome_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return reduce(DataFrame.union, statuses).groupBy("table_name", "status").agg(*named(n="count(*)"))
 
 
-def _current_admissions(store: Store, data_dir: str) -> DataFrame:
+def _current_admissions(store: Store, data_dir: DataDir) -> DataFrame:
     """The stored admissions. A new store starts as a copy of the data folder's table."""
     if store.versions:
         return STORED_ADMISSIONS.read(store)
@@ -50,18 +50,18 @@ def _current_admissions(store: Store, data_dir: str) -> DataFrame:
     return source.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS sent_at", "bigint(NULL) AS message_id")
 
 
-def relabel_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def relabel_outcomes(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Update the stored admissions so that outcomes follow from the timeline, and return the table.
 
     Hospitals leave many readmissions unmarked. The update is atomic, and running it again changes nothing.
     """
     store = Store(spark, output_dir)
     with store.commit() as version:
-        version.write_table(STORED_ADMISSIONS.name, timeline.relabel(_current_admissions(store, data_dir)))
+        STORED_ADMISSIONS.rewrite(version, timeline.relabel(_current_admissions(store, data_dir)))
     return STORED_ADMISSIONS.read(store).select(*ADMISSION_COLUMNS)
 
 
-def _checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_messages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     messages = read_table(spark, data_dir, "admission_feed").distinct()
     return quality.with_message_status(messages, read_table(spark, data_dir, "patients"))
 
@@ -74,7 +74,7 @@ def _quarantine(version: Version, checked: DataFrame) -> DataFrame:
     return version.write_table("quarantine", checked.where("status <> 'ok'"))
 
 
-def validate_admission_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_admission_feed(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Split the feed into typed ``accepted`` messages and an untouched ``quarantine``, and list every verdict."""
     with Store(spark, output_dir).commit() as version, cached(_checked_messages(spark, data_dir)) as checked:
         accepted, rejected = run_together(
@@ -84,7 +84,7 @@ def validate_admission_feed(spark: SparkSession, data_dir: str, output_dir: str
     return good.unionByName(rejected.select("message_id", "admission_id", "status"), allowMissingColumns=True)
 
 
-def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_admissions(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's valid messages into the stored admissions, quarantine the rest, and return the table.
 
     Each row remembers the message that wrote it, so a late or replayed message never undoes a newer one.

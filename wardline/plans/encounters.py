@@ -11,13 +11,12 @@ from wardline.execution import cached, run_together
 from wardline.functions.rates import percent
 from wardline.functions.sql import named
 from wardline.operators import deliveries, encounters
-from wardline.operators.deliveries import ORIGIN_COLUMNS
 from wardline.operators.keyed import last_per_key, revisions
-from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA
+from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, ORIGIN_COLUMNS
 from wardline.sources.csv import read_csv
 from wardline.sources.incremental import KeyedTable
 from wardline.sources.store import Store
-from wardline.sources.tables import read_encounters, read_table
+from wardline.sources.tables import DataDir, read_encounters, read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,24 +28,19 @@ DELIVERED_ENCOUNTERS = KeyedTable(
 DELIVERED_DIAGNOSES = KeyedTable("diagnoses_long", LONG_DIAGNOSIS_SCHEMA, key=("encounter_id",))
 
 
-def clean_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All columns of the encounters, with missing markers as null and both readmission targets."""
-    return encounters.clean(read_encounters(spark, data_dir))
-
-
-def encounters_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_min(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The few columns of the cleaned encounters that most analyses need."""
-    return encounters.narrow_view(clean_encounters(spark, data_dir))
+    return encounters.narrow_view(read_encounters(spark, data_dir))
 
 
-def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_demographics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The distinct combinations of patient, race, gender and age band."""
-    return encounters.demographics(clean_encounters(spark, data_dir))
+    return encounters.demographics(read_encounters(spark, data_dir))
 
 
-def diagnoses_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnoses_long(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The three diagnosis columns as one row per encounter and diagnosis, ready for joins and counts by code."""
-    return encounters.long_diagnoses(clean_encounters(spark, data_dir))
+    return encounters.long_diagnoses(read_encounters(spark, data_dir))
 
 
 def ingest_encounters(
@@ -72,7 +66,7 @@ def ingest_encounters(
     return stored
 
 
-def ingest_encounter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_encounter_files(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Publish the good lines of the delivered files as ``encounters`` and the others as ``quarantine``.
 
     Returns a receipt with the status of every line and the main cells of the good ones.
@@ -100,7 +94,7 @@ def ingest_encounter_files(spark: SparkSession, data_dir: str, output_dir: str |
     return receipts.unionByName(rejected.select("file_id", "line_no", "status"), allowMissingColumns=True)
 
 
-def upsert_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_encounters(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge delivered files into the stored encounters and their long diagnoses; the latest delivery wins.
 
     Both tables change in one commit, and each row remembers its line, so files may come in any order or twice.

@@ -5,51 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.ml import isotonic, platt
-from wardline.ml.dataset import once_each
 from wardline.operators import calibration, decisions, ranking
 from wardline.operators.decisions import GROUP_ATTRIBUTES, RECALL_TARGET, threshold_by_model
-from wardline.plans.encounters import clean_encounters
 from wardline.sources.store import Store
-from wardline.sources.tables import read_table
+from wardline.sources.tables import DataDir, read_encounters, read_table
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return ranking.labelled(read_table(spark, data_dir, "risk_scores"))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each model's exact chance of scoring a readmitted encounter above one that wasn't."""
     return ranking.metrics(_labelled_scores(spark, data_dir), ["n_positive", "n_negative", "roc_auc"])
 
 
-def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_precision(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each model's exact average precision beside its base rate, which is what guessing would reach."""
     return ranking.metrics(_labelled_scores(spark, data_dir), ["n", "base_rate", "pr_auc"])
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
+def approx_ranking_metrics(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.002) -> DataFrame:
     """ROC-AUC and average precision within a guaranteed tolerance, without sorting the scores."""
     return ranking.estimated_metrics(_labelled_scores(spark, data_dir), tolerance=tolerance)
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """True and false positive rates at every distinct score of every model."""
     return ranking.roc_curve(_labelled_scores(spark, data_dir))
 
 
-def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Precision and recall at every distinct score of every model."""
     return ranking.precision_recall_curve(_labelled_scores(spark, data_dir))
 
 
-def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_model_performance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Ranking quality and calibration per model and month, in which drift shows."""
     scores = _labelled_scores(spark, data_dir).selectExpr("*", "trunc(date(scored_at), 'month') AS month")
     names = ["n", "base_rate", "mean_proba", "roc_auc", "pr_auc", "brier"]
     return ranking.metrics(scores, names, keys=["model_name", "month"])
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Publish each model's precision, recall and F1 at the 91 candidate thresholds, as a table and as CSV per model."""
     with Store(spark, output_dir).commit() as version:
         sweep = version.write_table("thresholds", decisions.threshold_sweep(_labelled_scores(spark, data_dir)))
@@ -58,7 +56,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall_target: float = RECALL_TARGET
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, recall_target: float = RECALL_TARGET
 ) -> DataFrame:
     """Rank the models, each at the threshold that the recall policy picks; publish the list and the winner."""
     scores = _labelled_scores(spark, data_dir)
@@ -71,43 +69,43 @@ def model_leaderboard(
     return board
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Right and wrong decisions of each model at the threshold that it runs with."""
     return decisions.confusion_matrix(_labelled_scores(spark, data_dir), threshold_by_model())
 
 
-def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per model with all headline metrics at the threshold that it runs with."""
     return decisions.summary(_labelled_scores(spark, data_dir), threshold_by_model())
 
 
-def group_diagnostics(spark: SparkSession, data_dir: str, min_rows: int = 500) -> DataFrame:
+def group_diagnostics(spark: SparkSession, data_dir: DataDir, min_rows: int = 500) -> DataFrame:
     """Each model's precision and recall by gender and by race, to find groups that it serves worse."""
-    groups = once_each(clean_encounters(spark, data_dir), GROUP_ATTRIBUTES)
+    groups = read_encounters(spark, data_dir).select("encounter_id", *GROUP_ATTRIBUTES).distinct()
     scores = _labelled_scores(spark, data_dir).join(groups, "encounter_id")
     return decisions.group_diagnostics(scores, GROUP_ATTRIBUTES, threshold_by_model(), min_rows)
 
 
-def risk_level_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many encounters each model rates Low, Medium and High, and how many of them came back."""
     return decisions.risk_level_outcomes(read_table(spark, data_dir, "risk_scores"), threshold_by_model())
 
 
-def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def calibration_curve(spark: SparkSession, data_dir: DataDir, bins: int = 10) -> DataFrame:
     """Predicted against observed readmission rate in each model's exact score deciles."""
     return calibration.calibration_curve(_labelled_scores(spark, data_dir), bins)
 
 
-def approx_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def approx_calibration(spark: SparkSession, data_dir: DataDir, bins: int = 10) -> DataFrame:
     """Predicted against observed readmission rate in estimated deciles, without sorting the scores."""
     return calibration.estimated_calibration_curve(_labelled_scores(spark, data_dir), bins)
 
 
-def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def platt_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The logistic curve that best turns each model's scores into probabilities, and what it gains."""
     return platt.platt_calibration(_labelled_scores(spark, data_dir))
 
 
-def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rising step function that best turns each model's scores into probabilities."""
     return isotonic.isotonic_calibration(_labelled_scores(spark, data_dir))

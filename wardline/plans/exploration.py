@@ -7,52 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.ml.dataset import features_of
 from wardline.operators import profile, sketches
 from wardline.operators.encounters import existing
-from wardline.plans.encounters import clean_encounters
 from wardline.schema import DIAGNOSIS_COLUMNS
 from wardline.sources.store import Store
+from wardline.sources.tables import DataDir, read_encounters
 
 PERCENTILES = (1, 25, 50, 75, 99)
 HIGH_CARDINALITY_FEATURES = (*DIAGNOSIS_COLUMNS, "medical_specialty", "payer_code")
 
 
-def encounter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rows, patients, readmissions and the 30-day rate, as a first check of a load."""
-    return profile.totals(clean_encounters(spark, data_dir))
+    return profile.totals(read_encounters(spark, data_dir))
 
 
-def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rows per readmission status, which shows the class balance and any misspelt statuses."""
-    return profile.status_counts(clean_encounters(spark, data_dir))
+    return profile.status_counts(read_encounters(spark, data_dir))
 
 
-def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missingness_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often the most informative columns have no value."""
-    return profile.missingness(clean_encounters(spark, data_dir))
+    return profile.missingness(read_encounters(spark, data_dir))
 
 
-def top_readmit_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_readmit_diagnoses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 15 primary diagnoses behind the most 30-day readmissions."""
-    return profile.common_readmission_diagnoses(clean_encounters(spark, data_dir))
+    return profile.common_readmission_diagnoses(read_encounters(spark, data_dir))
 
 
-def diagnosis_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 20 primary diagnoses with the highest 30-day rate, among those with 200 encounters or more."""
-    return profile.riskiest_diagnoses(clean_encounters(spark, data_dir))
+    return profile.riskiest_diagnoses(read_encounters(spark, data_dir))
 
 
-def frequent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_patients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 20 patients who come most often, with their 30-day rates."""
-    return profile.frequent_patients(clean_encounters(spark, data_dir))
+    return profile.frequent_patients(read_encounters(spark, data_dir))
 
 
-def top_diagnoses_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_diagnoses_by_age(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per age band, the primary diagnoses with the three highest 30-day rates, from 150 encounters up."""
-    return profile.riskiest_diagnoses_by_age(clean_encounters(spark, data_dir))
+    return profile.riskiest_diagnoses_by_age(read_encounters(spark, data_dir))
 
 
-def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def eda_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Publish the whole exploratory profile, and return the 30-day rates overall and by six factors."""
-    encounters = clean_encounters(spark, data_dir)
+    encounters = read_encounters(spark, data_dir)
     with Store(spark, output_dir).commit() as version:
         written = version.write_tables(
             rates=profile.rates_by(encounters),
@@ -67,18 +67,18 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return written["rates"]
 
 
-def approx_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patient_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct patients per primary diagnosis and overall, without shuffling patient ids."""
-    return sketches.patient_counts(clean_encounters(spark, data_dir))
+    return sketches.patient_counts(read_encounters(spark, data_dir))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated quartiles and 1% tails of every number feature, to spot outliers in one scan."""
-    encounters = clean_encounters(spark, data_dir)
+    encounters = read_encounters(spark, data_dir)
     return sketches.quantiles(encounters, features_of(encounters).numbers, PERCENTILES)
 
 
-def approx_frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_categories(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The diagnoses, specialties and payers that hold about 1% of the rows or more, with estimated counts."""
-    encounters = clean_encounters(spark, data_dir)
+    encounters = read_encounters(spark, data_dir)
     return sketches.frequent_categories(encounters, existing(encounters, HIGH_CARDINALITY_FEATURES))

@@ -2,111 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import run_together
 from wardline.functions.cleaning import count_nulls
 from wardline.functions.sql import literal, quote
 from wardline.ml import dataset, preparation
-from wardline.ml.dataset import TARGET, features_of, labelled_rows, once_each
-from wardline.ml.preparation import TOP_K, Preparation
-from wardline.ml.splits import SEED, Split
+from wardline.ml.dataset import TARGET, features_of, labelled_rows
+from wardline.ml.preparation import TOP_K
+from wardline.ml.splits import NOTHING, SEED, Split
 from wardline.operators import statistics
 from wardline.operators.requests import upload_values
-from wardline.plans.encounters import clean_encounters
 from wardline.sources.store import Store
-from wardline.sources.tables import read_table
-
-
-def _distinct_numbers(encounters: DataFrame) -> tuple[DataFrame, Sequence[str]]:
-    names = features_of(encounters).numbers
-    return once_each(encounters, map(quote, names)), names
-
-
-def _distinct_texts(encounters: DataFrame) -> tuple[DataFrame, Sequence[str]]:
-    names = features_of(encounters).texts
-    return once_each(encounters, map(quote, names)), names
+from wardline.sources.tables import DataDir, read_encounters, read_table
 
 
 def training_frame(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, target: str = TARGET
 ) -> DataFrame:
     """One row per encounter with its features, its label and its number of missing features.
 
     The ordered feature list is published beside it.
     """
-    encounters = clean_encounters(spark, data_dir)
+    encounters = read_encounters(spark, data_dir, distinct=True)
     rows, features = labelled_rows(encounters, target), features_of(encounters, target)
     with Store(spark, output_dir).commit() as version:
         version.write_json("features", features.to_json())
-    return rows.distinct().selectExpr("*", f"{count_nulls(map(quote, features.names))} AS missing_features")
+    return rows.selectExpr("*", f"{count_nulls(map(quote, features.names))} AS missing_features")
 
 
-def class_weights(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: DataDir, target: str = TARGET) -> DataFrame:
     """The weights under which the rare label counts as much as the common one."""
-    return dataset.class_weights(labelled_rows(clean_encounters(spark, data_dir), target))
+    return dataset.class_weights(labelled_rows(read_encounters(spark, data_dir), target))
 
 
-def stratified_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def stratified_holdout(spark: SparkSession, data_dir: DataDir, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """A repeatable random train/test split with the same share of each label."""
     split = Split(test_share=test_share, seed=seed)
-    assigned = split.assign(labelled_rows(clean_encounters(spark, data_dir)))
+    assigned = split.assign(labelled_rows(read_encounters(spark, data_dir)))
     return assigned.selectExpr("encounter_id", "label", f"{split.side} AS split")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: DataDir, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Repeatable random cross-validation folds with the same number of each label, give or take one."""
     split = Split(folds=folds, seed=seed)
-    assigned = split.assign(labelled_rows(clean_encounters(spark, data_dir)))
+    assigned = split.assign(labelled_rows(read_encounters(spark, data_dir)))
     return assigned.selectExpr("encounter_id", "label", f"{split.fold_number} AS fold")
 
 
-def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The exact median of every number feature, and its mean and spread once gaps are filled with it."""
-    rows, names = _distinct_numbers(clean_encounters(spark, data_dir))
-    return statistics.number_statistics(statistics.value_counts(rows, preparation.number_values(names)))
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    counts = statistics.value_counts(encounters, preparation.number_values(features_of(encounters).numbers))
+    return statistics.number_statistics(counts).drop("cuts")
 
 
-def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_numeric_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number features with gaps filled by the median, at mean 0 and standard deviation 1."""
-    rows, names = _distinct_numbers(clean_encounters(spark, data_dir))
-    [scales] = preparation.learn_scales(rows, names)
-    return rows.selectExpr("encounter_id", *(f"{scales[name].apply(quote(name))} AS {quote(name)}" for name in names))
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    [scales] = preparation.learn_scales(encounters, features_of(encounters).numbers)
+    scaled = (f"{scale.apply(quote(name))} AS {quote(name)}" for name, scale in scales.items())
+    return encounters.selectExpr("encounter_id", *scaled)
 
 
-def top_categories(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def top_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The most frequent categories of every text feature, with their counts and ranks."""
-    rows, names = _distinct_texts(clean_encounters(spark, data_dir))
-    counts = statistics.value_counts(rows, preparation.category_values(names))
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    counts = statistics.value_counts(encounters, preparation.category_values(features_of(encounters).texts))
     return statistics.most_frequent(counts, top_k).withColumnRenamed("value", "category")
 
 
-def reduce_categories(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def reduce_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The text features with all but their most frequent categories pooled, which bounds the number of indicators."""
-    rows, names = _distinct_texts(clean_encounters(spark, data_dir))
-    [levels] = preparation.learn_levels(rows, names, top_k)
-    pooled = (f"{preparation.pooled(quote(name), levels[name])} AS {quote(name)}" for name in names)
-    return rows.selectExpr("encounter_id", *pooled)
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    [levels] = preparation.learn_levels(encounters, features_of(encounters).texts, top_k)
+    pooled = (f"{preparation.pooled(quote(name), kept)} AS {quote(name)}" for name, kept in levels.items())
+    return encounters.selectExpr("encounter_id", *pooled)
 
 
-def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_mode(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The text features with gaps filled by each feature's most frequent value."""
-    rows, names = _distinct_texts(clean_encounters(spark, data_dir))
-    modes = preparation.learn_modes(rows, names)
-    filled = (f"coalesce({quote(name)}, {literal(modes[name])}) AS {quote(name)}" for name in names)
-    return rows.selectExpr("encounter_id", *filled)
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    modes = preparation.learn_modes(encounters, features_of(encounters).texts)
+    filled = (f"coalesce({quote(name)}, {literal(mode)}) AS {quote(name)}" for name, mode in modes.items())
+    return encounters.selectExpr("encounter_id", *filled)
 
 
-def encode_upload_features(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def encode_upload_features(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The uploaded rows as the sparse matrix that a model would see, prepared by what the encounters teach."""
-    encounters, upload = clean_encounters(spark, data_dir), read_table(spark, data_dir, "upload_rows")
-    [scales], [levels] = run_together(
-        spark,
-        [
-            lambda: preparation.learn_scales(*_distinct_numbers(encounters)),
-            lambda: preparation.learn_levels(*_distinct_texts(encounters), top_k),
-        ],
-    )
-    return Preparation(scales, levels).sparse_matrix(upload, "row_id", upload_values(upload, features_of(encounters)))
+    encounters, upload = read_encounters(spark, data_dir, distinct=True), read_table(spark, data_dir, "upload_rows")
+    features = features_of(encounters)
+    learned = preparation.learn_preparations(encounters, features, top_k=top_k)[NOTHING]
+    return learned.sparse_matrix(upload, "row_id", upload_values(upload, features))

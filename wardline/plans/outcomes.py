@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import outcomes, timeline
 from wardline.sources.store import Store
-from wardline.sources.tables import read_table
+from wardline.sources.tables import DataDir, read_table
 
 DEFAULT_HOSPITAL = "Quillmere General"
 STUDY_START = datetime.date(2018, 1, 1)
@@ -17,98 +17,98 @@ STUDY_END = datetime.date(2024, 12, 15)
 LATEST_ADMISSION_VIEW = "latest_admission"
 
 
-def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _admissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "admissions")
 
 
-def _admissions_and_diagnoses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _admissions_and_diagnoses(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     return _admissions(spark, data_dir), read_table(spark, data_dir, "diagnoses")
 
 
-def mortality_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays, deaths and mortality rate per primary diagnosis."""
     return outcomes.mortality_by_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
 
 
-def avg_stay_by_hospital_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_stay_by_hospital_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean length of stay per hospital and primary diagnosis, to compare hospitals on like cases."""
     return outcomes.stay_by_hospital_and_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
 
 
-def readmission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The headline 30-day and any-time readmission figures."""
     return outcomes.readmission_kpis(_admissions(spark, data_dir))
 
 
 def hospital_summary(
-    spark: SparkSession, data_dir: str, hospital: str = DEFAULT_HOSPITAL, ignore_case: bool = False
+    spark: SparkSession, data_dir: DataDir, hospital: str = DEFAULT_HOSPITAL, ignore_case: bool = False
 ) -> DataFrame:
     """Stays, deaths and mortality rate of one hospital."""
     return outcomes.hospital_summary(_admissions(spark, data_dir), hospital, ignore_case)
 
 
-def next_admission_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_admission_gap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every stay with the patient's next one and the days in between, negative where they overlap."""
     return timeline.with_next_admission(_admissions(spark, data_dir)).drop("admission_date", "outcome", "hospital")
 
 
-def latest_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_admission(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each patient's most recent stay, also offered to SQL as the view ``latest_admission``."""
     latest = timeline.latest_admissions(_admissions(spark, data_dir))
     latest.createOrReplaceTempView(LATEST_ADMISSION_VIEW)
     return latest
 
 
-def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volume, mortality, length of stay and 30-day readmission of all hospitals side by side."""
     return outcomes.hospital_scorecard(_admissions(spark, data_dir))
 
 
-def readmission_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 30-day readmission rate per primary diagnosis, from dates rather than keyed outcomes."""
     return outcomes.readmission_by_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
 
 
-def monthly_outcome_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_outcome_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volume, mortality, length of stay and readmissions per month of admission."""
     return outcomes.monthly_trend(_admissions(spark, data_dir))
 
 
-def outcomes_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcomes_by_age_gender(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mortality and length of stay of registered patients by age at admission and gender."""
     return outcomes.by_age_and_gender(_admissions(spark, data_dir), read_table(spark, data_dir, "patients"))
 
 
-def comorbidity_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mortality per primary diagnosis and accompanying secondary one."""
     return outcomes.comorbidity_mortality(*_admissions_and_diagnoses(spark, data_dir))
 
 
-def case_mix_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_mix_mortality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Observed over expected deaths per hospital, so that treating sicker patients doesn't count against it."""
     return outcomes.case_mix_mortality(*_admissions_and_diagnoses(spark, data_dir))
 
 
-def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Episodes of care: runs of stays that are linked by 30-day readmissions."""
     return timeline.chains(_admissions(spark, data_dir))
 
 
-def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per registered patient with their stays, days in hospital, codes and latest outcome."""
     patients = read_table(spark, data_dir, "patients")
     return outcomes.patient_history(patients, *_admissions_and_diagnoses(spark, data_dir))
 
 
 def consistent_timeline(
-    spark: SparkSession, data_dir: str, first_day: datetime.date = STUDY_START, last_day: datetime.date = STUDY_END
+    spark: SparkSession, data_dir: DataDir, first_day: datetime.date = STUDY_START, last_day: datetime.date = STUDY_END
 ) -> DataFrame:
     """The stays moved so that they start inside the study window, never overlap and end with the patient's death."""
     return timeline.without_overlaps(_admissions(spark, data_dir), first_day, last_day)
 
 
 def outcomes_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str = DEFAULT_HOSPITAL
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, hospital: str = DEFAULT_HOSPITAL
 ) -> DataFrame:
     """Publish the five core outcome analyses together, and return their headline figures as written."""
     admissions, diagnoses = _admissions_and_diagnoses(spark, data_dir)

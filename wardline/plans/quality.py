@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import quality, timeline
 from wardline.operators.quality import ADMISSION_FEED, ADMISSIONS, DIAGNOSES, PATIENTS, RAW_ENCOUNTERS
-from wardline.sources.tables import read_table
+from wardline.sources.tables import DataDir, read_table
 
 
-def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays of unregistered patients, and diagnoses of unknown stays."""
     broken = (
         quality.orphans(read_table(spark, data_dir, rules.name), read_table(spark, data_dir, rules.parent.name), rules)
@@ -21,23 +21,23 @@ def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, broken)
 
 
-def dq_primary_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_primary_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays with no primary diagnosis or several, which the analyses by diagnosis miss or count twice."""
     admissions = read_table(spark, data_dir, "admissions")
     return quality.wrong_primary_counts(admissions, read_table(spark, data_dir, "diagnoses"))
 
 
-def dq_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_overlapping_stays(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays that start while the patient is still in hospital."""
     return timeline.overlapping_stays(read_table(spark, data_dir, "admissions"))
 
 
-def dq_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_after_death(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays that are recorded after the patient died."""
     return timeline.stays_after_death(read_table(spark, data_dir, "admissions"))
 
 
-def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Genders and outcomes outside their declared lists, with how often each occurs."""
     counts = (
         quality.unaccepted_values(read_table(spark, data_dir, rules.name), rules, column)
@@ -47,7 +47,7 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def dq_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_column_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Violations of the unique-key and length rules of all tables, and of the required columns of the feed."""
     stored = [replace(rules, required=()) for rules in (PATIENTS, ADMISSIONS, DIAGNOSES)]
     audits = (

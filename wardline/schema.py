@@ -61,6 +61,9 @@ ENCOUNTER_TYPES = {"encounter_id": "bigint", "patient_nbr": "bigint", **FEATURE_
 REQUIRED_ENCOUNTER_COLUMNS = ("encounter_id", "patient_nbr", "readmitted")
 DIAGNOSIS_COLUMNS = ("diag_1", "diag_2", "diag_3")
 
+# Where a delivered encounter came from. Of two lines about one encounter the later in this order wins.
+ORIGIN_COLUMNS = ("delivered_at", "file_id", "line_no")
+
 # Texts that stand for "no value" in an encounter export.
 MISSING_MARKERS = ("", "?", "NA", "N/A", "NULL", "None", "nan")
 
@@ -111,6 +114,11 @@ MESSAGE_ORDER = ("sent_at", "message_id")
 STORED_ADMISSION_SCHEMA = f"{TABLE_SCHEMAS['admissions']}, sent_at timestamp_ntz, message_id bigint"
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema that is written like those above."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """The ordered inputs of a model, each either a number or text."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +10,12 @@ def join(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _hadoop_class(spark, "Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,12 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder doesn't exist."""
     system, location = _open(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.execution import broadcast_if_small, literal_table
 from wardline.functions.sql import literal, named
 from wardline.operators.keyed import join_null_safe
+from wardline.schema import column_names
 from wardline.sources.store import Store, Version
 
 
@@ -23,14 +24,14 @@ class StoredTable(ABC):
 
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+        return column_names(self.schema)
 
     @abstractmethod
     def read(self, store: Store) -> DataFrame:
         """The committed rows; none before the first version."""
 
     def lookup(self, store: Store, wanted: DataFrame, column: str) -> DataFrame:
-        """The committed rows whose ``column`` has one of the values in ``wanted``.
+        """The committed rows whose id ``column`` has one of the values in ``wanted``.
 
         The range of those values is pushed into the scan. If they are few, the table isn't shuffled either.
         """
@@ -38,14 +39,19 @@ class StoredTable(ABC):
             return self.read(store)
         count, low, high = wanted.selectExpr("count(*)", f"min({column})", f"max({column})").first()
         candidates = self.read(store).where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
-        found = candidates.join(broadcast_if_small(wanted.select(column), count), column, "left_semi")
-        return found.selectExpr(*self.columns)
+        ids = broadcast_if_small(wanted.select(column).distinct(), count)
+        return candidates.join(ids, column, "left_semi").selectExpr(*self.columns)
 
     def _scan(self, spark: SparkSession, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
         schema = self.schema + more_columns
         paths = [version.locate(f"{self.name}.parquet") for version in versions]
         return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
 
+    def _write(self, version: Version, rows: DataFrame) -> DataFrame:
+        if version.is_full:
+            version.write_json(f"{self.name}.layout", asdict(self))
+        return version.write_table(self.name, rows)
+
 
 @dataclass(frozen=True)
 class AppendTable(StoredTable):
@@ -55,30 +61,29 @@ class AppendTable(StoredTable):
         return self._scan(store.spark, store.versions)
 
     def unseen(self, store: Store, rows: DataFrame, key: str) -> DataFrame:
-        """One copy of each of the ``rows`` whose ``key`` the table doesn't hold yet."""
-        return rows.distinct().join(self.lookup(store, rows, key).select(key), key, "left_anti")
+        """The ``rows`` whose ``key`` the table doesn't hold yet."""
+        return rows.join(self.lookup(store, rows, key).select(key), key, "left_anti")
 
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written."""
-        return version.write_table(self.name, rows.selectExpr(*self.columns))
+        return self._write(version, rows.selectExpr(*self.columns))
 
 
 @dataclass(frozen=True)
 class KeyedTable(StoredTable):
     """A table in which every version replaces all rows of some keys. A key may have any number of rows."""
 
-    key: tuple[str, ...]
+    key: Sequence[str]
 
     def read(self, store: Store) -> DataFrame:
-        start = max((place for place, version in enumerate(store.versions) if version.is_full), default=0)
-        base = self._scan(store.spark, store.versions[start : start + 1])
-        later = store.versions[start + 1 :]
+        versions = store.since_last_full()
+        base, later = self._scan(store.spark, versions[:1]), versions[1:]
         if not later:
             return base
         changes = self._scan(store.spark, later, ", _version bigint, _removed boolean")
-        unchanged = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+        newest = changes.groupBy(*self.key).agg(*named(_version="max(_version)"))
+        unchanged = join_null_safe(base, newest.drop("_version"), self.key, "left_anti")
         if len(later) > 1:
-            newest = changes.groupBy(*self.key).agg(*named(_version="max(_version)"))
             changes = join_null_safe(changes, newest, (*self.key, "_version"), "left_semi")
         return unchanged.unionByName(changes.where("NOT _removed").drop("_version", "_removed"))
 
@@ -91,12 +96,27 @@ class KeyedTable(StoredTable):
         if version.is_full:
             keys = rows.select(*self.key)
             if cleared is not None:
-                keys = keys.union(cleared.select(*self.key))
-            rows = join_null_safe(current, keys, self.key, "left_anti").unionByName(rows)
+                keys = keys.union(cleared.select(*self.key)).distinct()
+            self.rewrite(version, join_null_safe(current, keys, self.key, "left_anti").unionByName(rows))
         else:
             stamp = f"{version.number}L AS _version"
-            rows = rows.selectExpr("*", stamp, "false AS _removed")
+            changes = rows.selectExpr("*", stamp, "false AS _removed")
             if cleared is not None:
                 removals = cleared.selectExpr(*self.key, stamp, "true AS _removed")
-                rows = rows.unionByName(removals, allowMissingColumns=True)
-        version.write_table(self.name, rows)
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            self._write(version, changes)
+
+    def rewrite(self, version: Version, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in a full version."""
+        self._write(version, rows.selectExpr(*self.columns))
+
+
+def read_published(store: Store, name: str) -> DataFrame | None:
+    """The current rows of a table that any job has published in ``store``; None if there is no such table."""
+    if not store.versions:
+        return None
+    base = store.since_last_full()[0]
+    if base.has(f"{name}.layout.json"):
+        layout = base.json(f"{name}.layout")
+        return (KeyedTable if "key" in layout else AppendTable)(**layout).read(store)
+    return base.table(name) if base.has(f"{name}.parquet") else None

@@ -22,12 +22,15 @@ from wardline.execution import new_folder, run_together
 from wardline.sources import files
 from wardline.sources.csv import read_csv, write_csv
 
+# Every so many incremental versions one is written in full, which bounds the change sets that a reader has to apply.
+COMPACT_EVERY = 64
+
 _MARKER = ".committed"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The outputs of one run. Its path is itself a data folder that other jobs can read."""
+    """The outputs of one run: Parquet tables, CSV reports and JSON documents."""
 
     spark: SparkSession
     path: str
@@ -44,6 +47,9 @@ class Version:
     def locate(self, name: str) -> str:
         return files.join(self.path, name)
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.locate(name))
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as written."""
         path = self.locate(f"{name}.parquet")
@@ -68,8 +74,7 @@ class Version:
 
     def report(self, name: str) -> DataFrame | None:
         """A CSV report with its cells as text, or None if this version has none of that name."""
-        path = self.locate(name)
-        return read_csv(self.spark, path, multiline=True) if files.exists(self.spark, path) else None
+        return read_csv(self.spark, self.locate(name), multiline=True) if self.has(name) else None
 
     def write_json(self, name: str, content: Any) -> None:
         files.create_text(self.spark, self.locate(f"{name}.json"), json.dumps(content, indent=2))
@@ -81,15 +86,11 @@ class Version:
 class Store:
     """An output folder and its committed versions. Without a path it is a new folder in the shared space."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None, compact_every: int = 64):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path) if path else new_folder(spark)
-        self.compact_every = compact_every
-        self.versions = self._list_versions()
-
-    def _list_versions(self) -> list[Version]:
-        markers = (name for name in files.list_names(self.spark, self.path) if name.endswith(_MARKER))
-        return [Version(self.spark, files.join(self.path, name.removesuffix(_MARKER))) for name in markers]
+        markers = files.list_names(spark, self.path, f"*{_MARKER}")
+        self.versions = [Version(spark, files.join(self.path, name.removesuffix(_MARKER))) for name in markers]
 
     @property
     def next_number(self) -> int:
@@ -100,18 +101,19 @@ class Store:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self.versions[-1]
 
+    def since_last_full(self) -> list[Version]:
+        """The last full version, followed by the changes to it."""
+        start = max((place for place, version in enumerate(self.versions) if version.is_full), default=0)
+        return self.versions[start:]
+
     @contextmanager
     def commit(self, incremental: bool = False) -> Iterator[Version]:
-        """Yield a new version to write into, and commit it if the block succeeds.
-
-        An ``incremental`` version holds only changes, except that every ``compact_every``-th is written in full,
-        which bounds the number of change sets that a reader has to apply.
-        """
-        number = self.next_number
-        kind = "changes" if incremental and number % self.compact_every else "full"
-        version = Version(self.spark, files.join(self.path, f"{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"))
+        """Yield a new version to write into, and commit it if the block succeeds."""
+        number = f"{self.next_number:09d}"
+        kind = "changes" if incremental and self.next_number % COMPACT_EVERY else "full"
+        version = Version(self.spark, files.join(self.path, f"{number}-{uuid.uuid4().hex[:8]}-{kind}"))
         yield version
-        if any(other.number >= number for other in self._list_versions()):
+        if files.list_names(self.spark, self.path, f"{number}-*{_MARKER}"):
             raise RuntimeError(f"Another job has published to {self.path} in the meantime")
         files.create_text(self.spark, version.path + _MARKER, "")
         self.versions.append(version)

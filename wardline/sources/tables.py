@@ -1,32 +1,73 @@
-"""Input tables. A data folder holds each as ``<name>.parquet``, either one file or a folder of files."""
+"""Finding input tables.
+
+A *data folder* holds each table as ``<name>.parquet``, one file or a folder of files, or it is the output folder of
+an earlier job. Wherever a job takes ``data_dir``, it also takes a list of folders; the first with the table is used.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.schema import TABLE_SCHEMAS
+from wardline.operators.encounters import clean
+from wardline.operators.keyed import last_per_key
+from wardline.schema import ORIGIN_COLUMNS, TABLE_SCHEMAS, column_names
 from wardline.sources import files
+from wardline.sources.copies import drop_copies, with_address
+from wardline.sources.incremental import read_published
+from wardline.sources.store import Store
+
+DataDir = str | Sequence[str]
+
+
+def _folders(data_dir: DataDir) -> list[str]:
+    return [str(folder) for folder in data_dir] if isinstance(data_dir, (list, tuple)) else [str(data_dir)]
 
 
-def _path(data_dir: str, name: str) -> str:
-    return files.join(data_dir, f"{name}.parquet")
+def _absent(data_dir: DataDir, name: str) -> FileNotFoundError:
+    return FileNotFoundError(f"Table '{name}' is absent from {', '.join(_folders(data_dir))}")
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies; fails if it is absent."""
-    path = _path(data_dir, name)
+def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    path = files.join(folder, f"{name}.parquet")
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"Table '{name}' is absent from {data_dir}")
-    return path
+        return None
+    return (spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read).parquet(path)
+
+
+def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """Where the files of a plain table lie; fails if it is absent."""
+    for folder in _folders(data_dir):
+        if files.exists(spark, path := files.join(folder, f"{name}.parquet")):
+            return path
+    raise _absent(data_dir, name)
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Read a table with its declared columns, or with the stored ones if they may vary; fails if it is absent."""
+    for folder in _folders(data_dir):
+        if (rows := _read_files(spark, folder, name)) is not None:
+            return rows
+        if (rows := read_published(Store(spark, folder), name)) is not None:
+            return rows.selectExpr(*column_names(TABLE_SCHEMAS[name])) if name in TABLE_SCHEMAS else rows
+    raise _absent(data_dir, name)
+
 
+def read_encounters(spark: SparkSession, data_dir: DataDir, distinct: bool = False) -> DataFrame:
+    """Cleaned encounters: the raw export ``encounters_raw``, or the ``encounters`` that an ingestion job published.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, or with the stored one if its columns may vary."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(spark, data_dir, name))
+    Exports repeat some rows. With ``distinct``, every encounter comes once.
+    """
+    for folder in _folders(data_dir):
+        if (rows := _read_files(spark, folder, "encounters_raw")) is not None:
+            return clean(drop_copies(with_address(rows), "encounter_id") if distinct else rows)
+        if (rows := read_published(Store(spark, folder), "encounters")) is not None:
+            return _published_encounters(rows, distinct)
+    raise _absent(data_dir, "encounters")
 
 
-def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's encounters: the table that ingestion published if it is there, else the raw export."""
-    published = files.exists(spark, _path(data_dir, "encounters"))
-    return read_table(spark, data_dir, "encounters" if published else "encounters_raw")
+def _published_encounters(rows: DataFrame, distinct: bool) -> DataFrame:
+    """Encounters from delivered files also say where they came from. That picks the newest, but is no feature."""
+    origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
+    return (last_per_key(rows, "encounter_id", origin) if distinct else rows).drop(*origin)

@@ -19,6 +19,7 @@ from wardline.operators.quality import with_typed_dates
 from wardline.schema import MESSAGE_ORDER, STORED_ADMISSION_SCHEMA
 from wardline.sources.incremental import KeyedTable
 from wardline.sources.store import Store, Version
+from wardline.sources.tables import DataDir
 from wardline.streaming.runner import BatchWriter, read_stream, run
 from wardline.streaming.totals import add_to_totals
 
@@ -38,7 +39,7 @@ ALERTS = KeyedTable(
 _IS_PLACED = "patient_id IS NOT NULL AND admission_date IS NOT NULL"
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _messages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return with_typed_dates(read_stream(spark, data_dir, "admission_feed").where("admission_id IS NOT NULL"))
 
 
@@ -68,7 +69,7 @@ def _update_patients(
 
 
 def stream_hospital_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep every hospital's stays, deaths and mortality rate current; a correction takes back what it replaces."""
     store = run(_messages(spark, data_dir), partial(_revise_stays, _update_hospitals), output_dir, follow)
@@ -77,7 +78,7 @@ def stream_hospital_summary(
 
 
 def stream_latest_admission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep each patient's most recent stay current; if a correction moves it away, the next best takes its place."""
     update = partial(_update_patients, LATEST_ADMISSIONS, timeline.latest_admissions)
@@ -86,7 +87,7 @@ def stream_latest_admission(
 
 
 def stream_readmission_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep one alert per 30-day readmission, withdrawing those that late messages or corrections undo."""
     update = partial(_update_patients, ALERTS, timeline.readmission_alerts)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import encounters
 from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, RAW_ENCOUNTER_SCHEMA
+from wardline.sources.copies import drop_copies, with_address
 from wardline.sources.incremental import AppendTable
 from wardline.sources.store import Store, Version
+from wardline.sources.tables import DataDir
 from wardline.streaming.runner import read_stream, run
 
 ENCOUNTERS = AppendTable("encounters", ENCOUNTER_SCHEMA)
@@ -15,13 +17,14 @@ DIAGNOSES = AppendTable("diagnoses_long", LONG_DIAGNOSIS_SCHEMA)
 
 
 def _store_new_encounters(store: Store, version: Version, batch: DataFrame) -> None:
-    added = ENCOUNTERS.append(version, encounters.clean(ENCOUNTERS.unseen(store, batch, "encounter_id")))
+    new = ENCOUNTERS.unseen(store, drop_copies(batch, "encounter_id"), "encounter_id")
+    added = ENCOUNTERS.append(version, encounters.clean(new))
     DIAGNOSES.append(version, encounters.long_diagnoses(added))
 
 
 def stream_ingest_encounters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Clean arriving encounters and store each once, with its diagnoses; return the narrow view of all stored."""
-    arrivals = read_stream(spark, data_dir, "encounters_raw", RAW_ENCOUNTER_SCHEMA)
+    arrivals = with_address(read_stream(spark, data_dir, "encounters_raw", RAW_ENCOUNTER_SCHEMA))
     return encounters.narrow_view(ENCOUNTERS.read(run(arrivals, _store_new_encounters, output_dir, follow)))

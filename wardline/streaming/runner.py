@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.schema import TABLE_SCHEMAS
 from wardline.sources import files
 from wardline.sources.store import Store, Version
-from wardline.sources.tables import table_path
+from wardline.sources.tables import DataDir, table_path
 
 BATCH_BYTES_SETTING = "spark.wardline.maxBatchBytes"
 BATCH_BYTES = 64 * 2**30
@@ -25,12 +25,12 @@ BATCH_BYTES = 64 * 2**30
 BatchWriter = Callable[[Store, Version, DataFrame], None]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: DataDir, name: str, schema: str | None = None) -> DataFrame:
     """The files of a table as they arrive. A backlog is worked off in batches of bounded size."""
     path = table_path(spark, data_dir, name)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is given as a pattern.
-        path = files.join(data_dir, f"{{{name}.parquet}}")
+        path = path.removesuffix("parquet") + "{parquet}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return spark.readStream.schema(schema or TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 

@@ -15,6 +15,7 @@ from wardline.operators.requests import check_requests
 from wardline.schema import ENCOUNTER_FEATURES
 from wardline.sources.incremental import AppendTable, KeyedTable
 from wardline.sources.store import Store, Version
+from wardline.sources.tables import DataDir
 from wardline.streaming.runner import read_stream, run
 from wardline.streaming.totals import add_to_totals
 
@@ -34,7 +35,7 @@ DAILY_SCORES = KeyedTable(
 
 
 def _answer_new_requests(bundle: Bundle, store: Store, version: Version, batch: DataFrame) -> None:
-    with cached(serving.answer_requests(bundle, RESPONSES.unseen(store, batch, "request_id"))) as answers:
+    with cached(serving.answer_requests(bundle, RESPONSES.unseen(store, batch.distinct(), "request_id"))) as answers:
         appends = [
             partial(RESPONSES.append, version, serving.responses(answers)),
             partial(QUARANTINE.append, version, serving.rejections(answers)),
@@ -44,7 +45,7 @@ def _answer_new_requests(bundle: Bundle, store: Store, version: Version, batch:
 
 def stream_score_requests(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     bundle_dir: str | None = None,
     follow: bool = False,
@@ -56,13 +57,13 @@ def stream_score_requests(
 
 
 def _log_new_requests(store: Store, version: Version, batch: DataFrame) -> None:
-    checked = check_requests(REQUEST_LOG.unseen(store, batch, "request_id"), ENCOUNTER_FEATURES)
+    checked = check_requests(REQUEST_LOG.unseen(store, batch.distinct(), "request_id"), ENCOUNTER_FEATURES)
     added = REQUEST_LOG.append(version, checked.selectExpr("*", "date(received_at) AS day", "hour(received_at) AS hour"))
     add_to_totals(HOURLY_REQUESTS, store, version, added.selectExpr("*", "1 AS requests"))
 
 
 def stream_request_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep hourly request counts by status, with how many features the good requests gave and lacked."""
     store = run(read_stream(spark, data_dir, "scoring_requests"), _log_new_requests, output_dir, follow)
@@ -77,7 +78,7 @@ def _store_changed_days(store: Store, version: Version, days: DataFrame) -> None
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep each model's daily confusion counts and Brier score current. Its state is one row per model and day."""
     scores = ranking.labelled(read_stream(spark, data_dir, "risk_scores"))
