@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.sql import Scalar, constant, quote
+from wardline.functions.sql import constant, quote
 from wardline.schema import column_names
 
 # Only rows of a few fixed-width columns are ever broadcast, so this many stay below about 100 MB.
@@ -90,7 +90,7 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence[Scalar]], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a one-partition DataFrame that needs no Python worker."""
     records = [dict(zip(column_names(schema), row)) for row in rows]
     table = spark.sql(f"SELECT inline({constant(records, f'array<struct<{schema}>>')})")

@@ -24,9 +24,9 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
 def _partial_sum(part: int, numbers: np.ndarray) -> pa.RecordBatch:
     """An array as a row for the next level of the tree. Counts travel in the narrowest type that holds them."""
     if numbers.dtype.kind != "f":
-        numbers = numbers.astype(np.min_scalar_type(-1 - max(numbers.max(initial=0), -numbers.min(initial=0))))
-    columns = {"part": pa.array([part // _FAN_IN], pa.int32()), "kind": [numbers.dtype.str], "numbers": [numbers.tobytes()]}
-    return pa.record_batch(columns)
+        numbers = numbers.astype(np.min_scalar_type(min(numbers.min(initial=0), -1 - numbers.max(initial=0))))
+    group = pa.array([part // _FAN_IN], pa.int32())
+    return pa.record_batch({"part": group, "kind": [numbers.dtype.str], "numbers": [numbers.tobytes()]})
 
 
 def _add_up(partials: pa.Table, size: int, dtype: type) -> np.ndarray:
@@ -39,12 +39,13 @@ def _add_up(partials: pa.Table, size: int, dtype: type) -> np.ndarray:
 def sum_over_tasks(rows: DataFrame, tasks: int, add: BatchAdder, shape: tuple[int, ...], dtype: type) -> np.ndarray:
     """Let each of at most ``tasks`` partitions ``add`` its batches into zeros of ``shape``, and sum the results.
 
-    The sum is taken in a tree, so no process ever holds more than sixteen arrays.
+    ``dtype`` is float, or int for counts of rows, which take 32 bits within a task and 64 beyond. The sum is taken
+    in a tree, so no process ever holds more than sixteen arrays.
     """
     size = math.prod(shape)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
+        total = np.zeros(shape, np.int32 if dtype is int else dtype)
         add((batch for batch in batches if batch.num_rows), total)
         yield _partial_sum(TaskContext.get().partitionId(), total)
 

@@ -33,6 +33,11 @@ def most_frequent(counts: DataFrame, top: int, by: Sequence[str] = ()) -> DataFr
     return counts.selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {literal(top)}")
 
 
+def _value_at(position: str) -> str:
+    """The value at a position, from 0, among a feature's sorted non-null rows."""
+    return f"max(IF({position} BETWEEN below AND below + present - 1, value, NULL))"
+
+
 def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per feature: ``n_missing``, the exact ``median``, and ``mean`` and population ``std`` after filling with it.
 
@@ -43,24 +48,23 @@ def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     placed = SlicedWindow.fitted_to(counts, keys, ["value"]).apply(
         counts, below=sum_before("present"), size=group_total("present"), total=group_total("value * n")
     )
-    lower, upper = (
-        f"max(IF({position} BETWEEN below AND below + present - 1, value, NULL))"
-        for position in ("(size - 1) div 2", "size div 2")
-    )
-    ends_share = f"{QUANTILES} * (below + present) div greatest(size, 1) > {QUANTILES} * below div greatest(size, 1)"
-    sums = named(
-        n_rows="sum(n)",
-        n_missing="sum(n - present)",
-        median=f"({lower} + {upper}) / 2",
-        cuts=f"sort_array(collect_list(IF({ends_share} AND below + present < size, value, NULL)))",
-        is_constant="min(value) = max(value)",
-        given_mean="max(try_divide(total, size))",
-        given_squares="sum(n * pow(value - try_divide(total, size), 2))",
+    ends_share = f"{QUANTILES} * (below + present) div size > {QUANTILES} * below div size"
+    given = placed.groupBy(*keys).agg(
+        *named(
+            n_rows="sum(n)",
+            n_missing="sum(n - present)",
+            median=f"({_value_at('(size - 1) div 2')} + {_value_at('size div 2')}) / 2",
+            cuts=f"sort_array(collect_list(IF(below + present < size AND {ends_share}, value, NULL)))",
+            varies="min(value) < max(value)",
+            given_mean="max(try_divide(total, size))",
+            given_squares="sum(n * pow(value - try_divide(total, size), 2))",
+        )
     )
-    filled_share = "(n_missing / n_rows)"
-    variance = f"given_squares / n_rows + pow(median - given_mean, 2) * {filled_share} * (1 - {filled_share})"
-    figures = named(
-        mean=f"IF(is_constant, median, given_mean + (median - given_mean) * {filled_share})",
-        std=f"IF(is_constant, 0D, sqrt({variance}))",
+    # The filled column is a mix of the given values and the median. A constant one must come out as exactly that.
+    filled = "(n_missing / n_rows)"
+    variance = f"given_squares / n_rows + pow(median - given_mean, 2) * {filled} * (1 - {filled})"
+    moments = named(
+        mean=f"IF(varies, given_mean + (median - given_mean) * {filled}, median)",
+        std=f"CASE varies WHEN true THEN sqrt({variance}) WHEN false THEN 0D END",
     )
-    return placed.groupBy(*keys).agg(*sums).select(*keys, "n_missing", "median", *figures, "cuts")
+    return given.select(*keys, "n_missing", "median", *moments, "cuts")

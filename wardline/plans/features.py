@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.execution import literal_table
 from wardline.functions.cleaning import count_nulls
 from wardline.functions.sql import literal, quote
 from wardline.ml import dataset, preparation
@@ -52,8 +53,10 @@ def stratified_folds(spark: SparkSession, data_dir: DataDir, folds: int = 5, see
 def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The exact median of every number feature, and its mean and spread once gaps are filled with it."""
     encounters = read_encounters(spark, data_dir, distinct=True)
-    counts = statistics.value_counts(encounters, preparation.number_values(features_of(encounters).numbers))
-    return statistics.number_statistics(counts).drop("cuts")
+    names = features_of(encounters).numbers
+    counts = statistics.value_counts(encounters, preparation.number_values(names))
+    every_feature = literal_table(spark, [(name, None, 0) for name in names], "feature string, value double, n bigint")
+    return statistics.number_statistics(counts.union(every_feature)).drop("cuts")
 
 
 def scale_numeric_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:

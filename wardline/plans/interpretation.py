@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import run_together
+from wardline.execution import literal_table, run_together
 from wardline.functions.sql import literal
 from wardline.ml import importance
 from wardline.ml.bundle import Bundle, Recipe
@@ -25,6 +25,16 @@ from wardline.sources.tables import DataDir, read_encounters
 log = logging.getLogger(__name__)
 
 
+def describe_model(spark: SparkSession, bundle_dir: str, top: int = 20) -> DataFrame:
+    """One row about a saved bundle: its name, threshold and features, and the ``top`` ones if training ranked them."""
+    saved = Store(spark, bundle_dir).latest()
+    bundle, leading = Bundle.load(saved), None
+    if (ranked := saved.report(f"reports/{bundle.name}/importance")) is not None:
+        leading = [row.feature for row in ranked.orderBy(ranked["rank"].cast("int")).take(top)]
+    schema = "model_name string, threshold double, n_features int, features array<string>, top_features array<string>"
+    return literal_table(spark, [(*bundle.describe().values(), leading)], schema)
+
+
 def permutation_importance(
     spark: SparkSession,
     data_dir: DataDir,
