@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from wardline.functions.sql import constant, quote
 from wardline.schema import column_names
 
-# Only rows of a few fixed-width columns are ever broadcast, so this many stay below about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_PARALLEL_ACTIONS = 8
 
+# Spark doesn't cut files into pieces below 4 MB, and below the lower limit one task is done before a shuffle would be.
+_MIN_SPLIT_BYTES = 4 * 2**20
+_MIN_SPREAD_BYTES = 2**18
+
 Result = TypeVar("Result")
 
 
@@ -67,18 +70,25 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in futures]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job. It is huge where the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files or caches that ``rows`` are computed from, at the cost of no job; huge if unknown."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process, if their files are too small to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _MIN_SPREAD_BYTES < input_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
-def fits_broadcast(count: int) -> bool:
-    return count <= MAX_BROADCAST_ROWS
+def fits_broadcast(count: int, row_bytes: int) -> bool:
+    return count * row_bytes <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow, already computed rows for broadcast if they are few; more are joined by a shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows.count() if count is None else count) else rows
+def broadcast_if_small(rows: DataFrame, row_bytes: int, count: int | None = None) -> DataFrame:
+    """Mark computed rows of about ``row_bytes`` each for broadcast if they are few; more are joined by a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows.count() if count is None else count, row_bytes) else rows
 
 
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from wardline.functions.sql import literal
+from wardline.functions.sql import literal, outside_stage
 from wardline.schema import MISSING, MISSING_MARKERS
 
 # Both targets are null-safe: a missing status is no 30-day readmission, and no proof that there was none at all.
@@ -28,4 +28,5 @@ def category(text: str) -> str:
 
 
 def count_nulls(values: Iterable[str]) -> str:
-    return " + ".join(f"int({value} IS NULL)" for value in values) or "0"
+    """How many of the values are null."""
+    return " + ".join([outside_stage("0"), *(f"int({value} IS NULL)" for value in values)])

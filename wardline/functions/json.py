@@ -1,56 +1,69 @@
 """Strict JSON objects on top of ``from_json``.
 
 On its own, ``from_json`` ignores whatever follows the first value, and reads both ``1e3`` and ``"1e3"`` as the same
-text. Both gaps close when every JSON string is first *marked* with a leading character: a value that starts with the
-mark was a string, and an unmarked key can only be the end marker that is appended here.
+text. Both gaps close when every JSON string, key or value, is first *marked* with a leading character: a value that
+starts with the mark was a string, and an unmarked key can only be the end marker that is appended here.
 """
 
 from __future__ import annotations
 
-from wardline.functions.sql import literal
+from collections.abc import Iterable
+
+from wardline.functions.sql import literal, quote
 
 MARK = "~"
-_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def _replace_openings(text: str, old: str, new: str) -> str:
-    return f"regexp_replace({text}, {literal(old + _STRING_REST)}, {literal(new + '$1')})"
+    return f"regexp_replace({text}, {literal(old + _REST_OF_STRING)}, {literal(new + '$1')})"
+
+
+def marked(text: str) -> str:
+    """JSON text with all its strings marked. The other functions here take marked text."""
+    return _replace_openings(text, '"', '"' + MARK)
+
 
+def _whole_document(document: str, element_type: str, end: str) -> str:
+    """Read ``[document, {"end": 0}]``. The ``end`` marker comes second only if the document is exactly one value."""
+    parts = f"""from_json(concat('[', {document}, ',{{"end":0}}]'), {literal(f"array<{element_type}>")}, {_STRICT})"""
+    return f"transform(array({parts}), parts -> IF(get(parts, 1){end}, get(parts, 0), NULL))[0]"
 
-def _using(value: str, name: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` names it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
 
+def document_value(document: str) -> str:
+    """The one value that a strict JSON document consists of; null for any other text."""
+    return _whole_document(document, "string", end=""" = '{"end":0}'""")
 
-def _last_entries(members: str) -> str:
-    is_last = "array_position(keys, entry.key) = size(keys) - place"
-    entries = _using("reverse(map_keys(members))", "keys", f"filter(map_entries(members), (entry, place) -> {is_last})")
-    return _using(members, "members", f"transform({entries}, entry -> struct(substr(entry.key, 2) AS key, entry.value))")
 
+def document_member(document: str, name: str) -> str:
+    """The value of one member of a strict JSON document that is an object; null if there is none."""
+    return member(_whole_document(document, f"struct<{quote(MARK + name)} string, `end` int>", end=".end = 0"), name)
 
-def document_members(text: str) -> str:
-    """The (key, marked value) pairs of a JSON document that is one object; null for any other text.
 
-    A repeated key keeps its last value.
-    """
-    marked = _replace_openings(text, '"', '"' + MARK)
-    parsed = f"""from_json(concat('[', {marked}, ',{{"end":0}}]'), 'array<map<string,string>>', {_STRICT})"""
-    whole = "CASE WHEN size(parts) = 2 AND map_contains_key(get(parts, 1), 'end') THEN get(parts, 0) END"
-    return _last_entries(_using(parsed, "parts", whole))
+def object_keys(value: str) -> str:
+    """The distinct marked keys of a value that is an object; null for any other value."""
+    return f"array_distinct(json_object_keys({value}))"
 
 
-def object_members(value: str) -> str:
-    """The (key, marked value) pairs of a marked value that is an object; null for any other value."""
-    parsed = f"CASE WHEN startswith(nested, '{{') THEN from_json(nested, 'map<string,string>', {_STRICT}) END"
-    return _last_entries(_using(value, "nested", parsed))
+def object_members(value: str, names: Iterable[str]) -> str:
+    """The named members of an object, for ``member`` to read. A repeated key keeps its last value."""
+    return f"from_json({value}, {literal(', '.join(f'{quote(MARK + name)} string' for name in names))})"
+
+
+def member(members: str, name: str) -> str:
+    return f"{members}.{quote(MARK + name)}"
 
 
 def is_string(value: str) -> str:
     return f"startswith({value}, {literal(MARK)})"
 
 
+def unmarked(string: str) -> str:
+    return f"substr({string}, 2)"
+
+
 def as_text(value: str) -> str:
-    """The decoded string of a marked value, or its JSON text if it is no string."""
-    unmarked = _replace_openings(value, '"' + MARK, '"')
-    return f"IF({is_string(value)}, substr({value}, 2), {unmarked})"
+    """The decoded string of a value, or its JSON text if it is no string."""
+    json_text = _replace_openings(value, '"' + MARK, '"')
+    return f"IF({is_string(value)}, {unmarked(value)}, {json_text})"

@@ -42,7 +42,7 @@ def literals(values: Iterable[Scalar]) -> str:
 
 def constant(values: list, sql_type: str) -> str:
     """A nested list as a single literal, which Spark reads once while it plans."""
-    return f"from_json({literal(json.dumps(values))}, {literal(sql_type)})"
+    return f"from_json({literal(json.dumps(values, default=datetime.date.isoformat))}, {literal(sql_type)})"
 
 
 def lookup(key: str, table: Mapping[str, Scalar], default: Scalar = None) -> str:
@@ -63,6 +63,15 @@ def any_of(conditions: Iterable[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
+def outside_stage(expression: str) -> str:
+    """The same value, written so that its whole projection is left out of whole-stage code generation.
+
+    A stage that computes fifty columns becomes one method, too long for the JVM to compile. Left out, the projection
+    is still generated code, but in many short methods. A lambda has that effect, so give this a cheap expression.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """Expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]

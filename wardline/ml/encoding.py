@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardline.functions.cleaning import category
-from wardline.functions.sql import literals, quote
+from wardline.functions.sql import literals, outside_stage, quote
 from wardline.schema import OTHER, FeatureSet
 
 ENCODED = "_encoded"
@@ -47,11 +47,10 @@ class Encoding:
         """
         if values is None:
             values = {name: quote(name) for name in rows.columns}
-        numbers = ", ".join(f"double({values.get(name, 'NULL')})" for name in self.features.numbers)
-        codes = ", ".join(self._code_of(name, values.get(name, "NULL")) for name in self.features.texts)
-        # The lambda also keeps this projection out of whole-stage code, where it would be too long for the JIT.
-        known_numbers = f"transform(CAST(array({numbers}) AS array<double>), number -> nanvl(number, NULL))"
-        return rows.selectExpr("*", f"concat({known_numbers}, array({codes})) AS {ENCODED}")
+        numbers = (f"nanvl(double({values.get(name, 'NULL')}), NULL)" for name in self.features.numbers)
+        codes = (self._code_of(name, values.get(name, "NULL")) for name in self.features.texts)
+        first, *others = *numbers, *codes
+        return rows.selectExpr("*", f"array({', '.join([outside_stage(first), *others])}) AS {ENCODED}")
 
     def _code_of(self, name: str, value: str) -> str:
         known = self.vocabulary[name]

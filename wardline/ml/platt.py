@@ -97,7 +97,7 @@ def platt_calibration(scores: DataFrame) -> DataFrame:
     curves = checkpoint(cells.groupBy("model_name").applyInPandas(_first_guess, _STATE_SCHEMA))
     unsettled, result = curves.count(), None
     for _ in range(MAX_ITERATIONS):
-        measured = checkpoint(_newton_pass(scores, broadcast_if_small(curves, unsettled)))
+        measured = checkpoint(_newton_pass(scores, broadcast_if_small(curves, row_bytes=256, count=unsettled)))
         done = measured.where("settled").select("model_name", "n", "slope", "intercept", "brier_before", "brier_after")
         result = done if result is None else result.union(done)
         curves = measured.where("NOT settled").selectExpr(

@@ -143,7 +143,7 @@ class Preparation:
 
 
 def number_values(names: Sequence[str]) -> dict[str, str]:
-    return {name: f"double({quote(name)})" for name in names}
+    return {name: f"nanvl(double({quote(name)}), NULL)" for name in names}
 
 
 def category_values(names: Sequence[str]) -> dict[str, str]:

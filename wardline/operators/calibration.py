@@ -36,7 +36,7 @@ def estimated_calibration_curve(scores: DataFrame, bins: int = 10, keys: Sequenc
     """
     shares = literals(cut / bins for cut in range(1, bins))
     sketch = named(cuts=f"approx_percentile(y_proba, array({shares}), {_CUT_ACCURACY})")
-    cuts = broadcast_if_small(checkpoint(scores.groupBy(*keys).agg(*sketch)))
+    cuts = broadcast_if_small(checkpoint(scores.groupBy(*keys).agg(*sketch)), row_bytes=256 + 8 * bins)
     number = " + ".join(f"int(cuts[{place}] < y_proba)" for place in range(bins - 1))
     figures = named(
         n="count(*)",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardline.execution import evaluate_once
+from wardline.execution import broadcast_if_small, checkpoint, evaluate_once, on_all_cores
+from wardline.functions.cleaning import TARGETS, without_markers
 from wardline.functions.parsing import csv_cells, integer
-from wardline.functions.sql import first_match, literals
-from wardline.operators.encounters import clean
+from wardline.functions.sql import first_match, literals, named, outside_stage
 from wardline.schema import ENCOUNTER_TYPES, ORIGIN_COLUMNS, REQUIRED_ENCOUNTER_COLUMNS
 
 _PLACES = {name: place for place, name in enumerate(ENCOUNTER_TYPES)}
@@ -26,8 +26,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _value(name: str) -> str:
-    cell = f"get(cells, places[{_PLACES[name]}])"
-    return cell if ENCOUNTER_TYPES[name] == "string" else integer(cell, ENCOUNTER_TYPES[name])
+    cell = f"get(cells, get(places, {_PLACES[name]}))"
+    return without_markers(cell) if ENCOUNTER_TYPES[name] == "string" else integer(cell, ENCOUNTER_TYPES[name])
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     of cells. 'bad_id': an id is no integer. Otherwise 'ok'. Lines meet their header through a join, never in a group
     per file, so one huge file is parsed by many tasks.
     """
-    data = lines.where("line_no > 1 AND line <> ''").join(_layouts(lines), "file_id", "left")
+    layouts = broadcast_if_small(checkpoint(_layouts(lines)), row_bytes=320)
+    data = on_all_cores(lines.where("line_no > 1 AND line <> ''")).join(layouts, "file_id", "left")
     reasons = {
         "bad_file": "width IS NULL",
         "bad_line": "NOT array_size(cells) <=> width",
@@ -48,8 +49,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_encounters(checked: DataFrame) -> DataFrame:
     """The 'ok' lines as cleaned encounters, with the delivery, file and line that each came from."""
-    values = (f"{_value(name)} AS {name}" for name in ENCOUNTER_TYPES)
-    return clean(checked.where("status = 'ok'").selectExpr(*ORIGIN_COLUMNS, *values))
+    values = {name: _value(name) for name in ENCOUNTER_TYPES} | {"encounter_id": outside_stage(_value("encounter_id"))}
+    typed = checked.where("status = 'ok'").select(*named(**values), *ORIGIN_COLUMNS)
+    return typed.select("*", *named(**TARGETS))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
     This is an aggregate rather than a ranking window, so each task passes on one row per key, however hot the key.
     """
-    fields = [*order, *(name for name in rows.columns if name != key and name not in order)]
-    last = rows.groupBy(key).agg(*named(_last=f"max(struct({', '.join(map(quote, fields))}))"))
+    others = ", ".join(quote(name) for name in rows.columns if name != key)
+    last = rows.groupBy(key).agg(*named(_last=f"max_by(struct({others}), struct({', '.join(order)}))"))
     return last.selectExpr(*(quote(name) if name == key else f"_last.{quote(name)}" for name in rows.columns))
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import estimated_bytes
-from wardline.functions.sql import literal, literals, named
+from wardline.execution import input_bytes
+from wardline.functions.sql import constant, literals, named
 from wardline.operators.keyed import join_null_safe
 
 SLICE = "_slice"
@@ -25,7 +26,7 @@ MIN_SLICE_ROWS = 65_536
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_STORED_BYTES_PER_ROW = 16
+_STORED_BYTES_PER_ROW = 10
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -71,48 +72,56 @@ def previous_row(*columns: str) -> Measure:
     return Measure(value, "lag", "", "max_by({value}, {order})", "coalesce({local}, {carried})")
 
 
+def _wanted_slices(rows: DataFrame) -> tuple[int, int]:
+    """Into how many slices the rows should be cut, and the rows per slice. Small inputs aren't even counted."""
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    count = rows.count() if input_bytes(rows) >= 2 * min_rows * _STORED_BYTES_PER_ROW else 0
+    most = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = max(1, min(count // min_rows, most))
+    return slices, count // slices
+
+
+def _find_cuts(points: DataFrame, slice_rows: int) -> list[tuple]:
+    """Rising points about ``slice_rows`` apart, within the groups that fill a slice. A point starts with its group."""
+    drawn = points.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).dropna()
+    sample, stride = sorted(map(tuple, drawn.collect())), min(_SAMPLES_PER_SLICE, slice_rows)
+    sizes = Counter(point[0] for point in sample)
+    return [point for point in dict.fromkeys(sample[stride::stride]) if sizes[point[0]] > stride]
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Groups by ``keys``, each rising in the ``order`` expressions, which must be unique within a group."""
+    """Groups by ``keys``, each rising in the ``order`` expressions: numbers or dates that are unique within a group.
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    ``slice_number`` is an expression that is below ``slices``, and 0 unless the row's group ``is_hot``.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
     slices: int = 1
+    is_hot: str = "false"
     slice_number: str = "0"
 
     @classmethod
-    def fitted_to(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
+    def fitted_to(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Find the hot groups of ``rows`` and where to cut them.
 
         The cuts come from a sample of bounded size and are then constants of the plan, so a retried task slices as
         its first attempt did. They decide only how work is spread: any cuts give the same result.
         """
-        whole = cls(tuple(keys), tuple(order))
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        if estimated_bytes(rows) < min_rows * _STORED_BYTES_PER_ROW:
-            return whole
-        count = rows.count()
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        slices = min(count // min_rows, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-        if slices < 2:
-            return whole
-
+        slices, slice_rows = _wanted_slices(rows)
+        if slices == 1:
+            return cls(keys, order)
         group = f"xxhash64({', '.join(keys)})"
-        point = "struct({})".format(", ".join(f"{part} AS c{place}" for place, part in enumerate([*keys, *order])))
-        points = rows.selectExpr(f"{group} AS owner", f"{point} AS point")
-        drawn = points.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), seed=0)
-        sample = drawn.repartition(1).sortWithinPartitions("point").selectExpr("owner", "to_json(point)").collect()
-        stride = max(1, len(sample) // slices)
-        hot = {owner for owner, size in Counter(owner for owner, _ in sample).items() if size > stride}
-        cuts = [text for owner, text in sample[stride::stride] if owner in hot]
-        if not cuts:
-            return whole
-
-        cut_type = f"array<{points.schema['point'].dataType.simpleString()}>"
-        cut_array = f"from_json({literal('[' + ','.join(cuts) + ']')}, {literal(cut_type)})"
-        number = f"IF({group} IN ({literals(sorted(hot))}), 1 + {_count_up_to(cut_array, len(cuts), point)}, 0)"
-        return cls(whole.keys, whole.order, len(cuts) + 2, number)
+        fields = [f"{part} AS c{place}" for place, part in enumerate([group, *order])]
+        points = rows.selectExpr(*fields)
+        if not (cuts := _find_cuts(points, slice_rows)):
+            return cls(keys, order)
+        cut_array = constant([dict(zip(points.columns, cut)) for cut in cuts], f"array<{points.schema.simpleString()}>")
+        cuts_passed = _count_up_to(cut_array, len(cuts), f"struct({', '.join(fields)})")
+        is_hot = f"{group} IN ({literals(sorted({cut[0] for cut in cuts}))})"
+        return cls(keys, order, len(cuts) + 2, is_hot, f"IF({is_hot}, 1 + {cuts_passed}, 0)")
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -142,7 +151,7 @@ class SlicedWindow:
         order = f"struct({', '.join(self.order)})"
         summaries = {name: each.summary.format(value=each.value, order=order) for name, each in measures.items()}
         carried = {f"_carried_{name}": _over(each, name, self.keys, [SLICE]) for name, each in measures.items()}
-        per_slice = rows.where(f"{SLICE} > 0").groupBy(*self.keys, SLICE).agg(*named(**summaries))
+        per_slice = rows.where(self.is_hot).groupBy(*self.keys, SLICE).agg(*named(**summaries))
         return per_slice.select(*self.keys, SLICE, *named(**carried))
 
 

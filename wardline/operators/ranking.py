@@ -101,7 +101,7 @@ def estimated_metrics(scores: DataFrame, keys: Sequence[str] = BY_MODEL, toleran
     cells = scores.groupBy(*keys, *named(cell=GRID_CELL)).agg(
         *named(**_COUNTS, mixed="int(min(y_proba) < max(y_proba))")
     )
-    steps = SlicedWindow(tuple(keys), ("-cell",)).apply(
+    steps = SlicedWindow(keys, ["-cell"]).apply(
         cells, n_above=sum_before("n"), positives_above=sum_before("positives")
     )
     best = "try_divide(positives_above + positives, n_above + positives)"

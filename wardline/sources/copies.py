@@ -25,7 +25,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """
     per_key = rows.groupBy(*named(_key=key)).agg(*named(_kept=f"min({_ADDRESS})", _copies="count(*)"))
     repeated = checkpoint(per_key.where("_copies > 1").drop("_copies"))
-    if fits_broadcast(repeated.count()):
+    if fits_broadcast(repeated.count(), row_bytes=64):
         is_surplus = F.expr(f"{key} = _key AND {_ADDRESS} <> _kept")
         return rows.join(F.broadcast(repeated), is_surplus, "left_anti").drop(_ADDRESS)
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {_ADDRESS}) AS _copy")

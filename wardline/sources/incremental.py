@@ -39,7 +39,7 @@ class StoredTable(ABC):
             return self.read(store)
         count, low, high = wanted.selectExpr("count(*)", f"min({column})", f"max({column})").first()
         candidates = self.read(store).where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
-        ids = broadcast_if_small(wanted.select(column).distinct(), count)
+        ids = broadcast_if_small(wanted.select(column).distinct(), row_bytes=64, count=count)
         return candidates.join(ids, column, "left_semi").selectExpr(*self.columns)
 
     def _scan(self, spark: SparkSession, versions: Sequence[Version], more_columns: str = "") -> DataFrame:

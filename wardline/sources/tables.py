@@ -70,4 +70,4 @@ def read_encounters(spark: SparkSession, data_dir: DataDir, distinct: bool = Fal
 def _published_encounters(rows: DataFrame, distinct: bool) -> DataFrame:
     """Encounters from delivered files also say where they came from. That picks the newest, but is no feature."""
     origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
-    return (last_per_key(rows, "encounter_id", origin) if distinct else rows).drop(*origin)
+    return (last_per_key(rows, "encounter_id", origin or ["encounter_id"]) if distinct else rows).drop(*origin)
