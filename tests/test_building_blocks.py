@@ -57,7 +57,7 @@ def test_a_sliced_window_equals_the_plain_one(skewed, as_if_large):
 
 def test_no_slice_holds_much_of_a_hot_group(skewed, as_if_large):
     window = SlicedWindow.fitted_to(skewed, ["owner"], ["day", "id"])
-    sizes = skewed.selectExpr("owner", f"{window.slice_number} AS part").groupBy("owner", "part").count()
+    sizes = window.with_slice(skewed).groupBy("owner", ordered.SLICE).count()
     assert max(row["count"] for row in sizes.collect()) < 200
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from wardline.operators.ordered import SlicedWindow, max_before
+from wardline.operators.ordered import SLICE, SlicedWindow, max_before
 from wardline.operators.ranking import BY_MODEL, tally
 
 _FAN_IN = 32
@@ -33,7 +33,7 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     """
     window = SlicedWindow.fitted_to(scores, BY_MODEL, ["y_proba"])
     points = tally(scores)
-    blocks = points.selectExpr("*", f"{window.slice_number} AS part")
+    blocks = window.with_slice(points).withColumnRenamed(SLICE, "part")
     parts = window.slices
     while True:
         blocks = blocks.groupBy("model_name", "part").applyInPandas(_pool_adjacent_violators, _BLOCK_SCHEMA)

@@ -61,17 +61,18 @@ class Split:
         """'test' or 'train' for a row's ``segment``, as an expression."""
         return f"IF({within(self.holdout)}, 'test', 'train')"
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame, has_copies: bool = True) -> DataFrame:
         """One row per ``encounter_id`` with its ``label`` and ``segment``."""
-        keyed = rows.selectExpr("encounter_id", "label")
-        window = SlicedWindow.fitted_to(keyed, ["label"], [draw(self.seed)])
-        placed = window.apply(keyed.distinct(), place=sum_before("1"), size=group_total("1"))
+        keyed = rows.selectExpr("encounter_id", "label", f"{draw(self.seed)} AS draw")
+        window = SlicedWindow.fitted_to(keyed, ["label"], ["draw"])
+        placed = window.apply(keyed.distinct() if has_copies else keyed, place=sum_before("1"), size=group_total("1"))
         passed = (f"int(place >= size * {edge.numerator} div {edge.denominator})" for edge in self._edges[1:-1])
         return placed.selectExpr("encounter_id", "label", f"{' + '.join(passed)} AS segment")
 
     def segment_rule(self, rows: DataFrame) -> str:
-        """The same assignment as a constant-size expression, so that wide rows get their segment without a join."""
-        starts = self.assign(rows).groupBy("label", "segment").agg(*named(first=f"min({draw(self.seed)})")).collect()
+        """The assignment of distinct encounters as a short expression, so that wide rows need no join to get it."""
+        segments = self.assign(rows, has_copies=False).groupBy("label", "segment")
+        starts = segments.agg(*named(first=f"min({draw(self.seed)})")).dropna().collect()
         branches = " ".join(
             f"WHEN label = {label} AND {draw(self.seed)} >= {first} THEN {segment}"
             for label, segment, first in sorted(starts, reverse=True)
@@ -81,7 +82,7 @@ class Split:
 
 def draw(seed: int, purpose: str = "split") -> str:
     """An encounter's place in a seeded random order. Hashing one 64-bit id is one-to-one, so there are no ties."""
-    return f"xxhash64({literals([purpose, seed])}, encounter_id)"
+    return f"xxhash64(xxhash64({literals([purpose, seed])}), encounter_id)"
 
 
 def within(segments: range) -> str:

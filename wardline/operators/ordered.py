@@ -9,7 +9,7 @@ group is hot the plan is just the plain window.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -33,10 +33,10 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function that can be computed in two levels.
+    """A window function of a ``value`` that can be computed in two levels.
 
-    ``function`` runs over ``frame`` on the rows of a slice, and again on one ``summary`` per slice;
-    ``combine`` joins the two results.
+    ``function`` runs over ``frame`` on the rows of a slice, which gives the *local* result. It runs again on one
+    ``summary`` per slice, which gives what is *carried* in. ``combine`` joins the two.
     """
 
     value: str
@@ -45,6 +45,9 @@ class Measure:
     summary: str
     combine: str
 
+    def over(self, value: str, parts: Sequence[str], order: Sequence[str]) -> str:
+        return f"{self.function}({value}) OVER (PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)} {self.frame})"
+
 
 def sum_before(value: str) -> Measure:
     """The sum over the group's earlier rows; 0 for the first."""
@@ -57,6 +60,7 @@ def max_before(value: str) -> Measure:
 
 
 def group_total(value: str) -> Measure:
+    """The sum over all rows of the group."""
     return Measure(value, "sum", _WHOLE, "sum({value})", "coalesce({carried}, {local})")
 
 
@@ -82,26 +86,21 @@ def _wanted_slices(rows: DataFrame) -> tuple[int, int]:
     return slices, count // slices
 
 
-def _find_cuts(points: DataFrame, slice_rows: int) -> list[tuple]:
-    """Rising points about ``slice_rows`` apart, within the groups that fill a slice. A point starts with its group."""
-    drawn = points.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).dropna()
-    sample, stride = sorted(map(tuple, drawn.collect())), min(_SAMPLES_PER_SLICE, slice_rows)
-    sizes = Counter(point[0] for point in sample)
-    return [point for point in dict.fromkeys(sample[stride::stride]) if sizes[point[0]] > stride]
+def _position(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+    """Fields that put the rows of all groups into one order."""
+    return {"owner": f"xxhash64({', '.join(keys)})", **{f"c{place}": part for place, part in enumerate(order)}}
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """Groups by ``keys``, each rising in the ``order`` expressions: numbers or dates that are unique within a group.
 
-    ``slice_number`` is an expression that is below ``slices``, and 0 unless the row's group ``is_hot``.
+    ``cuts`` are the rising positions at which a new slice starts. A group is *hot* if it has any.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slices: int = 1
-    is_hot: str = "false"
-    slice_number: str = "0"
+    cuts: Sequence[tuple] = ()
 
     @classmethod
     def fitted_to(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -113,55 +112,55 @@ class SlicedWindow:
         slices, slice_rows = _wanted_slices(rows)
         if slices == 1:
             return cls(keys, order)
-        group = f"xxhash64({', '.join(keys)})"
-        fields = [f"{part} AS c{place}" for place, part in enumerate([group, *order])]
-        points = rows.selectExpr(*fields)
-        if not (cuts := _find_cuts(points, slice_rows)):
-            return cls(keys, order)
-        cut_array = constant([dict(zip(points.columns, cut)) for cut in cuts], f"array<{points.schema.simpleString()}>")
-        cuts_passed = _count_up_to(cut_array, len(cuts), f"struct({', '.join(fields)})")
-        is_hot = f"{group} IN ({literals(sorted({cut[0] for cut in cuts}))})"
-        return cls(keys, order, len(cuts) + 2, is_hot, f"IF({is_hot}, 1 + {cuts_passed}, 0)")
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        drawn = rows.select(*named(**_position(keys, order))).sample(stride / slice_rows, seed=0).dropna()
+        sample = sorted(map(tuple, drawn.collect()))
+        sizes = Counter(position[0] for position in sample)
+        return cls(keys, order, [cut for cut in dict.fromkeys(sample[stride::stride]) if sizes[cut[0]] > stride])
+
+    @property
+    def slices(self) -> int:
+        """All slice numbers are below this."""
+        return len(self.cuts) + 2 if self.cuts else 1
+
+    @property
+    def _is_hot(self) -> str:
+        return f"{_position(self.keys, self.order)['owner']} IN ({literals(sorted({cut[0] for cut in self.cuts}))})"
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: 0 in an ordinary group, else 1 plus the number of cuts up to the row."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        fields = _position(self.keys, self.order)
+        position = F.struct(*named(**fields)).alias("_position")
+        searched = rows.select("*", position, *named(_hot=self._is_hot, _found="0"))
+        cut_type = f"array<{searched.schema['_position'].dataType.simpleString()}>"
+        # A binary search, one projection for each bit of the result, so that it runs as generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = constant([dict(zip(fields, cut)) for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]], cut_type)
+            passed = f"IF(_hot AND get({middles}, _found) <= _position, 1, 0)"
+            searched = searched.withColumn("_found", F.expr(f"2 * _found + {passed}"))
+        return searched.selectExpr(*rows.columns, f"IF(_hot, 1 + _found, 0) AS {SLICE}")
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure.
-
-        A helper column may stay behind, so that a second call reuses the shuffle of the first.
-        """
-        if self.slices == 1:
-            return rows.select("*", *named(**self._combined(measures, self.keys, carried=False)))
-        if SLICE not in rows.columns:
-            rows = rows.selectExpr("*", f"{self.slice_number} AS {SLICE}")
-        parts = (*self.keys, SLICE)
-        # One row per slice of a hot group, which makes at most 2 * MAX_SLICES.
-        carried = F.broadcast(self._carried(rows, measures))
-        joined = join_null_safe(rows, carried, parts, "left")
-        return joined.select(*rows.columns, *named(**self._combined(measures, parts, carried=True)))
-
-    def _combined(self, measures: dict[str, Measure], parts: Sequence[str], carried: bool) -> dict[str, str]:
-        return {
+        """Add one column per measure. ``SLICE`` may stay behind, so that a second call reuses the first's shuffle."""
+        parts, windowed = self.keys, rows
+        if self.cuts:
+            parts, rows = (*self.keys, SLICE), rows if SLICE in rows.columns else self.with_slice(rows)
+            # One row per slice of a hot group, which makes about 2 * MAX_SLICES at most.
+            windowed = join_null_safe(rows, F.broadcast(self._carried(rows, measures)), parts, "left")
+        results = {
             name: measure.combine.format(
-                local=_over(measure, measure.value, parts, self.order),
-                carried=f"_carried_{name}" if carried else "NULL",
+                local=measure.over(measure.value, parts, self.order),
+                carried=f"_carried_{name}" if self.cuts else "NULL",
             )
             for name, measure in measures.items()
         }
+        return windowed.select(*rows.columns, *named(**results))
 
-    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         order = f"struct({', '.join(self.order)})"
         summaries = {name: each.summary.format(value=each.value, order=order) for name, each in measures.items()}
-        carried = {f"_carried_{name}": _over(each, name, self.keys, [SLICE]) for name, each in measures.items()}
-        per_slice = rows.where(self.is_hot).groupBy(*self.keys, SLICE).agg(*named(**summaries))
+        carried = {f"_carried_{name}": each.over(name, self.keys, [SLICE]) for name, each in measures.items()}
+        per_slice = rows.where(self._is_hot).groupBy(*self.keys, SLICE).agg(*named(**summaries))
         return per_slice.select(*self.keys, SLICE, *named(**carried))
-
-
-def _over(measure: Measure, value: str, parts: Sequence[str], order: Sequence[str]) -> str:
-    window = f"PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)} {measure.frame}"
-    return f"{measure.function}({value}) OVER ({window})"
-
-
-def _count_up_to(sorted_array: str, size: int, value: str) -> str:
-    """How many elements are at most ``value``, by binary search."""
-    steps = literals(1 << bit for bit in reversed(range(size.bit_length())))
-    advance = f"IF(get({sorted_array}, found + step - 1) <= {value}, found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"

@@ -71,8 +71,8 @@ def ingest_encounter_files(spark: SparkSession, data_dir: DataDir, output_dir: s
 
     Returns a receipt with the status of every line and the main cells of the good ones.
     """
-    lines = read_table(spark, data_dir, "encounter_lines")
-    with Store(spark, output_dir).commit() as version, cached(deliveries.check_lines(lines)) as checked:
+    checked = deliveries.check_lines(read_table(spark, data_dir, "encounter_lines"))
+    with Store(spark, output_dir).commit() as version:
         accepted, rejected = version.write_tables(
             encounters=deliveries.accepted_encounters(checked), quarantine=deliveries.rejected_lines(checked)
         ).values()
