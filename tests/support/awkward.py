@@ -17,7 +17,8 @@ OUTCOMES = ["Recovered"] * 30 + ["Readmitted"] * 12 + ["Deceased"] * 2 + ["decea
 CODES = ["I10", "I10", "I10", "i10", " I10", "E11", "J18", "", "C34.1234567", "😀" * 10]
 ODD_TEXTS = [
     *(None, "", "?", "NA", "N/A", "NULL", "None", "nan"),
-    *(" ?", "none", "?,NA", "NA,", 'say "no", twice', "back\\slash", "it's ${x}", "two\nlines", "#1", " ", "～", "😀"),
+    *(" ?", "none", "?,NA", "NA,", 'say "no", twice', "back\\slash", "it's ${x}", "#1", " ", "～", "😀"),
+    *("two\nlines", "two\r\nlines", "two\rlines", '"', '""', 'a""b', "nul\x00", "\ufeff", "ends\\"),
 ]
 ODD_DATES = [None, "", "2025-02-30", "2025-1-05", "0000-01-01", "0001-01-01", "1582-10-10", " 2025-01-05", "2025-01-05\n"]
 ODD_NUMBERS = [None, "", "3.0", "-2", "007", "three", "12,5", "1e3", " 4", "4.", ".5", "+1", "٣", "NaN", "5\n"]

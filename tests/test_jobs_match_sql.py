@@ -36,6 +36,7 @@ SQL_OF_JOB = {
     encounters.diagnoses_long: encounters_sql.DIAGNOSES_LONG,
     outcomes.outcomes_report: outcomes_sql.OUTCOMES_REPORT,
     outcomes.mortality_by_diagnosis: outcomes_sql.MORTALITY_BY_DIAGNOSIS,
+    outcomes.mortality_by_any_diagnosis: outcomes_sql.MORTALITY_BY_ANY_DIAGNOSIS,
     outcomes.avg_stay_by_hospital_diagnosis: outcomes_sql.AVG_STAY_BY_HOSPITAL_DIAGNOSIS,
     outcomes.readmission_kpis: outcomes_sql.READMISSION_KPIS,
     outcomes.hospital_summary: outcomes_sql.HOSPITAL_SUMMARY,
@@ -67,6 +68,7 @@ SQL_OF_JOB = {
     features.training_frame: features_sql.TRAINING_FRAME,
     features.class_weights: features_sql.CLASS_WEIGHTS,
     features.numeric_feature_stats: features_sql.NUMERIC_FEATURE_STATS,
+    features.impute_median: features_sql.IMPUTE_MEDIAN,
     features.scale_numeric_features: features_sql.SCALE_NUMERIC_FEATURES,
     features.top_categories: features_sql.TOP_CATEGORIES,
     features.reduce_categories: features_sql.REDUCE_CATEGORIES,

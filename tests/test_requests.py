@@ -136,6 +136,8 @@ def test_upload_keeps_its_cells_and_warns_of_unknown_columns(spark, awkward, tmp
     expected = [(*row, *prediction(weights, brute_force.judge(given))) for row, given in zip(rows, values)]
     assert_rows(scoring.score_upload(spark, awkward, tmp_path / "upload.csv"), expected)
     assert "['Note', 'ward.name']" in caplog.text
+    with pytest.raises(ValueError, match="ward.name"):
+        scoring.score_upload(spark, awkward, tmp_path / "upload.csv", reject_unknown=True)
 
 
 @pytest.mark.parametrize("job", [scoring.score_requests, scoring.score_forms, scoring.score_encounters, stream_score_requests])

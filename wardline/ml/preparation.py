@@ -41,10 +41,12 @@ class Scale(NamedTuple):
     def divisor(self) -> float:
         return self.std or 1.0
 
+    def fill(self, value: str) -> str:
+        return f"coalesce(double({value}), {literal(self.median)})"
+
     def apply(self, value: str) -> str:
-        if self.median is None:
-            return "0D"
-        return f"(coalesce(double({value}), {literal(self.median)}) - {literal(self.mean)}) / {literal(self.divisor)}"
+        """The filled and standardised value; 0 if training had none."""
+        return "0D" if self.median is None else f"({self.fill(value)} - {literal(self.mean)}) / {literal(self.divisor)}"
 
 
 def pooled(value: str, levels: Sequence[str]) -> str:

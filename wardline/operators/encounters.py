@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from wardline.functions.cleaning import TARGETS, without_markers
+from wardline.functions.rates import percent
 from wardline.functions.sql import quote
 from wardline.schema import DIAGNOSIS_COLUMNS, ENCOUNTER_TYPES, REQUIRED_ENCOUNTER_COLUMNS
 
@@ -66,7 +67,19 @@ def clean(encounters: DataFrame) -> DataFrame:
     return encounters.selectExpr(*(f"{value} AS {quote(name)}" for name, value in columns.items()))
 
 
+def load_summary(encounters: DataFrame) -> DataFrame:
+    """One row by which to check a load: its rows, its 30-day positives, and the rows with an unreadable id."""
+    positives = "count_if(readmission_30d = 1)"
+    return encounters.selectExpr(
+        "count(*) AS n_rows",
+        f"{positives} AS positives_30d",
+        f"{percent(positives, 'count(*)')} AS positives_30d_pct",
+        "count_if(encounter_id IS NULL OR patient_nbr IS NULL) AS rows_without_id",
+    )
+
+
 def narrow_view(encounters: DataFrame) -> DataFrame:
+    """Those of the ``NARROW_COLUMNS`` that the table has."""
     return encounters.selectExpr(*existing(encounters, NARROW_COLUMNS))
 
 

@@ -11,7 +11,10 @@ from wardline.functions.sql import named, quote
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a null key matches a null key. The keys appear once, from the left side."""
+    """An equi-join in which a null key matches a null key. The keys appear once, from the left side.
+
+    It never shares a shuffle with an aggregate before or after it, so adaptive execution can always split a hot key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quote(key)} <=> {quote(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

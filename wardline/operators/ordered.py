@@ -22,7 +22,8 @@ from wardline.operators.keyed import join_null_safe
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.wardline.minSliceRows"
-MIN_SLICE_ROWS = 65_536
+MIN_SLICE_ROWS = 16_384
+MIN_SLICES = 8
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
@@ -59,6 +60,11 @@ def max_before(value: str) -> Measure:
     return Measure(value, "max", _EARLIER, "max({value})", "greatest({local}, {carried})")
 
 
+def min_before(value: str) -> Measure:
+    """The least non-null value among the group's earlier rows."""
+    return Measure(value, "min", _EARLIER, "min({value})", "least({local}, {carried})")
+
+
 def group_total(value: str) -> Measure:
     """The sum over all rows of the group."""
     return Measure(value, "sum", _WHOLE, "sum({value})", "coalesce({carried}, {local})")
@@ -76,14 +82,14 @@ def previous_row(*columns: str) -> Measure:
     return Measure(value, "lag", "", "max_by({value}, {order})", "coalesce({local}, {carried})")
 
 
-def _wanted_slices(rows: DataFrame) -> tuple[int, int]:
-    """Into how many slices the rows should be cut, and the rows per slice. Small inputs aren't even counted."""
+def _rows_per_slice(rows: DataFrame) -> int | None:
+    """How large slices should be; None for a table too small to be worth slicing, which isn't even counted."""
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    count = rows.count() if input_bytes(rows) >= 2 * min_rows * _STORED_BYTES_PER_ROW else 0
-    most = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
-    slices = max(1, min(count // min_rows, most))
-    return slices, count // slices
+    if input_bytes(rows) < MIN_SLICES * min_rows * _STORED_BYTES_PER_ROW or (count := rows.count()) < 2 * min_rows:
+        return None
+    slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
+    return max(min_rows, count // slices)
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
@@ -109,8 +115,7 @@ class SlicedWindow:
         The cuts come from a sample of bounded size and are then constants of the plan, so a retried task slices as
         its first attempt did. They decide only how work is spread: any cuts give the same result.
         """
-        slices, slice_rows = _wanted_slices(rows)
-        if slices == 1:
+        if (slice_rows := _rows_per_slice(rows)) is None:
             return cls(keys, order)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         drawn = rows.select(*named(**_position(keys, order))).sample(stride / slice_rows, seed=0).dropna()

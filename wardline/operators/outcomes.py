@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.rates import percent
 from wardline.functions.sql import literal, named
+from wardline.operators.keyed import join_null_safe
 from wardline.operators.timeline import DIED, STAY_DAYS, with_readmission_flags
 
 _VOLUME = {"admissions_count": "count(*)"}
@@ -23,9 +24,16 @@ def _with_primary_codes(admissions: DataFrame, diagnoses: DataFrame) -> DataFram
 
 
 def mortality_by_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Mortality per primary code. A stay counts once for each of its primary diagnoses."""
     return _with_primary_codes(admissions, diagnoses).groupBy("icd_code").agg(*named(**_VOLUME, **_MORTALITY))
 
 
+def mortality_by_any_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Mortality per code, primary or not. A stay counts once for each code, however often that was recorded."""
+    coded = diagnoses.select("admission_id", "icd_code").distinct().join(admissions, "admission_id")
+    return coded.groupBy("icd_code").agg(*named(**_VOLUME, **_MORTALITY))
+
+
 def stay_by_hospital_and_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The mean length of stay in days; open stays are left out of it."""
     return _with_primary_codes(admissions, diagnoses).groupBy("hospital", "icd_code").agg(*named(**_STAY))
@@ -62,27 +70,24 @@ def hospital_scorecard(admissions: DataFrame) -> DataFrame:
 
 
 def readmission_by_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """The 30-day readmission rate per primary code. A return counts even if it has no diagnosis itself."""
     eligible = with_readmission_flags(admissions).where("eligible")
     return _with_primary_codes(eligible, diagnoses).groupBy("icd_code").agg(*named(**_RETURNS, **_RETURN_RATE))
 
 
 def monthly_trend(admissions: DataFrame) -> DataFrame:
+    """All measures per month of admission. A readmission counts for the month of the stay before it."""
     per_month = with_readmission_flags(admissions).groupBy(*named(month="trunc(admission_date, 'month')"))
     return per_month.agg(*named(**_VOLUME, **_MORTALITY, **_STAY, **_RETURNS))
 
 
 def by_age_and_gender(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Outcomes per ten-year band of age at admission and gender; the band is null where the age is unknown."""
-    birthday_ahead = (
-        "month(admission_date) * 100 + day(admission_date) < month(birth_date) * 100 + day(birth_date)"
-    )
+    birthday_ahead = "month(admission_date) * 100 + day(admission_date) < month(birth_date) * 100 + day(birth_date)"
     age = f"year(admission_date) - year(birth_date) - int({birthday_ahead})"
     band = f"CASE WHEN birth_date <= admission_date THEN int(({age}) div 10 * 10) END"
-    # Counting the ids themselves would tie the count to the join's partitions, which then could not be split for a
-    # hot patient. Their complements are just as distinct.
-    people = {"patients": "count(DISTINCT ~patient_id)"}
-    groups = admissions.join(patients, "patient_id").groupBy(*named(age_band=band), "gender")
-    return groups.agg(*named(**_VOLUME, **people, **_MORTALITY, **_STAY))
+    groups = join_null_safe(admissions, patients, ["patient_id"]).groupBy(*named(age_band=band), "gender")
+    return groups.agg(*named(**_VOLUME, **_PATIENTS, **_MORTALITY, **_STAY))
 
 
 def comorbidity_mortality(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.parsing import iso_date
 from wardline.functions.sql import any_of, first_match, literal, literals, named
+from wardline.operators.keyed import join_null_safe
 from wardline.schema import GENDERS, MAX_CODE_LENGTH, MAX_HOSPITAL_LENGTH, MAX_NAME_LENGTH, OUTCOMES
 
 
@@ -108,7 +109,7 @@ def repeated_keys(rows: DataFrame, rules: TableRules) -> DataFrame:
 
 def _flag_matches(rows: DataFrame, unique_keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean column that says whether the row's ``key`` is among ``unique_keys``."""
-    joined = rows.join(unique_keys.selectExpr(key, f"true AS {flag}"), key, "left")
+    joined = join_null_safe(rows, unique_keys.selectExpr(key, f"true AS {flag}"), [key], "left")
     return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardline.execution import checkpoint
+from wardline.execution import broadcast_if_small, checkpoint
 from wardline.functions.rates import log_odds
 from wardline.functions.sql import literal, named
 from wardline.operators.keyed import join_null_safe
@@ -116,6 +116,7 @@ def estimated_metrics(scores: DataFrame, keys: Sequence[str] = BY_MODEL, toleran
     estimates = checkpoint(steps.groupBy(*keys).agg(*figures))
     certain = estimates.where("certain").drop("certain")
     doubtful = estimates.where("NOT certain").select(*keys)
-    if doubtful.isEmpty():
+    if not (count := doubtful.count()):
         return certain
-    return certain.unionByName(metrics(join_null_safe(scores, doubtful, keys, "left_semi"), names, keys))
+    crowded = join_null_safe(scores, broadcast_if_small(doubtful, row_bytes=256, count=count), keys, "left_semi")
+    return certain.unionByName(metrics(crowded, names, keys))

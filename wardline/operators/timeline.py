@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.sql import literal, named
 from wardline.operators.keyed import last_per_key
-from wardline.operators.ordered import SlicedWindow, max_before, next_row, previous_row, sum_before
+from wardline.operators.ordered import SlicedWindow, max_before, min_before, next_row, previous_row, sum_before
 
 STAY_ORDER = ("admission_date", "admission_id")
 READMISSION_DAYS = 30
@@ -131,10 +131,9 @@ def overlapping_stays(admissions: DataFrame) -> DataFrame:
 
 def stays_after_death(admissions: DataFrame) -> DataFrame:
     """The stays that follow the patient's first stay with the outcome 'Deceased'."""
-    position = f"struct({', '.join(STAY_ORDER)})"
-    deaths = admissions.where(DIED).groupBy("patient_id").agg(*named(death=f"min({position})"))
-    later = admissions.join(deaths, "patient_id").where(f"{position} > death")
-    return later.selectExpr(
+    fatal_stay = f"IF({DIED}, struct({', '.join(STAY_ORDER)}), NULL)"
+    marked = _by_patient(admissions).apply(admissions, death=min_before(fatal_stay))
+    return marked.where("death IS NOT NULL").selectExpr(
         "admission_id",
         "patient_id",
         "admission_date",

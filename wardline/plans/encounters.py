@@ -5,11 +5,9 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardline.execution import cached, run_together
-from wardline.functions.rates import percent
-from wardline.functions.sql import named
 from wardline.operators import deliveries, encounters
 from wardline.operators.keyed import last_per_key, revisions
 from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, ORIGIN_COLUMNS
@@ -52,16 +50,16 @@ def ingest_encounters(
     The narrow view is offered to SQL as ``encounters_min``. Returns the encounters as written.
     """
     cleaned = encounters.clean(encounters.from_export(read_csv(spark, csv_path, file_name)))
-    positives = "count_if(readmission_30d = 1)"
-    figures = named(n_rows="count(*)", positives_30d=positives, positives_30d_pct=percent(positives, "count(*)"))
-    summary = Observation()
     with Store(spark, output_dir).commit() as version:
-        stored = version.write_table("encounters", cleaned.observe(summary, *figures))
-        version.write_tables(
-            patient_demographics=encounters.demographics(stored), diagnoses_long=encounters.long_diagnoses(stored)
-        )
-        version.write_json("summary", summary.get)
-    log.info("Published encounters in %s: %s", version.path, summary.get)
+        stored = version.write_table("encounters", cleaned)
+        steps = [
+            encounters.load_summary(stored).first,
+            partial(version.write_table, "patient_demographics", encounters.demographics(stored)),
+            partial(version.write_table, "diagnoses_long", encounters.long_diagnoses(stored)),
+        ]
+        summary = run_together(spark, steps)[0].asDict()
+        version.write_json("summary", summary)
+    log.info("Published encounters in %s: %s", version.path, summary)
     encounters.narrow_view(stored).createOrReplaceTempView(NARROW_VIEW)
     return stored
 

@@ -59,6 +59,14 @@ def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return statistics.number_statistics(counts.union(every_feature)).drop("cuts")
 
 
+def impute_median(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The number features with gaps filled by the exact median, still in their own units."""
+    encounters = read_encounters(spark, data_dir, distinct=True)
+    [scales] = preparation.learn_scales(encounters, features_of(encounters).numbers)
+    filled = (f"{scale.fill(quote(name))} AS {quote(name)}" for name, scale in scales.items())
+    return encounters.selectExpr("encounter_id", *filled)
+
+
 def scale_numeric_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number features with gaps filled by the median, at mean 0 and standard deviation 1."""
     encounters = read_encounters(spark, data_dir, distinct=True)

@@ -85,6 +85,11 @@ SELECT feature, coalesce(n_missing, 0) AS n_missing, median, mean, std
 FROM (SELECT unnest({list(_NUMBERS)}) AS feature) LEFT JOIN scales USING (feature)
 """
 
+IMPUTE_MEDIAN = f"""{_WITH},
+filled AS (SELECT id, feature, coalesce(value, median) AS value FROM {ENCOUNTER_NUMBERS} JOIN scales USING (feature))
+{_as_columns("filled", _NUMBERS)}
+"""
+
 SCALE_NUMERIC_FEATURES = _WITH + _as_columns(_scaled(ENCOUNTER_NUMBERS), _NUMBERS)
 
 TOP_CATEGORIES = f"{_WITH} SELECT * FROM kept"

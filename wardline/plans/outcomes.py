@@ -6,6 +6,7 @@ import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import outcomes, timeline
 from wardline.sources.store import Store
@@ -30,6 +31,11 @@ def mortality_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return outcomes.mortality_by_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
 
 
+def mortality_by_any_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Mortality per code in any position, which also shows dangerous conditions that are rarely the primary one."""
+    return outcomes.mortality_by_any_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
+
+
 def avg_stay_by_hospital_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean length of stay per hospital and primary diagnosis, to compare hospitals on like cases."""
     return outcomes.stay_by_hospital_and_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
@@ -114,8 +120,8 @@ def outcomes_report(
     admissions, diagnoses = _admissions_and_diagnoses(spark, data_dir)
     with Store(spark, output_dir).commit() as version:
         written = version.write_tables(
-            mortality=outcomes.mortality_by_diagnosis(admissions, diagnoses),
-            stay=outcomes.stay_by_hospital_and_diagnosis(admissions, diagnoses),
+            mortality=outcomes.mortality_by_diagnosis(admissions, diagnoses).sort(F.desc("mortality_rate_pct")),
+            stay=outcomes.stay_by_hospital_and_diagnosis(admissions, diagnoses).sort(F.desc("avg_los_days")),
             readmission=outcomes.readmission_kpis(admissions),
             latest=timeline.latest_admissions(admissions),
             hospital=outcomes.hospital_summary(admissions, hospital),

@@ -28,6 +28,12 @@ SELECT icd_code, count(*) AS admissions_count, {MORTALITY}
 FROM diagnoses JOIN admissions USING (admission_id) WHERE is_primary GROUP BY icd_code
 """
 
+MORTALITY_BY_ANY_DIAGNOSIS = f"""
+SELECT icd_code, count(*) AS admissions_count, {MORTALITY}
+FROM (SELECT DISTINCT admission_id, icd_code, outcome FROM diagnoses JOIN admissions USING (admission_id))
+GROUP BY icd_code
+"""
+
 AVG_STAY_BY_HOSPITAL_DIAGNOSIS = f"""
 SELECT hospital, icd_code, {_STAY}
 FROM diagnoses JOIN admissions USING (admission_id) WHERE is_primary GROUP BY hospital, icd_code

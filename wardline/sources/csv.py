@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wardline.functions.sql import literal, quote
 from wardline.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# With a line end that it had to guess, Spark would also rewrite the line breaks inside cells.
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
+
 
 def _find_files(spark: SparkSession, path: str, preferred_name: str | None) -> dict[str, str]:
     """The reader options that select the CSV files at ``path``."""
@@ -39,10 +44,24 @@ def read_csv(
         lines = spark.read.options(**selection).text(path)
         odd_quotes = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
         multiline = not lines.where(odd_quotes).isEmpty()
-    return spark.read.options(**_DIALECT, **selection, multiLine=multiline, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, **selection, enforceSchema=False)
+    return _without_carriage_returns(reader.options(**_MULTILINE).csv(path)) if multiline else reader.csv(path)
+
+
+def _without_carriage_returns(cells: DataFrame) -> DataFrame:
+    """Remove what Windows line ends leave in the last column."""
+    *others, last = cells.columns
+    if not last.endswith("\r"):
+        return cells
+    trimmed = f"nullif(regexp_replace({quote(last)}, {literal(r'\r\z')}, ''), '')"
+    return cells.selectExpr(*map(quote, others), f"{trimmed} AS {quote(last[:-1])}")
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
-    """Write a new folder of CSV files and return its rows as they read back."""
+def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files."""
     rows.write.options(**_DIALECT).partitionBy(list(folder_per)).csv(str(path))
-    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, multiLine=True).csv(str(path))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote from rows of that schema."""
+    return spark.read.schema(schema).options(**_DIALECT, **_MULTILINE).csv(str(path))

@@ -40,7 +40,7 @@ class StoredTable(ABC):
         count, low, high = wanted.selectExpr("count(*)", f"min({column})", f"max({column})").first()
         candidates = self.read(store).where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
         ids = broadcast_if_small(wanted.select(column).distinct(), row_bytes=64, count=count)
-        return candidates.join(ids, column, "left_semi").selectExpr(*self.columns)
+        return join_null_safe(candidates, ids, [column], "left_semi")
 
     def _scan(self, spark: SparkSession, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
         schema = self.schema + more_columns
@@ -60,15 +60,32 @@ class AppendTable(StoredTable):
     def read(self, store: Store) -> DataFrame:
         return self._scan(store.spark, store.versions)
 
-    def unseen(self, store: Store, rows: DataFrame, key: str) -> DataFrame:
-        """The ``rows`` whose ``key`` the table doesn't hold yet."""
-        return rows.join(self.lookup(store, rows, key).select(key), key, "left_anti")
-
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written."""
         return self._write(version, rows.selectExpr(*self.columns))
 
 
+@dataclass(frozen=True)
+class SeenIds(StoredTable):
+    """The ids that a stream has handled, in one column.
+
+    Full versions hold all of them, so recognising a copy takes a bounded number of narrow folders, however long the
+    stream has run.
+    """
+
+    def read(self, store: Store) -> DataFrame:
+        return self._scan(store.spark, store.since_last_full())
+
+    def unseen(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose id is new."""
+        [key] = self.columns
+        return rows.join(self.lookup(store, rows, key), key, "left_anti") if store.versions else rows
+
+    def add(self, store: Store, version: Version, rows: DataFrame) -> None:
+        ids = rows.select(*self.columns)
+        version.write_table(self.name, self.read(store).union(ids) if version.is_full else ids)
+
+
 @dataclass(frozen=True)
 class KeyedTable(StoredTable):
     """A table in which every version replaces all rows of some keys. A key may have any number of rows."""

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.execution import run_together
 from wardline.operators import encounters
 from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, RAW_ENCOUNTER_SCHEMA
 from wardline.sources.copies import drop_copies, with_address
-from wardline.sources.incremental import AppendTable
+from wardline.sources.incremental import AppendTable, SeenIds
 from wardline.sources.store import Store, Version
 from wardline.sources.tables import DataDir
 from wardline.streaming.runner import read_stream, run
 
+SEEN = SeenIds("seen_encounters", "encounter_id bigint")
 ENCOUNTERS = AppendTable("encounters", ENCOUNTER_SCHEMA)
 DIAGNOSES = AppendTable("diagnoses_long", LONG_DIAGNOSIS_SCHEMA)
 
 
 def _store_new_encounters(store: Store, version: Version, batch: DataFrame) -> None:
-    new = ENCOUNTERS.unseen(store, drop_copies(batch, "encounter_id"), "encounter_id")
-    added = ENCOUNTERS.append(version, encounters.clean(new))
-    DIAGNOSES.append(version, encounters.long_diagnoses(added))
+    added = ENCOUNTERS.append(version, encounters.clean(SEEN.unseen(store, drop_copies(batch, "encounter_id"))))
+    codes = encounters.long_diagnoses(added)
+    run_together(store.spark, [partial(DIAGNOSES.append, version, codes), partial(SEEN.add, store, version, added)])
 
 
 def stream_ingest_encounters(

@@ -4,8 +4,9 @@ Micro-batch N becomes version N of the output store, with all of the job's table
 commit, Spark replays the batch and the half-written folder is never seen. If it stops after the commit, the replay
 finds version N and does nothing.
 
-No job here uses a watermark: copies and corrections count however late they come. What has been seen is looked up in
-the stored tables, so it doesn't pile up in executor state.
+No job here uses a watermark, because copies and corrections count however late they come. Streaming state would
+therefore grow for ever, and would send all rows of a hot key to one task. So what has been seen is looked up in the
+stored tables instead, as a MERGE would: a batch scans their keys, and writes only what it changes.
 """
 
 from __future__ import annotations

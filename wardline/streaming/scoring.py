@@ -13,15 +13,15 @@ from wardline.ml.bundle import Bundle
 from wardline.operators import decisions, ranking
 from wardline.operators.requests import check_requests
 from wardline.schema import ENCOUNTER_FEATURES
-from wardline.sources.incremental import AppendTable, KeyedTable
+from wardline.sources.incremental import AppendTable, KeyedTable, SeenIds
 from wardline.sources.store import Store, Version
 from wardline.sources.tables import DataDir
 from wardline.streaming.runner import read_stream, run
 from wardline.streaming.totals import add_to_totals
 
+SEEN = SeenIds("seen_requests", "request_id bigint")
 RESPONSES = AppendTable("responses", serving.RESPONSE_SCHEMA)
 QUARANTINE = AppendTable("quarantine", serving.REJECTION_SCHEMA)
-REQUEST_LOG = AppendTable("requests", "request_id bigint, day date, hour int, status string, provided int, missing int")
 HOURLY_REQUESTS = KeyedTable(
     "hourly_requests",
     "day date, hour int, status string, requests bigint, provided bigint, missing bigint",
@@ -35,10 +35,11 @@ DAILY_SCORES = KeyedTable(
 
 
 def _answer_new_requests(bundle: Bundle, store: Store, version: Version, batch: DataFrame) -> None:
-    with cached(serving.answer_requests(bundle, RESPONSES.unseen(store, batch.distinct(), "request_id"))) as answers:
+    with cached(serving.answer_requests(bundle, SEEN.unseen(store, batch.distinct()))) as answers:
         appends = [
             partial(RESPONSES.append, version, serving.responses(answers)),
             partial(QUARANTINE.append, version, serving.rejections(answers)),
+            partial(SEEN.add, store, version, answers),
         ]
         run_together(store.spark, appends)
 
@@ -57,9 +58,16 @@ def stream_score_requests(
 
 
 def _log_new_requests(store: Store, version: Version, batch: DataFrame) -> None:
-    checked = check_requests(REQUEST_LOG.unseen(store, batch.distinct(), "request_id"), ENCOUNTER_FEATURES)
-    added = REQUEST_LOG.append(version, checked.selectExpr("*", "date(received_at) AS day", "hour(received_at) AS hour"))
-    add_to_totals(HOURLY_REQUESTS, store, version, added.selectExpr("*", "1 AS requests"))
+    entries = check_requests(SEEN.unseen(store, batch.distinct()), ENCOUNTER_FEATURES).select(
+        "request_id",
+        "status",
+        "provided",
+        "missing",
+        *named(day="date(received_at)", hour="hour(received_at)", requests="1"),
+    )
+    with cached(entries):
+        steps = [partial(add_to_totals, HOURLY_REQUESTS, store, version, entries), partial(SEEN.add, store, version, entries)]
+        run_together(store.spark, steps)
 
 
 def stream_request_log(
