@@ -20,7 +20,10 @@ ODD_TEXTS = [
     *(" ?", "none", "?,NA", "NA,", 'say "no", twice', "back\\slash", "it's ${x}", "#1", " ", "～", "😀"),
     *("two\nlines", "two\r\nlines", "two\rlines", '"', '""', 'a""b', "nul\x00", "\ufeff", "ends\\"),
 ]
-ODD_DATES = [None, "", "2025-02-30", "2025-1-05", "0000-01-01", "0001-01-01", "1582-10-10", " 2025-01-05", "2025-01-05\n"]
+ODD_DATES = [
+    *(None, "", "2025-02-30", "2025-1-05", "0000-01-01"),
+    *("0001-01-01", "1582-10-10", " 2025-01-05", "2025-01-05\n"),
+]
 ODD_NUMBERS = [None, "", "3.0", "-2", "007", "three", "12,5", "1e3", " 4", "4.", ".5", "+1", "٣", "NaN", "5\n"]
 
 
@@ -53,7 +56,9 @@ def _diagnoses(random: Random, admissions: list[tuple]) -> list[tuple]:
 
 def _feed(random: Random, admissions: list[tuple]) -> list[tuple]:
     def date() -> str | None:
-        return random.choice(ODD_DATES) if random.random() < 0.2 else f"2025-0{random.randint(1, 3)}-{random.randint(10, 28)}"
+        if random.random() < 0.2:
+            return random.choice(ODD_DATES)
+        return f"2025-0{random.randint(1, 3)}-{random.randint(10, 28)}"
 
     stays = [row[0] for row in admissions[:40]] + list(range(5_000, 5_120)) + [None] * 5 + [5_000] * 60
     patients = [HOT_PATIENT] * 12 + list(range(55, 75)) + [None]
@@ -91,7 +96,8 @@ def _encounters(random: Random) -> list[dict]:
             "number_inpatient": random.randrange(5),
         }
         is_back = random.random() < 0.05 + 0.12 * row["number_inpatient"]
-        rows.append(row | {"readmitted": "<30" if is_back else random.choice(["NO", "NO", ">30", "no", "<30 ", "?", None])})
+        status = "<30" if is_back else random.choice(["NO", "NO", ">30", "no", "<30 ", "?", None])
+        rows.append(row | {"readmitted": status})
     return rows + random.choices(rows, k=50) + rows[:1] * 450
 
 

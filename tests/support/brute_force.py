@@ -63,7 +63,8 @@ def judge(members: object) -> Verdict:
     bad = sorted(name for name in given if not _is_number(members[name]))
     if extra or bad:
         return Verdict("unknown_keys" if extra else "bad_value", extra, bad)
-    return Verdict("ok", [], [], {name: _typed(name, members.get(name)) for name in ENCOUNTER_FEATURES.names}, len(members))
+    values = {name: _typed(name, members.get(name)) for name in ENCOUNTER_FEATURES.names}
+    return Verdict("ok", [], [], values, len(members))
 
 
 def judge_request(body: str | None) -> Verdict:

@@ -28,7 +28,7 @@ def design_columns(training: pd.DataFrame, rows: pd.DataFrame) -> dict[tuple[str
         filled = known.fillna(known.median())
         columns[name, None] = ((given.fillna(known.median()) - filled.mean()) / (filled.std(ddof=0) or 1)).to_numpy()
     for name in ENCOUNTER_FEATURES.texts:
-        known, given = (table[name].astype(object).where(table[name].notna(), "__MISSING__") for table in (training, rows))
+        known, given = (table[name].astype("string").fillna("__MISSING__") for table in (training, rows))
         counts = Counter(known)
         kept = sorted(counts, key=lambda value: (-counts[value], value))[:30]
         known, given = (values.where(values.isin(kept), "__OTHER__") for values in (known, given))

@@ -55,7 +55,7 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: hot groups are sliced, and nothing counts as small."""
-    settings = {MIN_SLICE_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -24,8 +24,8 @@ def ward(tmp_path):
         (5, 3, day("2020-02-29"), day("2020-03-10"), "Deceased", "North"),
     ]
     add_file(tmp_path, "admissions", stays)
-    codes = [(1, "I50", True), (1, "N18", False), (2, "I50", True), (3, "I50", True), (4, "J44", True), (5, "J44", True)]
-    add_file(tmp_path, "diagnoses", [(n, *code) for n, code in enumerate(codes)])
+    codes = [(1, "I50"), (1, "N18"), (2, "I50"), (3, "I50"), (4, "J44"), (5, "J44")]
+    add_file(tmp_path, "diagnoses", [(n, stay, code, code != "N18") for n, (stay, code) in enumerate(codes)])
     return tmp_path
 
 

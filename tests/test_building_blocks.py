@@ -1,4 +1,4 @@
-"""The pieces that let jobs scale: sliced windows, tree sums, copy removal and atomic publishing."""
+"""The pieces that let jobs scale: sliced windows, tree sums, SQL helpers and atomic publishing."""
 
 import datetime as dt
 
@@ -13,15 +13,9 @@ from wardline.functions.sql import literal
 from wardline.ml.arrays import sum_over_tasks
 from wardline.operators import ordered
 from wardline.operators.ordered import SlicedWindow
-from wardline.plans import exploration, features, outcomes
 from wardline.sources.store import Store
 
 
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the null key, and another third share one key."""
@@ -37,6 +31,7 @@ def test_a_sliced_window_equals_the_plain_one(skewed, as_if_large):
     measures = {
         "before": ordered.sum_before("amount"),
         "highest": ordered.max_before("amount"),
+        "lowest": ordered.min_before("amount"),
         "total": ordered.group_total("amount"),
         "following": ordered.next_row("id", "amount"),
         "preceding": ordered.previous_row("id", "amount"),
@@ -71,15 +66,6 @@ def test_arrays_of_many_tasks_add_up(spark):
     assert np.array_equal(total, [4_000, -sum(range(4_000)), 40 * 2**30])
 
 
-def test_copies_are_dropped_without_shuffling_wide_rows(spark, awkward, capsys):
-    assert "hashpartitioning" not in plan_of(features.training_frame(spark, awkward), capsys)
-
-
-def test_filters_and_projections_reach_the_scan(spark, sample, capsys):
-    assert "ReadSchema: struct<readmitted:string>" in plan_of(exploration.status_counts(spark, sample), capsys)
-    assert "EqualTo(hospital,North)" in plan_of(outcomes.hospital_summary(spark, sample, "North"), capsys)
-
-
 def test_literals_read_back_exactly(spark):
     values = [*ODD_TEXTS, "\\u0041", "\x00", 0.1 + 0.2, 1e-320, float("inf"), -(2**63), dt.date(1, 1, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

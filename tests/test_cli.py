@@ -17,7 +17,8 @@ def test_every_job_has_its_help(capsys):
 
 def test_options_get_their_types_and_defaults():
     options = cli.build_parser().parse_args(["consistent_timeline", "--data-dir", "a", "b", "--last-day", "2020-01-31"])
-    assert (options.data_dir, options.first_day, options.last_day) == (["a", "b"], dt.date(2018, 1, 1), dt.date(2020, 1, 31))
+    assert options.data_dir == ["a", "b"]
+    assert (options.first_day, options.last_day) == (dt.date(2018, 1, 1), dt.date(2020, 1, 31))
 
 
 def test_a_result_is_printed_or_saved(spark, awkward, tmp_path, capsys):

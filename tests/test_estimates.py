@@ -45,14 +45,16 @@ def test_feature_quantiles(spark, tables):
     for feature, percentile, n, value in found:
         rising = np.sort(encounters[feature].dropna().to_numpy(float))
         assert n == len(rising)
-        assert (value in rising and occupies(value, rising, n * percentile / 100, 0.001 * n + 1)) if n else value is None
+        if n:
+            assert value in rising and occupies(value, rising, n * percentile / 100, 0.001 * n + 1)
+        else:
+            assert value is None
 
 
 def test_frequent_categories(spark, tables):
     encounters = query(tables, CLEAN_ENCOUNTERS).df()
-    exact = Counter(
-        (name, value) for name in exploration.HIGH_CARDINALITY_FEATURES for value in encounters[name].fillna("__MISSING__")
-    )
+    names = exploration.HIGH_CARDINALITY_FEATURES
+    exact = Counter((name, value) for name in names for value in encounters[name].fillna("__MISSING__"))
     found = {row[:2]: row.n_estimate for row in exploration.approx_frequent_categories(spark, tables).collect()}
     assert {key for key, n in exact.items() if n >= 0.01 * len(encounters)} <= found.keys()
     for key, estimate in found.items():

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import brute_force
+from tests.support.brute_force import average_precision, read_weights
 from tests.support.design import training_table
 from tests.support.tables import add_file, stored_rows
 from wardline.ml import importance
@@ -42,21 +42,21 @@ def test_drops_are_those_of_exact_average_precisions(spark, sample, deployed):
     table = table.loc[dealt.encounter_id]
     rings = [np.flatnonzero(dealt.ring == ring) for ring in dealt.ring.unique()]
     donors = [np.concatenate([np.roll(ring, -shift) for ring in rings]) for shift in range(1, 11)]
-    terms = terms_of(table, brute_force.read_weights(sample))
+    terms = terms_of(table, read_weights(sample))
     scores = sum(terms.values())
-    baseline = brute_force.average_precision(table.label, scores)
+    baseline = average_precision(table.label, scores)
     for name, term in terms.items():
-        drops = [baseline - brute_force.average_precision(table.label, scores + (term[donor] - term)) for donor in donors]
+        drops = [baseline - average_precision(table.label, scores + (term[donor] - term)) for donor in donors]
         assert deployed[name].baseline_ap == pytest.approx(baseline, abs=1e-9)
         assert deployed[name][2:] == pytest.approx((np.mean(drops), np.std(drops)), abs=3e-4)
 
 
 def test_drops_match_those_of_independent_shuffles(sample, deployed):
     table, random = training_table(sample), np.random.default_rng(1)
-    terms = terms_of(table, brute_force.read_weights(sample))
+    terms = terms_of(table, read_weights(sample))
     scores = sum(terms.values())
     for name, term in terms.items():
-        after = [brute_force.average_precision(table.label, scores - term + random.permutation(term)) for _ in range(20)]
+        after = [average_precision(table.label, scores - term + random.permutation(term)) for _ in range(20)]
         expected = deployed[name].baseline_ap - np.mean(after)
         assert deployed[name].importance_mean == pytest.approx(expected, abs=0.25 / np.sqrt(table.label.sum()))
 

@@ -27,7 +27,10 @@ FILES = [
         *("NO,3,,13", "NO,3,,13,1,,,,", 'NO,3,,13,1,,,"open', 'NO,3,,13,1,,,"a"b', " "),
         "readmitted,patient_nbr,extra,encounter_id,num_medications,diag_2,diag_2,medical_specialty",
     ],
-    ["encounter_id,patient_nbr,readmitted,diag_1,diag_3,A1Cresult", "10,1,NO,428,401,>7", "11,1,>30,V1,V2,", "14,2,,,,"],
+    [
+        "encounter_id,patient_nbr,readmitted,diag_1,diag_3,A1Cresult",
+        *("10,1,NO,428,401,>7", "11,1,>30,V1,V2,", "14,2,,,,"),
+    ],
     ["encounter_id,patient_nbr,age", "10,1,[0-10)"],
     ['"encounter_id,patient_nbr,readmitted', "10,1,NO"],
     ["", "10,1,NO"],
@@ -68,7 +71,8 @@ def test_delivered_lines_are_loaded_or_quarantined(spark, folder, tmp_path):
 
 
 def test_the_latest_delivery_wins(spark, folder):
-    assert_records(encounters.upsert_encounters(spark, folder), newest_encounters(stored_rows(folder, "encounter_lines")))
+    expected = newest_encounters(stored_rows(folder, "encounter_lines"))
+    assert_records(encounters.upsert_encounters(spark, folder), expected)
 
 
 @pytest.mark.parametrize("order", [(1, 0, 1), (0, 1)])

@@ -37,10 +37,10 @@ BODIES = [
     '{"id": {"features": {"x": 1}}, "features": {"age": "a"}, "more": [1, "}"]}',
     '{"features": {"x": 1}, "features": {"age": "b"}}',
     '{"features": {"age": "b"}, "features": null}',
-    r'{"features": {}}',
+    r'{"fe\u0061tures": {"\u0061ge": "\ud83d\ude00"}}',
     *(f'{{"features": {{}}}}{tail}' for tail in (" \n", "}", " x", ",", "]", ',{"end":0}]', '{"features": {}}')),
     '[{"features": {}}]',
-    '﻿{"features": {}}',
+    '\ufeff{"features": {}}',
     '{"Features": {}}',
     '{"features": {"age": "' + 'long \\" ' * 20_000 + '"}}',
 ]
@@ -51,7 +51,7 @@ def tricky(tmp_path_factory, awkward):
     folder = tmp_path_factory.mktemp("requests")
     start = dt.datetime(2025, 3, 1, 22)
     requests = [(n, start + dt.timedelta(minutes=2 * n), body) for n, body in enumerate(BODIES)]
-    forms = [(n, 3.0, 40.5, 0.0, 12.0, 90.0 * n, 0.0, 0.0, text) for n, text in enumerate([*OBJECTS, " "])]
+    forms = [(n, 3.0, 40.5, 0.0, 12.0, 90.0 * n, 0.0, 0.0, text) for n, text in enumerate([*OBJECTS, "\u00a0"])]
     not_finite = [(-1, math.nan, *[0.0] * 6, ""), (-2, math.inf, *[0.0] * 6, '{"time_in_hospital": 1}')]
     add_file(folder, "scoring_requests", requests + requests[::3])
     add_file(folder, "form_entries", forms + not_finite)
@@ -65,7 +65,8 @@ def folder(request):
 
 
 def verdicts(folder):
-    return {row["request_id"]: brute_force.judge_request(row["body"]) for row in stored_rows(folder, "scoring_requests")}
+    requests = stored_rows(folder, "scoring_requests")
+    return {row["request_id"]: brute_force.judge_request(row["body"]) for row in requests}
 
 
 def prediction(weights, verdict):
@@ -140,7 +141,9 @@ def test_upload_keeps_its_cells_and_warns_of_unknown_columns(spark, awkward, tmp
         scoring.score_upload(spark, awkward, tmp_path / "upload.csv", reject_unknown=True)
 
 
-@pytest.mark.parametrize("job", [scoring.score_requests, scoring.score_forms, scoring.score_encounters, stream_score_requests])
+@pytest.mark.parametrize(
+    "job", [scoring.score_requests, scoring.score_forms, scoring.score_encounters, stream_score_requests]
+)
 def test_scoring_fails_early_without_a_model(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="model_weights"):
         job(spark, tmp_path)

@@ -74,6 +74,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="wardline", description="Hospital outcomes and readmission risk on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

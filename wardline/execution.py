@@ -83,6 +83,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(count: int, row_bytes: int) -> bool:
+    """Whether so many rows, of about ``row_bytes`` each in a hash table, may be sent to every executor."""
     return count * row_bytes <= MAX_BROADCAST_BYTES
 
 

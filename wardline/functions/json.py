@@ -52,14 +52,17 @@ def object_members(value: str, names: Iterable[str]) -> str:
 
 
 def member(members: str, name: str) -> str:
+    """One value from ``object_members``; null if it is absent or a JSON null."""
     return f"{members}.{quote(MARK + name)}"
 
 
 def is_string(value: str) -> str:
+    """Whether the value was written in quotes."""
     return f"startswith({value}, {literal(MARK)})"
 
 
 def unmarked(string: str) -> str:
+    """A key or a string value as its sender wrote it."""
     return f"substr({string}, 2)"
 
 

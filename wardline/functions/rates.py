@@ -18,6 +18,7 @@ def percent(part: str, whole: str) -> str:
 
 
 def ratio_or_zero(part: str, whole: str) -> str:
+    """``part / whole``, or 0 where that is undefined."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
@@ -31,6 +32,7 @@ def decision_measures(tp: str, fp: str, fn: str) -> dict[str, str]:
 
 
 def sigmoid(score: str) -> str:
+    """The probability that has these log-odds."""
     return f"(1D / (1D + exp(-({score}))))"
 
 

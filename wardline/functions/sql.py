@@ -60,6 +60,7 @@ def first_match(conditions: Mapping[str, str], otherwise: str) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """Whether one of the conditions holds; false if there are none."""
     return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 

@@ -32,6 +32,7 @@ _MAX_TASK_ROWS = 500_000
 
 
 def features_of(encounters: DataFrame, target: str = TARGET) -> FeatureSet:
+    """All columns that a model of ``target`` may learn from."""
     return FeatureSet.from_schema(encounters.schema, exclude={*NOT_FEATURES, target})
 
 
@@ -73,6 +74,7 @@ class TrainingData:
         return sum(n for (_, label), n in self.sizes.items() if label == 1) / self.count()
 
     def count(self, segments: range | None = None) -> int:
+        """The number of encounters in some segments, or in all."""
         return sum(n for (segment, _), n in self.sizes.items() if segments is None or segment in segments)
 
     def inside(self, segments: range) -> DataFrame:
@@ -82,6 +84,7 @@ class TrainingData:
         return self.rows.where(f"NOT {within(segments)}")
 
     def layout(self, held_out: range) -> InputLayout:
+        """How tasks turn encoded rows into the inputs of the model without that part."""
         return self.preparations[held_out].layout(self.encoding)
 
     def balanced_weights(self, held_out: range) -> np.ndarray:
@@ -111,10 +114,9 @@ def training_data(
     """
     features, rows = features_of(encounters, target), labelled_rows(encounters, target)
     rows = rows.selectExpr("*", f"{split.segment_rule(rows) if split else 0} AS segment")
-    counts, preparations = run_together(
-        rows.sparkSession,
-        [rows.groupBy("segment", "label").count().collect, partial(learn_preparations, rows, features, held_out, top_k)],
-    )
+    count_rows = rows.groupBy("segment", "label").count().collect
+    learn = partial(learn_preparations, rows, features, held_out, top_k)
+    counts, preparations = run_together(rows.sparkSession, [count_rows, learn])
     sizes = {(segment, label): n for segment, label, n in counts}
     encoding = Encoding.covering(features, *(preparation.levels for preparation in preparations.values()))
     encoded = encoding.apply(rows).select("encounter_id", "label", "segment", ENCODED, *keep)

@@ -145,10 +145,12 @@ class Preparation:
 
 
 def number_values(names: Sequence[str]) -> dict[str, str]:
+    """Number columns as doubles for counting. NaN counts as missing."""
     return {name: f"nanvl(double({quote(name)}), NULL)" for name in names}
 
 
 def category_values(names: Sequence[str]) -> dict[str, str]:
+    """Text columns as categories for counting."""
     return {name: category(f"string({quote(name)})") for name in names}
 
 

@@ -16,6 +16,8 @@ from wardline.functions.sql import literals, named
 from wardline.operators.ordered import SlicedWindow, group_total, sum_before
 
 SEED = 42
+
+# The part that is held out from a model of all rows.
 NOTHING = range(0)
 
 
@@ -44,10 +46,12 @@ class Split:
 
     @property
     def holdout(self) -> range:
+        """The segments of the test side."""
         return self._between(Fraction(0), self._test_end)
 
     @property
     def fold_segments(self) -> list[range]:
+        """The segments of each fold."""
         return [self._between(Fraction(fold, self.folds), Fraction(fold + 1, self.folds)) for fold in range(self.folds)]
 
     @property
@@ -86,4 +90,5 @@ def draw(seed: int, purpose: str = "split") -> str:
 
 
 def within(segments: range) -> str:
+    """Whether a row's ``segment`` is one of these."""
     return f"(segment >= {segments.start} AND segment < {segments.stop})"

@@ -34,6 +34,7 @@ _ROWS = "(tp + fp + fn + tn)"
 
 
 def threshold_by_model(thresholds: Mapping[str, float] = MODEL_THRESHOLDS, default: float = DEFAULT_THRESHOLD) -> str:
+    """The threshold of a row's ``model_name``."""
     return lookup("model_name", thresholds, default)
 
 
@@ -64,7 +65,8 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFr
     """
     nearest = f"int(rint((y_proba - {literal(FIRST_CANDIDATE)}) / {literal(_SPACING)}))"
     reach = f"{nearest} - int(y_proba < {_candidate(nearest)})"
-    counts = scores.groupBy(*keys, *named(reach=reach)).agg(*named(positives="sum(y_true)", negatives="sum(1 - y_true)"))
+    labels = named(positives="sum(y_true)", negatives="sum(1 - y_true)")
+    counts = scores.groupBy(*keys, *named(reach=reach)).agg(*labels)
     cells = named(
         tp="sum(IF(reach >= step, positives, 0))",
         fp="sum(IF(reach >= step, negatives, 0))",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
 from wardline.execution import broadcast_if_small, checkpoint, evaluate_once, on_all_cores
@@ -15,8 +17,8 @@ _PLACES = {name: place for place, name in enumerate(ENCOUNTER_TYPES)}
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file with a usable header: its number of cells, and where each standard column stands (-1 if absent)."""
-    header_names = csv_cells("replace(lower(line), '-', '_')")
-    headers = evaluate_once(lines.where("line_no = 1"), names=header_names)
+    standard_spelling = f"translate(line, '{ascii_uppercase}-', '{ascii_lowercase}_')"
+    headers = evaluate_once(lines.where("line_no = 1"), names=csv_cells(standard_spelling))
     usable = headers.where(f"size(array_except(array({literals(REQUIRED_ENCOUNTER_COLUMNS)}), names)) = 0")
     return usable.selectExpr(
         "file_id",

@@ -23,11 +23,11 @@ from wardline.operators.keyed import join_null_safe
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.wardline.minSliceRows"
 MIN_SLICE_ROWS = 16_384
-MIN_SLICES = 8
+MIN_SLICES = 16
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_STORED_BYTES_PER_ROW = 10
+_STORED_BYTES_PER_ROW = 5
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -47,7 +47,8 @@ class Measure:
     combine: str
 
     def over(self, value: str, parts: Sequence[str], order: Sequence[str]) -> str:
-        return f"{self.function}({value}) OVER (PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)} {self.frame})"
+        window = f"PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)} {self.frame}"
+        return f"{self.function}({value}) OVER ({window})"
 
 
 def sum_before(value: str) -> Measure:
@@ -83,10 +84,11 @@ def previous_row(*columns: str) -> Measure:
 
 
 def _rows_per_slice(rows: DataFrame) -> int | None:
-    """How large slices should be; None for a table too small to be worth slicing, which isn't even counted."""
+    """How large slices should be; None if the table is too small to be worth it. A tiny one isn't even counted."""
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if input_bytes(rows) < MIN_SLICES * min_rows * _STORED_BYTES_PER_ROW or (count := rows.count()) < 2 * min_rows:
+    worthwhile = MIN_SLICES * min_rows
+    if input_bytes(rows) < worthwhile * _STORED_BYTES_PER_ROW or (count := rows.count()) < worthwhile:
         return None
     slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, MAX_SLICES)
     return max(min_rows, count // slices)

@@ -42,6 +42,7 @@ _RATE = {"n": "count(*)", "readmit_rate_30d": "avg(readmission_30d)"}
 
 
 def totals(encounters: DataFrame) -> DataFrame:
+    """One row with the numbers of encounters, patients and readmissions."""
     return encounters.selectExpr(
         "count(*) AS n_encounters",
         "count(DISTINCT patient_nbr) AS n_patients",
@@ -52,6 +53,7 @@ def totals(encounters: DataFrame) -> DataFrame:
 
 
 def status_counts(encounters: DataFrame) -> DataFrame:
+    """Rows per value of ``readmitted``."""
     return encounters.groupBy("readmitted").agg(*named(n="count(*)"))
 
 

@@ -53,7 +53,8 @@ FROM {_ranked("model_name")} GROUP BY model_name, threshold
 THRESHOLD_SWEEP = f"""{_WITH},
 steps AS (SELECT model_name, y_true, y_proba, unnest(range(91))::INT AS step FROM scores),
 decided AS (
-    SELECT *, 0.05::DOUBLE + step * ((0.95::DOUBLE - 0.05::DOUBLE) / 90) AS threshold, (y_proba >= threshold)::INT AS y_pred
+    SELECT *, 0.05::DOUBLE + step * ((0.95::DOUBLE - 0.05::DOUBLE) / 90) AS threshold,
+        (y_proba >= threshold)::INT AS y_pred
     FROM steps
 )
 SELECT model_name, step, threshold, {_PRECISION}, {_RECALL}, {_F1} FROM decided GROUP BY model_name, step, threshold

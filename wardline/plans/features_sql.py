@@ -21,11 +21,12 @@ UPLOADED_NUMBERS = (
 
 def cells(table: str, key: str, values: Mapping[str, str]) -> str:
     """One row (id, feature, value) per row of the table and feature."""
-    features = ", ".join(f"'{name}'" for name in values)
-    return f"(SELECT {key} AS id, unnest([{features}]) AS feature, unnest([{', '.join(values.values())}]) AS value FROM {table})"
+    listed = ", ".join(values.values())
+    return f"(SELECT {key} AS id, unnest({list(values)}) AS feature, unnest([{listed}]) AS value FROM {table})"
 
 
 def plain_decimal(text: str) -> str:
+    """The number in a text cell, if it is written plainly."""
     return rf"if(regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?'), try_cast({text} AS DOUBLE), NULL)"
 
 
@@ -101,7 +102,9 @@ modes AS (
     SELECT feature, value AS commonest FROM {ENCOUNTER_TEXTS} WHERE value IS NOT NULL GROUP BY feature, value
     QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) = 1
 ),
-filled AS (SELECT id, feature, coalesce(value, commonest) AS value FROM {ENCOUNTER_TEXTS} LEFT JOIN modes USING (feature))
+filled AS (
+    SELECT id, feature, coalesce(value, commonest) AS value FROM {ENCOUNTER_TEXTS} LEFT JOIN modes USING (feature)
+)
 {_as_columns("filled", _TEXTS)}
 """
 

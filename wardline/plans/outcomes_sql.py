@@ -138,7 +138,8 @@ FROM patients LEFT JOIN stays USING (patient_id) LEFT JOIN codes USING (patient_
 
 CONSISTENT_TIMELINE = f"""
 WITH RECURSIVE stays AS MATERIALIZED (
-    SELECT *, row_number() OVER timeline AS place, greatest(coalesce(discharge_date - admission_date, 1), 1)::INT AS days
+    SELECT *, row_number() OVER timeline AS place,
+        greatest(coalesce(discharge_date - admission_date, 1), 1)::INT AS days
     FROM admissions {BY_PATIENT}
 ), placed AS (
     SELECT *, greatest(admission_date, DATE '2018-01-01') AS start_date FROM stays WHERE place = 1

@@ -16,7 +16,8 @@ def probabilities(numbers: str, texts: str) -> str:
             LEFT JOIN model_weights own ON own.feature = cell.feature AND own.category = coalesce(value, '__MISSING__')
             LEFT JOIN model_weights other ON other.feature = cell.feature AND other.category = '__OTHER__'
         ), intercept AS (
-            SELECT coalesce(sum(weight), 0) FROM model_weights WHERE feature = '__INTERCEPT__' AND category = '__VALUE__'
+            SELECT coalesce(sum(weight), 0) FROM model_weights
+            WHERE feature = '__INTERCEPT__' AND category = '__VALUE__'
         )
         SELECT id, 1 / (1 + exp(-coalesce(sum(term), 0) - (SELECT * FROM intercept))) AS probability
         FROM terms GROUP BY id

@@ -39,6 +39,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; raises ``FileNotFoundError`` if it is absent."""
     system, location = _open(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"No such file: {path}")

@@ -97,6 +97,7 @@ class Store:
         return self.versions[-1].number + 1 if self.versions else 0
 
     def latest(self) -> Version:
+        """The last committed version; raises ``FileNotFoundError`` if there is none."""
         if not self.versions:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self.versions[-1]

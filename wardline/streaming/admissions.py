@@ -48,8 +48,8 @@ def _revise_stays(follow_up: BatchWriter, store: Store, version: Version, messag
     newest = last_per_key(messages, "admission_id", MESSAGE_ORDER)
     stored = STAYS.lookup(store, messages, "admission_id")
     with cached(revisions(stored, newest, "admission_id", MESSAGE_ORDER)) as revised:
-        steps = [partial(STAYS.replace, version, STAYS.read(store), revised), partial(follow_up, store, version, revised)]
-        run_together(store.spark, steps)
+        store_stays = partial(STAYS.replace, version, STAYS.read(store), revised)
+        run_together(store.spark, [store_stays, partial(follow_up, store, version, revised)])
 
 
 def _update_hospitals(store: Store, version: Version, revised: DataFrame) -> None:

@@ -7,8 +7,9 @@ from wardline.plans.outcomes_sql import BY_PATIENT, MORTALITY
 
 _STAYS = f"""(
     SELECT * FROM (
-        SELECT * REPLACE ({real_date("admission_date")} AS admission_date, {real_date("discharge_date")} AS discharge_date)
-        FROM admission_feed
+        SELECT * REPLACE (
+            {real_date("admission_date")} AS admission_date, {real_date("discharge_date")} AS discharge_date
+        ) FROM admission_feed
     ) WHERE admission_id IS NOT NULL AND patient_id IS NOT NULL AND admission_date IS NOT NULL {NEWEST_PER_STAY}
 )"""
 

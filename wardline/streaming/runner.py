@@ -32,8 +32,8 @@ def read_stream(spark: SparkSession, data_dir: DataDir, name: str, schema: str |
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is given as a pattern.
         path = path.removesuffix("parquet") + "{parquet}"
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return spark.readStream.schema(schema or TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return reader.schema(schema or TABLE_SCHEMAS[name]).parquet(path)
 
 
 def run(stream: DataFrame, write: BatchWriter, output_dir: str | None, follow: bool = False) -> Store:

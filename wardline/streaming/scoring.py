@@ -66,8 +66,8 @@ def _log_new_requests(store: Store, version: Version, batch: DataFrame) -> None:
         *named(day="date(received_at)", hour="hour(received_at)", requests="1"),
     )
     with cached(entries):
-        steps = [partial(add_to_totals, HOURLY_REQUESTS, store, version, entries), partial(SEEN.add, store, version, entries)]
-        run_together(store.spark, steps)
+        count_them = partial(add_to_totals, HOURLY_REQUESTS, store, version, entries)
+        run_together(store.spark, [count_them, partial(SEEN.add, store, version, entries)])
 
 
 def stream_request_log(
