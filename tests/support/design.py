@@ -32,7 +32,7 @@ def design_columns(training: pd.DataFrame, rows: pd.DataFrame) -> dict[tuple[str
         counts = Counter(known)
         kept = sorted(counts, key=lambda value: (-counts[value], value))[:30]
         known, given = (values.where(values.isin(kept), "__OTHER__") for values in (known, given))
-        columns |= {(name, level): (given == level).to_numpy(float) for level in sorted(set(known))}
+        columns |= {(name, level): given.isin([level]).to_numpy(float) for level in sorted(set(known))}
     return columns
 
 

@@ -43,6 +43,7 @@ def test_a_sliced_window_equals_the_plain_one(skewed, as_if_large):
         "id",
         f"coalesce(sum(amount) OVER ({earlier}), 0)",
         f"max(amount) OVER ({earlier})",
+        f"min(amount) OVER ({earlier})",
         "sum(amount) OVER (PARTITION BY owner)",
         f"lead(struct(id, amount)) OVER ({window})",
         f"lag(struct(id, amount)) OVER ({window})",

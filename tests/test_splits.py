@@ -42,7 +42,7 @@ def test_layout_copies_and_slicing_change_nothing(spark, awkward, request):
     plain = set(split.assign(rows).collect())
     request.getfixturevalue("as_if_large")
     assert set(split.assign(rows.union(rows).repartition(5)).collect()) == plain
-    assert set(rows.selectExpr("encounter_id", "label", split.segment_rule(rows)).collect()) == plain
+    assert set(rows.selectExpr("encounter_id", "label", split.segment_rule(rows.distinct())).collect()) == plain
 
 
 @pytest.mark.parametrize("settings", [{"folds": 1}, {"test_share": 0}, {"test_share": 1}])
