@@ -93,6 +93,8 @@ def test_files_may_come_in_any_order_and_after_a_stop(spark, tricky, tmp_path, o
         if line[name] is not None
     ]
     assert_rows(read_table(spark, output, "diagnoses_long"), codes)
+    rejected = [line for line in parse_deliveries(lines) if line["status"] != "ok" and line["file_id"] in order]
+    assert_records(read_table(spark, output, "quarantine"), rejected)
     assert exploration.encounter_totals(spark, output).first().n_encounters == len(expected)
 
 

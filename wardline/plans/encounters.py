@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.execution import cached, run_together
 from wardline.operators import deliveries, encounters
 from wardline.operators.keyed import last_per_key, revisions
-from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, ORIGIN_COLUMNS
+from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, ORIGIN_COLUMNS, TABLE_SCHEMAS
 from wardline.sources.csv import read_csv
-from wardline.sources.incremental import KeyedTable
+from wardline.sources.incremental import AppendTable, KeyedTable, SeenIds
 from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_encounters, read_table
 
@@ -24,6 +24,8 @@ DELIVERED_ENCOUNTERS = KeyedTable(
     "encounters", f"{ENCOUNTER_SCHEMA}, delivered_at timestamp_ntz, file_id bigint, line_no int", key=("encounter_id",)
 )
 DELIVERED_DIAGNOSES = KeyedTable("diagnoses_long", LONG_DIAGNOSIS_SCHEMA, key=("encounter_id",))
+REJECTED_LINES = AppendTable("quarantine", f"{TABLE_SCHEMAS['encounter_lines']}, status string")
+LOADED_FILES = SeenIds("loaded_files", "file_id bigint")
 
 
 def encounters_min(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -95,24 +97,28 @@ def ingest_encounter_files(spark: SparkSession, data_dir: DataDir, output_dir: s
 def upsert_encounters(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge delivered files into the stored encounters and their long diagnoses; the latest delivery wins.
 
-    Both tables change in one commit, and each row remembers its line, so files may come in any order or twice.
+    Only files that no earlier run has loaded are parsed, and their bad lines are added to ``quarantine``. All tables
+    change in one commit, and each row remembers its line, so files may come in any order or twice.
     Returns the main columns of the stored encounters.
     """
     store = Store(spark, output_dir)
     current = DELIVERED_ENCOUNTERS.read(store)
-    accepted = deliveries.accepted_encounters(deliveries.check_lines(read_table(spark, data_dir, "encounter_lines")))
-    newest = last_per_key(accepted, "encounter_id", ORIGIN_COLUMNS)
+    lines = LOADED_FILES.unseen(store, read_table(spark, data_dir, "encounter_lines"))
+    checked = deliveries.check_lines(lines)
+    newest = last_per_key(deliveries.accepted_encounters(checked), "encounter_id", ORIGIN_COLUMNS)
     origins = current.select("encounter_id", *ORIGIN_COLUMNS)
     with (
         store.commit(incremental=True) as version,
         cached(revisions(origins, newest, "encounter_id", ORIGIN_COLUMNS)) as changed,
     ):
         codes, corrected = encounters.long_diagnoses(changed), changed.where("replaced IS NOT NULL")
-        merges = [
+        steps = [
             partial(DELIVERED_ENCOUNTERS.replace, version, current, changed),
             partial(DELIVERED_DIAGNOSES.replace, version, DELIVERED_DIAGNOSES.read(store), codes, cleared=corrected),
+            partial(REJECTED_LINES.append, version, deliveries.rejected_lines(checked)),
+            partial(LOADED_FILES.add, store, version, lines.select("file_id").distinct()),
         ]
-        run_together(spark, merges)
+        run_together(spark, steps)
     return DELIVERED_ENCOUNTERS.read(store).selectExpr(
         "encounter_id",
         "file_id",

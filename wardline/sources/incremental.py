@@ -37,10 +37,10 @@ class StoredTable(ABC):
         """
         if not store.versions:
             return self.read(store)
-        count, low, high = wanted.selectExpr("count(*)", f"min({column})", f"max({column})").first()
+        ids = wanted.select(column).distinct()
+        count, low, high = ids.selectExpr("count(*)", f"min({column})", f"max({column})").first()
         candidates = self.read(store).where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
-        ids = broadcast_if_small(wanted.select(column).distinct(), row_bytes=64, count=count)
-        return join_null_safe(candidates, ids, [column], "left_semi")
+        return join_null_safe(candidates, broadcast_if_small(ids, row_bytes=64, count=count), [column], "left_semi")
 
     def _scan(self, spark: SparkSession, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
         schema = self.schema + more_columns
@@ -48,8 +48,8 @@ class StoredTable(ABC):
         return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
 
     def _write(self, version: Version, rows: DataFrame) -> DataFrame:
-        if version.is_full:
-            version.write_json(f"{self.name}.layout", asdict(self))
+        """Write this version's part, with a note that tells ``read_published`` how the parts fit together."""
+        version.write_json(f"{self.name}.layout", asdict(self))
         return version.write_table(self.name, rows)
 
 
@@ -67,10 +67,10 @@ class AppendTable(StoredTable):
 
 @dataclass(frozen=True)
 class SeenIds(StoredTable):
-    """The ids that a stream has handled, in one column.
+    """The ids that a job has handled, in one column.
 
     Full versions hold all of them, so recognising a copy takes a bounded number of narrow folders, however long the
-    stream has run.
+    job has run.
     """
 
     def read(self, store: Store) -> DataFrame:
@@ -82,6 +82,7 @@ class SeenIds(StoredTable):
         return rows.join(self.lookup(store, rows, key), key, "left_anti") if store.versions else rows
 
     def add(self, store: Store, version: Version, rows: DataFrame) -> None:
+        """Record the ids of distinct, unseen ``rows``."""
         ids = rows.select(*self.columns)
         version.write_table(self.name, self.read(store).union(ids) if version.is_full else ids)
 
@@ -130,10 +131,10 @@ class KeyedTable(StoredTable):
 
 def read_published(store: Store, name: str) -> DataFrame | None:
     """The current rows of a table that any job has published in ``store``; None if there is no such table."""
-    if not store.versions:
-        return None
-    base = store.since_last_full()[0]
-    if base.has(f"{name}.layout.json"):
-        layout = base.json(f"{name}.layout")
-        return (KeyedTable if "key" in layout else AppendTable)(**layout).read(store)
-    return base.table(name) if base.has(f"{name}.parquet") else None
+    for version in reversed(store.since_last_full()):
+        if version.has(f"{name}.layout.json"):
+            layout = version.json(f"{name}.layout")
+            return (KeyedTable if "key" in layout else AppendTable)(**layout).read(store)
+        if version.has(f"{name}.parquet"):
+            return version.table(name)
+    return None

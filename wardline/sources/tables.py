@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators.encounters import clean
+from wardline.operators.encounters import clean, existing
 from wardline.operators.keyed import last_per_key
 from wardline.schema import ORIGIN_COLUMNS, TABLE_SCHEMAS, column_names
 from wardline.sources import files
@@ -44,30 +44,31 @@ def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     raise _absent(data_dir, name)
 
 
+def _find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    if (rows := _read_files(spark, folder, name)) is not None:
+        return rows
+    rows = read_published(Store(spark, folder), name)
+    return rows.select(*column_names(TABLE_SCHEMAS[name])) if rows is not None and name in TABLE_SCHEMAS else rows
+
+
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a table with its declared columns, or with the stored ones if they may vary; fails if it is absent."""
     for folder in _folders(data_dir):
-        if (rows := _read_files(spark, folder, name)) is not None:
+        if (rows := _find_table(spark, folder, name)) is not None:
             return rows
-        if (rows := read_published(Store(spark, folder), name)) is not None:
-            return rows.selectExpr(*column_names(TABLE_SCHEMAS[name])) if name in TABLE_SCHEMAS else rows
     raise _absent(data_dir, name)
 
 
 def read_encounters(spark: SparkSession, data_dir: DataDir, distinct: bool = False) -> DataFrame:
     """Cleaned encounters: the raw export ``encounters_raw``, or the ``encounters`` that an ingestion job published.
 
-    Exports repeat some rows. With ``distinct``, every encounter comes once.
+    Exports repeat some rows, and deliveries correct some. With ``distinct``, every encounter comes once.
     """
     for folder in _folders(data_dir):
         if (rows := _read_files(spark, folder, "encounters_raw")) is not None:
             return clean(drop_copies(with_address(rows), "encounter_id") if distinct else rows)
-        if (rows := read_published(Store(spark, folder), "encounters")) is not None:
-            return _published_encounters(rows, distinct)
+        if (rows := _find_table(spark, folder, "encounters")) is not None:
+            # Where a delivered encounter came from picks its newest row, but is no feature.
+            order = existing(rows, ORIGIN_COLUMNS) or ["encounter_id"]
+            return (last_per_key(rows, "encounter_id", order) if distinct else rows).drop(*ORIGIN_COLUMNS)
     raise _absent(data_dir, "encounters")
-
-
-def _published_encounters(rows: DataFrame, distinct: bool) -> DataFrame:
-    """Encounters from delivered files also say where they came from. That picks the newest, but is no feature."""
-    origin = [name for name in ORIGIN_COLUMNS if name in rows.columns]
-    return (last_per_key(rows, "encounter_id", origin or ["encounter_id"]) if distinct else rows).drop(*origin)
