@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is cut into batches, and wherever they are stopped."""
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -84,3 +86,24 @@ def test_a_correction_withdraws_its_alert(spark, tmp_path):
     assert_rows(admissions.stream_readmission_alerts(spark, tmp_path, tmp_path / "alerts"), [(11, 1, 10, 15)])
     send(3, 11, 2, "2025-01-20", None)
     assert_rows(admissions.stream_readmission_alerts(spark, tmp_path, tmp_path / "alerts"), [])
+
+
+def test_a_following_stream_takes_files_as_they_land(spark, tmp_path):
+    def land(number):
+        add_file(tmp_path / "staged", "risk_scores", [(number, "rf", dt.datetime(2025, 1, 1), 0.5, 1)])
+        [file] = (tmp_path / "staged/risk_scores.parquet").iterdir()
+        file.rename(tmp_path / "risk_scores.parquet" / file.name)
+        deadline = time.monotonic() + 60
+        while len(store.Store(spark, tmp_path / "daily").versions) < number and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    (tmp_path / "risk_scores.parquet").mkdir()
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(scoring.stream_score_monitor, spark, tmp_path, tmp_path / "daily", follow=True)
+        try:
+            land(1)
+            land(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result(), [("rf", dt.date(2025, 1, 1), 2, 0, 0, 0, 0.25)])

@@ -151,17 +151,17 @@ class SlicedWindow:
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``SLICE`` may stay behind, so that a second call reuses the first's shuffle."""
-        parts, windowed = self.keys, rows
+        if self.cuts and SLICE not in rows.columns:
+            rows = self.with_slice(rows)
+        parts = [*self.keys, SLICE] if self.cuts else self.keys
+        local = {f"_local_{name}": each.over(each.value, parts, self.order) for name, each in measures.items()}
+        windowed = rows.select("*", *named(**local))
         if self.cuts:
-            parts, rows = (*self.keys, SLICE), rows if SLICE in rows.columns else self.with_slice(rows)
             # One row per slice of a hot group, which makes about 2 * MAX_SLICES at most.
-            windowed = join_null_safe(rows, F.broadcast(self._carried(rows, measures)), parts, "left")
+            windowed = join_null_safe(windowed, F.broadcast(self._carried(rows, measures)), parts, "left")
         results = {
-            name: measure.combine.format(
-                local=measure.over(measure.value, parts, self.order),
-                carried=f"_carried_{name}" if self.cuts else "NULL",
-            )
-            for name, measure in measures.items()
+            name: each.combine.format(local=f"_local_{name}", carried=f"_carried_{name}" if self.cuts else "NULL")
+            for name, each in measures.items()
         }
         return windowed.select(*rows.columns, *named(**results))
 

@@ -18,7 +18,8 @@ from wardline.sources.tables import DataDir, read_encounters, read_table
 
 log = logging.getLogger(__name__)
 
-EXPORT_FILE_NAME = "encounters.csv"
+# The export's usual file name. Its folder may hold other CSV files too, such as code lists.
+EXPORT_FILE_NAME = "diabetic_data.csv"
 NARROW_VIEW = "encounters_min"
 DELIVERED_ENCOUNTERS = KeyedTable(
     "encounters", f"{ENCOUNTER_SCHEMA}, delivered_at timestamp_ntz, file_id bigint, line_no int", key=("encounter_id",)

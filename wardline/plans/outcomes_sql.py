@@ -88,9 +88,11 @@ FROM admissions JOIN patients USING (patient_id) GROUP BY 1, 2
 """
 
 COMORBIDITY_OUTCOMES = f"""
-WITH combinations AS (
+WITH codes AS (
+    SELECT DISTINCT admission_id, icd_code, is_primary FROM diagnoses
+), combinations AS (
     SELECT DISTINCT admission_id, main.icd_code AS primary_code, other.icd_code AS secondary_code
-    FROM diagnoses main JOIN diagnoses other USING (admission_id)
+    FROM codes main JOIN codes other USING (admission_id)
     WHERE main.is_primary AND NOT other.is_primary AND main.icd_code <> other.icd_code
 )
 SELECT primary_code, secondary_code, count(*) AS admissions_count, {MORTALITY}
