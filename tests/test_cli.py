@@ -29,6 +29,11 @@ def test_a_result_is_printed_or_saved(spark, awkward, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).first().hospital == "évreux"
 
 
+def test_a_result_can_be_ranked(spark, awkward, capsys):
+    assert cli.main(["patient_history", "--data-dir", str(awkward), "--highest", "patient_id", "--show", "1"]) == 0
+    assert " 69|" in capsys.readouterr().out
+
+
 def test_an_absent_table_is_reported(spark, tmp_path, caplog):
     assert cli.main(["eda_report", "--data-dir", str(tmp_path)]) == 1
     assert "Table 'encounters' is absent" in caplog.text

@@ -69,6 +69,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif parameter.default is not None:
             settings |= {"default": parameter.default, "help": "default: %(default)s"}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+    command.add_argument("--highest", metavar="COLUMN", help="sort the result by this column, highest first")
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="or else print so many rows of it")
 
@@ -86,14 +87,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    job, highest, save, show = map(options.pop, ("job", "highest", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = jobs()[job](build_session(), **options)
     except (FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1
+    if highest:
+        result = result.sort(highest, ascending=False)
     if save:
         result.write.parquet(save)
     else:

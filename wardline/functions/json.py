@@ -42,8 +42,8 @@ def document_member(document: str, name: str) -> str:
 
 
 def object_keys(value: str) -> str:
-    """The distinct marked keys of a value that is an object; null for any other value."""
-    return f"array_distinct(json_object_keys({value}))"
+    """The distinct keys, as their sender wrote them, of a value that is an object; null for any other value."""
+    return f"transform(array_distinct(json_object_keys({value})), key -> {unmarked('key')})"
 
 
 def object_members(value: str, names: Iterable[str]) -> str:

@@ -13,6 +13,7 @@ _VOLUME = {"admissions_count": "count(*)"}
 _PATIENTS = {"patients": "count(DISTINCT patient_id)"}
 _DEATHS = {"deaths": f"count_if({DIED})"}
 _MORTALITY = {**_DEATHS, "mortality_rate_pct": percent(f"count_if({DIED})", "count(*)")}
+_SUMMED = {"admissions_count": "sum(admissions_count)", "deaths": "sum(deaths)"}
 _STAY = {"avg_los_days": f"avg({STAY_DAYS})"}
 _RETURNS = {"eligible_admissions": "count_if(eligible)", "readmitted_30d": "count_if(readmitted_soon)"}
 _RETURN_RATE = {"readmitted_30d_pct": percent("count_if(readmitted_soon)", "count_if(eligible)")}
@@ -34,9 +35,16 @@ def mortality_by_any_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> D
     return coded.groupBy("icd_code").agg(*named(**_VOLUME, **_MORTALITY))
 
 
-def stay_by_hospital_and_diagnosis(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """The mean length of stay in days; open stays are left out of it."""
-    return _with_primary_codes(admissions, diagnoses).groupBy("hospital", "icd_code").agg(*named(**_STAY))
+def case_mix(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Stays, deaths and the mean length of the closed stays, per hospital and primary diagnosis."""
+    cases = _with_primary_codes(admissions, diagnoses).groupBy("hospital", "icd_code")
+    return cases.agg(*named(**_VOLUME, **_DEATHS, **_STAY))
+
+
+def mortality_across_hospitals(cases: DataFrame) -> DataFrame:
+    """``mortality_by_diagnosis`` from a ``case_mix`` that is at hand anyway, which saves joining the stays again."""
+    rate = percent("sum(deaths)", "sum(admissions_count)")
+    return cases.groupBy("icd_code").agg(*named(**_SUMMED, mortality_rate_pct=rate))
 
 
 def readmission_kpis(admissions: DataFrame) -> DataFrame:
@@ -103,16 +111,11 @@ def comorbidity_mortality(admissions: DataFrame, diagnoses: DataFrame) -> DataFr
     return combinations.agg(*named(**_VOLUME, **_MORTALITY))
 
 
-def case_mix_mortality(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Each hospital's deaths against those expected if every primary diagnosis had its overall death rate."""
-    cells = _with_primary_codes(admissions, diagnoses).groupBy("hospital", "icd_code").agg(*named(**_VOLUME, **_DEATHS))
-    rates = cells.groupBy("icd_code").agg(*named(death_rate="sum(deaths) / sum(admissions_count)"))
-    sums = named(
-        admissions_count="sum(admissions_count)",
-        deaths="sum(deaths)",
-        expected_deaths="sum(admissions_count * death_rate)",
-    )
-    hospitals = cells.join(rates, "icd_code").groupBy("hospital").agg(*sums)
+def case_mix_mortality(cases: DataFrame) -> DataFrame:
+    """Each hospital's deaths against those expected if every diagnosis in its ``case_mix`` had its overall rate."""
+    rates = cases.groupBy("icd_code").agg(*named(death_rate="sum(deaths) / sum(admissions_count)"))
+    sums = named(**_SUMMED, expected_deaths="sum(admissions_count * death_rate)")
+    hospitals = cases.join(rates, "icd_code").groupBy("hospital").agg(*sums)
     return hospitals.selectExpr("*", "try_divide(deaths, expected_deaths) AS mortality_ratio")
 
 

@@ -38,18 +38,8 @@ RATE_FACTORS = {
     "time_in_hospital": "time_in_hospital",
 }
 
-_RATE = {"n": "count(*)", "readmit_rate_30d": "avg(readmission_30d)"}
-
-
-def totals(encounters: DataFrame) -> DataFrame:
-    """One row with the numbers of encounters, patients and readmissions."""
-    return encounters.selectExpr(
-        "count(*) AS n_encounters",
-        "count(DISTINCT patient_nbr) AS n_patients",
-        "count_if(readmission_30d = 1) AS n_readmit_30d",
-        "count_if(readmission_any = 1) AS n_readmit_any",
-        "avg(readmission_30d) AS readmit_rate_30d",
-    )
+_COUNTS = {"n": "count(*)", "n_readmit_30d": "sum(readmission_30d)"}
+_SUMMED_RATE = {"n": "sum(n)", "readmit_rate_30d": "sum(n_readmit_30d) / sum(n)"}
 
 
 def status_counts(encounters: DataFrame) -> DataFrame:
@@ -73,37 +63,54 @@ def rates_by(encounters: DataFrame, factors: Mapping[str, str] = RATE_FACTORS) -
     """The 30-day readmission rate at every level of every factor, in one scan. A factor is a named expression."""
     levels = ", ".join(f"{literal(name)}, string({level})" for name, level in factors.items())
     stacked = encounters.selectExpr("readmission_30d", f"stack({len(factors)}, {levels}) AS (factor, level)")
-    return stacked.groupBy("factor", "level").agg(*named(**_RATE))
+    return stacked.groupBy("factor", "level").agg(*named(n="count(*)", readmit_rate_30d="avg(readmission_30d)"))
 
 
-def _with_primary_diagnosis(encounters: DataFrame) -> DataFrame:
-    return encounters.where("diag_1 IS NOT NULL").withColumnRenamed("diag_1", "diag_code")
+def per_diagnosis(encounters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Encounters and 30-day readmissions per primary diagnosis: the ``counts`` that the diagnosis rankings take."""
+    diagnosed = encounters.where("diag_1 IS NOT NULL")
+    return diagnosed.groupBy(*by, "diag_1").agg(*named(**_COUNTS)).withColumnRenamed("diag_1", "diag_code")
 
 
-def common_readmission_diagnoses(encounters: DataFrame, top: int = 15) -> DataFrame:
+def common_readmission_diagnoses(counts: DataFrame, top: int = 15) -> DataFrame:
     """The primary diagnoses with the most 30-day readmissions."""
-    readmitted = _with_primary_diagnosis(encounters).where("readmission_30d = 1")
-    counts = readmitted.groupBy("diag_code").agg(*named(n_readmit_30d="count(*)"))
-    return counts.orderBy(F.desc("n_readmit_30d"), "diag_code").limit(top)
+    codes = counts.groupBy("diag_code").agg(*named(n_readmit_30d="sum(n_readmit_30d)"))
+    return codes.where("n_readmit_30d > 0").orderBy(F.desc("n_readmit_30d"), "diag_code").limit(top)
 
 
-def riskiest_diagnoses(encounters: DataFrame, min_encounters: int = 200, top: int = 20) -> DataFrame:
+def riskiest_diagnoses(counts: DataFrame, min_encounters: int = 200, top: int = 20) -> DataFrame:
     """The common primary diagnoses with the highest 30-day readmission rates, ranked."""
-    rates = _with_primary_diagnosis(encounters).groupBy("diag_code").agg(*named(**_RATE))
+    rates = counts.groupBy("diag_code").agg(*named(**_SUMMED_RATE))
     best = rates.where(f"n >= {literal(min_encounters)}").orderBy(F.desc("readmit_rate_30d"), "diag_code").limit(top)
     return best.selectExpr("*", "row_number() OVER (ORDER BY readmit_rate_30d DESC, diag_code) AS rank_by_rate")
 
 
-def riskiest_diagnoses_by_age(encounters: DataFrame, min_encounters: int = 150, top: int = 3) -> DataFrame:
+def riskiest_diagnoses_by_age(counts: DataFrame, min_encounters: int = 150, top: int = 3) -> DataFrame:
     """Per age band, the common primary diagnoses with the ``top`` highest rates. Equal rates share a rank."""
-    rates = _with_primary_diagnosis(encounters).groupBy("age", "diag_code").agg(*named(**_RATE))
+    rates = counts.groupBy("age", "diag_code").agg(*named(**_SUMMED_RATE))
     common = rates.where(f"n >= {literal(min_encounters)}")
     ranked = common.selectExpr("*", "dense_rank() OVER (PARTITION BY age ORDER BY readmit_rate_30d DESC) AS rnk")
     return ranked.where(f"rnk <= {literal(top)}")
 
 
-def frequent_patients(encounters: DataFrame, min_encounters: int = 3, top: int = 20) -> DataFrame:
+def per_patient(encounters: DataFrame) -> DataFrame:
+    """Each patient's encounters and readmissions: the ``patients`` that the next two functions take."""
+    return encounters.groupBy("patient_nbr").agg(*named(**_COUNTS, n_readmit_any="sum(readmission_any)"))
+
+
+def totals(patients: DataFrame) -> DataFrame:
+    """One row with the numbers of encounters, patients and readmissions."""
+    return patients.selectExpr(
+        "coalesce(sum(n), 0) AS n_encounters",
+        "count(patient_nbr) AS n_patients",
+        "coalesce(sum(n_readmit_30d), 0) AS n_readmit_30d",
+        "coalesce(sum(n_readmit_any), 0) AS n_readmit_any",
+        "sum(n_readmit_30d) / sum(n) AS readmit_rate_30d",
+    )
+
+
+def frequent_patients(patients: DataFrame, min_encounters: int = 3, top: int = 20) -> DataFrame:
     """The patients with the most encounters, and their 30-day readmission rates."""
-    patients = encounters.groupBy("patient_nbr").agg(*named(**_RATE)).withColumnRenamed("n", "n_encounters")
-    frequent = patients.where(f"n_encounters >= {literal(min_encounters)}")
-    return frequent.orderBy(F.desc("n_encounters"), F.desc("readmit_rate_30d"), "patient_nbr").limit(top)
+    frequent = patients.where(f"n >= {literal(min_encounters)}")
+    rates = frequent.selectExpr("patient_nbr", "n AS n_encounters", "n_readmit_30d / n AS readmit_rate_30d")
+    return rates.orderBy(F.desc("n_encounters"), F.desc("readmit_rate_30d"), "patient_nbr").limit(top)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.execution import cached
 from wardline.ml.dataset import features_of
 from wardline.operators import profile, sketches
 from wardline.operators.encounters import existing
@@ -17,7 +18,7 @@ HIGH_CARDINALITY_FEATURES = (*DIAGNOSIS_COLUMNS, "medical_specialty", "payer_cod
 
 def encounter_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rows, patients, readmissions and the 30-day rate, as a first check of a load."""
-    return profile.totals(read_encounters(spark, data_dir))
+    return profile.totals(profile.per_patient(read_encounters(spark, data_dir)))
 
 
 def status_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -30,39 +31,44 @@ def missingness_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return profile.missingness(read_encounters(spark, data_dir))
 
 
-def top_readmit_diagnoses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The 15 primary diagnoses behind the most 30-day readmissions."""
-    return profile.common_readmission_diagnoses(read_encounters(spark, data_dir))
+def top_readmit_diagnoses(spark: SparkSession, data_dir: DataDir, top: int = 15) -> DataFrame:
+    """The primary diagnoses behind the most 30-day readmissions."""
+    return profile.common_readmission_diagnoses(profile.per_diagnosis(read_encounters(spark, data_dir)), top)
 
 
-def diagnosis_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The 20 primary diagnoses with the highest 30-day rate, among those with 200 encounters or more."""
-    return profile.riskiest_diagnoses(read_encounters(spark, data_dir))
+def diagnosis_rank(spark: SparkSession, data_dir: DataDir, min_encounters: int = 200, top: int = 20) -> DataFrame:
+    """The primary diagnoses with the highest 30-day rate, among those common enough for a rate to mean something."""
+    return profile.riskiest_diagnoses(profile.per_diagnosis(read_encounters(spark, data_dir)), min_encounters, top)
 
 
-def frequent_patients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The 20 patients who come most often, with their 30-day rates."""
-    return profile.frequent_patients(read_encounters(spark, data_dir))
+def frequent_patients(spark: SparkSession, data_dir: DataDir, min_encounters: int = 3, top: int = 20) -> DataFrame:
+    """The patients who come most often, with their 30-day rates."""
+    return profile.frequent_patients(profile.per_patient(read_encounters(spark, data_dir)), min_encounters, top)
 
 
-def top_diagnoses_by_age(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Per age band, the primary diagnoses with the three highest 30-day rates, from 150 encounters up."""
-    return profile.riskiest_diagnoses_by_age(read_encounters(spark, data_dir))
+def top_diagnoses_by_age(spark: SparkSession, data_dir: DataDir, min_encounters: int = 150, top: int = 3) -> DataFrame:
+    """Per age band, the common primary diagnoses with the highest 30-day rates."""
+    counts = profile.per_diagnosis(read_encounters(spark, data_dir), by=["age"])
+    return profile.riskiest_diagnoses_by_age(counts, min_encounters, top)
 
 
 def eda_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Publish the whole exploratory profile, and return the 30-day rates overall and by six factors."""
     encounters = read_encounters(spark, data_dir)
-    with Store(spark, output_dir).commit() as version:
+    with (
+        Store(spark, output_dir).commit() as version,
+        cached(profile.per_patient(encounters)) as patients,
+        cached(profile.per_diagnosis(encounters, by=["age"])) as diagnoses,
+    ):
         written = version.write_tables(
             rates=profile.rates_by(encounters),
-            totals=profile.totals(encounters),
             status_counts=profile.status_counts(encounters),
             missingness=profile.missingness(encounters),
-            top_readmit_diagnoses=profile.common_readmission_diagnoses(encounters),
-            diagnosis_rank=profile.riskiest_diagnoses(encounters),
-            top_diagnoses_by_age=profile.riskiest_diagnoses_by_age(encounters),
-            frequent_patients=profile.frequent_patients(encounters),
+            totals=profile.totals(patients),
+            frequent_patients=profile.frequent_patients(patients),
+            top_readmit_diagnoses=profile.common_readmission_diagnoses(diagnoses),
+            diagnosis_rank=profile.riskiest_diagnoses(diagnoses),
+            top_diagnoses_by_age=profile.riskiest_diagnoses_by_age(diagnoses),
         )
     return written["rates"]
 

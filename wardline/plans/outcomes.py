@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.execution import cached
+from wardline.functions.sql import literal, named
 from wardline.operators import outcomes, timeline
 from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_table
@@ -17,6 +19,17 @@ STUDY_START = datetime.date(2018, 1, 1)
 STUDY_END = datetime.date(2024, 12, 15)
 LATEST_ADMISSION_VIEW = "latest_admission"
 
+_STAY_COLUMNS = ("hospital", "icd_code", "avg_los_days")
+
+# Per section of the report, what its headline rows show as hospital, as diagnosis code and as value.
+_HEADLINES = {
+    "mortality": ("NULL", "icd_code", "mortality_rate_pct"),
+    "stay": _STAY_COLUMNS,
+    "readmission": ("NULL", "NULL", "readmitted_30d_pct"),
+    "latest": ("NULL", "NULL", "count(*)"),
+    "hospital": ("hospital", "NULL", "mortality_rate_pct"),
+}
+
 
 def _admissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "admissions")
@@ -26,6 +39,10 @@ def _admissions_and_diagnoses(spark: SparkSession, data_dir: DataDir) -> tuple[D
     return _admissions(spark, data_dir), read_table(spark, data_dir, "diagnoses")
 
 
+def _case_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return outcomes.case_mix(*_admissions_and_diagnoses(spark, data_dir))
+
+
 def mortality_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stays, deaths and mortality rate per primary diagnosis."""
     return outcomes.mortality_by_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
@@ -38,7 +55,7 @@ def mortality_by_any_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFr
 
 def avg_stay_by_hospital_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean length of stay per hospital and primary diagnosis, to compare hospitals on like cases."""
-    return outcomes.stay_by_hospital_and_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
+    return _case_mix(spark, data_dir).select(*_STAY_COLUMNS)
 
 
 def readmission_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -92,7 +109,7 @@ def comorbidity_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def case_mix_mortality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Observed over expected deaths per hospital, so that treating sicker patients doesn't count against it."""
-    return outcomes.case_mix_mortality(*_admissions_and_diagnoses(spark, data_dir))
+    return outcomes.case_mix_mortality(_case_mix(spark, data_dir))
 
 
 def readmission_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -117,30 +134,20 @@ def outcomes_report(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, hospital: str = DEFAULT_HOSPITAL
 ) -> DataFrame:
     """Publish the five core outcome analyses together, and return their headline figures as written."""
-    admissions, diagnoses = _admissions_and_diagnoses(spark, data_dir)
-    with Store(spark, output_dir).commit() as version:
+    admissions = _admissions(spark, data_dir)
+    with Store(spark, output_dir).commit() as version, cached(_case_mix(spark, data_dir)) as cases:
         written = version.write_tables(
-            mortality=outcomes.mortality_by_diagnosis(admissions, diagnoses).sort(F.desc("mortality_rate_pct")),
-            stay=outcomes.stay_by_hospital_and_diagnosis(admissions, diagnoses).sort(F.desc("avg_los_days")),
+            mortality=outcomes.mortality_across_hospitals(cases).sort(F.desc("mortality_rate_pct")),
+            stay=cases.select(*_STAY_COLUMNS).sort(F.desc("avg_los_days")),
             readmission=outcomes.readmission_kpis(admissions),
             latest=timeline.latest_admissions(admissions),
             hospital=outcomes.hospital_summary(admissions, hospital),
         )
     written["latest"].createOrReplaceTempView(LATEST_ADMISSION_VIEW)
-    headlines = {
-        "mortality": ("NULL", "icd_code", "mortality_rate_pct"),
-        "stay": ("hospital", "icd_code", "avg_los_days"),
-        "readmission": ("NULL", "NULL", "readmitted_30d_pct"),
-        "latest": ("NULL", "NULL", "count(*)"),
-        "hospital": ("hospital", "NULL", "mortality_rate_pct"),
-    }
     sections = (
-        written[section].selectExpr(
-            f"'{section}' AS section",
-            f"string({place}) AS hospital",
-            f"string({code}) AS icd_code",
-            f"double({figure}) AS value",
+        written[name].select(
+            *named(section=literal(name), hospital=f"string({place})", icd_code=f"string({code})", value=figure)
         )
-        for section, (place, code, figure) in headlines.items()
+        for name, (place, code, figure) in _HEADLINES.items()
     )
     return reduce(DataFrame.union, sections)
