@@ -2,9 +2,11 @@
 
 import pytest
 
+from wardline.ml.serving import load_bundle
 from wardline.operators import outcomes as outcome_operators
 from wardline.operators import quality
-from wardline.plans import exploration, features, outcomes, scoring
+from wardline.plans import exploration, features, outcomes
+from wardline.sources.tables import read_encounters
 
 
 def plan_of(rows, capsys):
@@ -21,8 +23,8 @@ def test_copies_are_dropped_without_shuffling_wide_rows(spark, awkward, capsys):
     assert "hashpartitioning" not in plan_of(features.training_frame(spark, awkward), capsys)
 
 
-def test_forms_are_scored_without_a_shuffle_or_python(spark, sample, capsys):
-    plan = plan_of(scoring.score_forms(spark, sample), capsys)
+def test_the_logistic_model_scores_without_a_shuffle_or_python(spark, sample, capsys):
+    plan = plan_of(load_bundle(spark, sample).predict(read_encounters(spark, sample)), capsys)
     assert "Exchange" not in plan and "Python" not in plan
 
 

@@ -1,5 +1,6 @@
-"""Row-level rules, each written once as a Spark SQL expression.
+"""Row-level rules, each written once.
 
-The functions here take and return SQL text. Encounter tables are fifty columns wide, and one ``selectExpr`` call
-hands Spark a whole projection, where the same tree of ``Column`` objects costs thousands of calls into the JVM.
+Apart from ``verdicts``, the functions here take and return Spark SQL text. Encounter tables are fifty columns wide,
+and one ``selectExpr`` call hands Spark a whole projection, where the same tree of ``Column`` objects costs thousands
+of calls into the JVM. Values and column names that come from data always go through ``sql.literal`` and ``sql.quote``.
 """

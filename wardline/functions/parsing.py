@@ -8,7 +8,7 @@ from __future__ import annotations
 from wardline.functions.sql import literal
 
 _INTEGER = r"-?[0-9]+"
-_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
@@ -26,7 +26,7 @@ def integer(text: str, sql_type: str = "int") -> str:
 
 def plain_decimal(text: str) -> str:
     """An optional minus, digits, and optionally a point and more digits."""
-    return f"CASE WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS double) END"
+    return f"CASE WHEN {matches(text, DECIMAL)} THEN try_cast({text} AS double) END"
 
 
 def iso_date(text: str) -> str:
