@@ -10,7 +10,7 @@ from wardline.ml import importance
 from wardline.plans import interpretation
 from wardline.schema import ENCOUNTER_FEATURES
 from wardline.sources.store import Store
-from wardline.sources.tables import read_encounters
+from wardline.sources.tables import read_distinct_encounters
 
 
 def terms_of(table, weights):
@@ -36,7 +36,7 @@ def deployed(spark, sample):
 
 def test_drops_are_those_of_exact_average_precisions(spark, sample, deployed):
     table = training_table(sample)
-    ids = read_encounters(spark, sample, distinct=True).select("encounter_id")
+    ids = read_distinct_encounters(spark, sample).select("encounter_id")
     order = importance.in_random_order(ids, importance.ring_count(len(table)), 42)
     dealt = order.selectExpr("encounter_id", "spark_partition_id() AS ring").toPandas()
     table = table.loc[dealt.encounter_id]

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardline.execution import broadcast_if_small, checkpoint
 from wardline.functions.rates import percent
 from wardline.functions.sql import literal, named
 from wardline.operators.keyed import join_null_safe
 from wardline.operators.timeline import DIED, STAY_DAYS, with_readmission_flags
 
+_SALTS = 64
+
 _VOLUME = {"admissions_count": "count(*)"}
 _PATIENTS = {"patients": "count(DISTINCT patient_id)"}
 _DEATHS = {"deaths": f"count_if({DIED})"}
@@ -98,15 +101,29 @@ def by_age_and_gender(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     return groups.agg(*named(**_VOLUME, **_PATIENTS, **_MORTALITY, **_STAY))
 
 
+def _pair_codes(primary: DataFrame, secondary: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Join each stay's primary and secondary codes. Those of a ``crowded`` stay are salted over many tasks."""
+    if not (count := crowded.count()):
+        return primary.join(secondary, "admission_id")
+    salts = broadcast_if_small(crowded.selectExpr("admission_id", f"{_SALTS} AS salts"), row_bytes=64, count=count)
+    dealt = primary.join(salts, "admission_id", "left").selectExpr(
+        *primary.columns, "pmod(hash(primary_code), coalesce(salts, 1)) AS salt"
+    )
+    repeated = secondary.join(salts, "admission_id", "left").selectExpr(
+        *secondary.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+    )
+    return dealt.join(repeated, ["admission_id", "salt"])
+
+
 def comorbidity_mortality(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Mortality per primary code and different secondary code of the same stay.
 
     Repeated codes collapse first, so a stay contributes at most one row to each row of the result.
     """
-    codes = diagnoses.select("admission_id", "icd_code", "is_primary").distinct()
-    primary = codes.where("is_primary").selectExpr("admission_id", "icd_code AS primary_code")
-    secondary = codes.where("NOT is_primary").selectExpr("admission_id", "icd_code AS secondary_code")
-    stays = primary.join(admissions, "admission_id").join(secondary, "admission_id")
+    primary = diagnoses.where("is_primary").selectExpr("admission_id", "icd_code AS primary_code")
+    secondary = diagnoses.where("NOT is_primary").selectExpr("admission_id", "icd_code AS secondary_code")
+    crowded = checkpoint(primary.groupBy("admission_id").count().where(f"count >= {_SALTS}"))
+    stays = _pair_codes(primary.distinct().join(admissions, "admission_id"), secondary.distinct(), crowded)
     combinations = stays.where("primary_code <> secondary_code").groupBy("primary_code", "secondary_code")
     return combinations.agg(*named(**_VOLUME, **_MORTALITY))
 

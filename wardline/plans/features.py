@@ -14,7 +14,7 @@ from wardline.ml.splits import NOTHING, SEED, Split
 from wardline.operators import statistics
 from wardline.operators.requests import upload_values
 from wardline.sources.store import Store
-from wardline.sources.tables import DataDir, read_encounters, read_table
+from wardline.sources.tables import DataDir, read_distinct_encounters, read_encounters, read_table
 
 
 def training_frame(
@@ -24,7 +24,7 @@ def training_frame(
 
     The ordered feature list is published beside it.
     """
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     rows, features = labelled_rows(encounters, target), features_of(encounters, target)
     with Store(spark, output_dir).commit() as version:
         version.write_json("features", features.to_json())
@@ -52,7 +52,7 @@ def stratified_folds(spark: SparkSession, data_dir: DataDir, folds: int = 5, see
 
 def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The exact median of every number feature, and its mean and spread once gaps are filled with it."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     names = features_of(encounters).numbers
     counts = statistics.value_counts(encounters, preparation.number_values(names))
     every_feature = literal_table(spark, [(name, None, 0) for name in names], "feature string, value double, n bigint")
@@ -61,7 +61,7 @@ def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number features with gaps filled by the exact median, still in their own units."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     [scales] = preparation.learn_scales(encounters, features_of(encounters).numbers)
     filled = (f"{scale.fill(quote(name))} AS {quote(name)}" for name, scale in scales.items())
     return encounters.selectExpr("encounter_id", *filled)
@@ -69,7 +69,7 @@ def impute_median(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def scale_numeric_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number features with gaps filled by the median, at mean 0 and standard deviation 1."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     [scales] = preparation.learn_scales(encounters, features_of(encounters).numbers)
     scaled = (f"{scale.apply(quote(name))} AS {quote(name)}" for name, scale in scales.items())
     return encounters.selectExpr("encounter_id", *scaled)
@@ -77,14 +77,14 @@ def scale_numeric_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The most frequent categories of every text feature, with their counts and ranks."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     counts = statistics.value_counts(encounters, preparation.category_values(features_of(encounters).texts))
     return statistics.most_frequent(counts, top_k).withColumnRenamed("value", "category")
 
 
 def reduce_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The text features with all but their most frequent categories pooled, which bounds the number of indicators."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     [levels] = preparation.learn_levels(encounters, features_of(encounters).texts, top_k)
     pooled = (f"{preparation.pooled(quote(name), kept)} AS {quote(name)}" for name, kept in levels.items())
     return encounters.selectExpr("encounter_id", *pooled)
@@ -92,7 +92,7 @@ def reduce_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K
 
 def impute_mode(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The text features with gaps filled by each feature's most frequent value."""
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir)
     modes = preparation.learn_modes(encounters, features_of(encounters).texts)
     filled = (f"coalesce({quote(name)}, {literal(mode)}) AS {quote(name)}" for name, mode in modes.items())
     return encounters.selectExpr("encounter_id", *filled)
@@ -100,7 +100,7 @@ def impute_mode(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def encode_upload_features(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
     """The uploaded rows as the sparse matrix that a model would see, prepared by what the encounters teach."""
-    encounters, upload = read_encounters(spark, data_dir, distinct=True), read_table(spark, data_dir, "upload_rows")
+    encounters, upload = read_distinct_encounters(spark, data_dir), read_table(spark, data_dir, "upload_rows")
     features = features_of(encounters)
     learned = preparation.learn_preparations(encounters, features, top_k=top_k)[NOTHING]
     return learned.sparse_matrix(upload, "row_id", upload_values(upload, features))

@@ -20,7 +20,7 @@ from wardline.operators import calibration, decisions, ranking
 from wardline.operators.decisions import GROUP_ATTRIBUTES
 from wardline.operators.encounters import existing
 from wardline.sources.store import Store, Version
-from wardline.sources.tables import DataDir, read_encounters
+from wardline.sources.tables import DataDir, read_distinct_encounters
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def permutation_importance(
 ) -> DataFrame:
     """Publish which features a freshly trained logistic model relies on, measured on a holdout."""
     split = Split(seed=seed)
-    with training_data(read_encounters(spark, data_dir, distinct=True), split, [split.holdout]) as data:
+    encounters = read_distinct_encounters(spark, data_dir, many_passes=True)
+    with training_data(encounters, split, [split.holdout]) as data:
         ranked = holdout_importance(LogisticTrainer().fit(data, split.holdout), data, split, repeats)
     leading = ranked.orderBy("rank").take(top)
     with Store(spark, output_dir).commit() as version:
@@ -60,7 +61,7 @@ def deployed_model_importance(
 ) -> DataFrame:
     """Which features the model in service relies on, measured over all stored encounters."""
     model = load_bundle(spark, data_dir, bundle_dir).model
-    rows = labelled_rows(read_encounters(spark, data_dir, distinct=True))
+    rows = labelled_rows(read_distinct_encounters(spark, data_dir))
     encoded = model.encoding.apply(rows)
     return importance.permutation_importance(model, encoded, model.encoding, rows.count(), repeats, seed).drop("rank")
 
@@ -80,7 +81,7 @@ def holdout_evaluation(
     """
     saved = Store(spark, bundle_dir).latest()
     bundle, recipe, split = Bundle.load(saved), Recipe.load(saved), Split(test_share=test_share, seed=seed)
-    encounters = read_encounters(spark, data_dir, distinct=True)
+    encounters = read_distinct_encounters(spark, data_dir, many_passes=True)
     attributes = existing(encounters, GROUP_ATTRIBUTES)
     with (
         training_data(encounters, split, [split.holdout], recipe.target, recipe.top_k, keep=attributes) as data,

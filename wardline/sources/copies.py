@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import checkpoint, fits_broadcast
+from wardline.execution import checkpoint, fits_broadcast, staged
 from wardline.functions.sql import named
 
 _ADDRESS = "_address"
@@ -16,12 +16,13 @@ def with_address(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64(_metadata.file_path) ^ _metadata.row_index AS {_ADDRESS}")
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+def drop_copies(rows: DataFrame, key: str, many_passes: bool = False) -> DataFrame:
     """Keep one of the addressed rows of each ``key``.
 
     Only ids and addresses are shuffled to find the repeated keys. If those are few enough to broadcast, the surplus
     copies are filtered out of the scan. Otherwise the rows are ranked per key; Spark cuts each key down to one row
-    per task before that shuffle, so a much-copied row is no burden either way.
+    per task before that shuffle, so a much-copied row is no burden either way. For ``many_passes`` the result of
+    the shuffle is written once, rather than computed again for each.
     """
     per_key = rows.groupBy(*named(_key=key)).agg(*named(_kept=f"min({_ADDRESS})", _copies="count(*)"))
     repeated = checkpoint(per_key.where("_copies > 1").drop("_copies"))
@@ -29,4 +30,5 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
         is_surplus = F.expr(f"{key} = _key AND {_ADDRESS} <> _kept")
         return rows.join(F.broadcast(repeated), is_surplus, "left_anti").drop(_ADDRESS)
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {_ADDRESS}) AS _copy")
-    return ranked.where("_copy = 1").drop(_ADDRESS, "_copy")
+    kept = ranked.where("_copy = 1").drop(_ADDRESS, "_copy")
+    return staged(kept) if many_passes else kept

@@ -7,9 +7,11 @@ an earlier job. Wherever a job takes ``data_dir``, it also takes a list of folde
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.execution import staged
 from wardline.operators.encounters import clean, existing
 from wardline.operators.keyed import last_per_key
 from wardline.schema import ORIGIN_COLUMNS, TABLE_SCHEMAS, column_names
@@ -59,16 +61,25 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     raise _absent(data_dir, name)
 
 
-def read_encounters(spark: SparkSession, data_dir: DataDir, distinct: bool = False) -> DataFrame:
-    """Cleaned encounters: the raw export ``encounters_raw``, or the ``encounters`` that an ingestion job published.
+def _find_encounters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    for folder, name in product(_folders(data_dir), ("encounters_raw", "encounters")):
+        if (rows := _find_table(spark, folder, name)) is not None:
+            return rows
+    raise _absent(data_dir, "encounters")
+
+
+def read_encounters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Cleaned encounters: the raw export ``encounters_raw``, or the ``encounters`` that an ingestion job published."""
+    return clean(_find_encounters(spark, data_dir).drop(*ORIGIN_COLUMNS))
 
-    Exports repeat some rows, and deliveries correct some. With ``distinct``, every encounter comes once.
+
+def read_distinct_encounters(spark: SparkSession, data_dir: DataDir, many_passes: bool = False) -> DataFrame:
+    """The cleaned encounters, each once. Say if there will be ``many_passes`` over them, so no shuffle is repeated.
+
+    In an export, rows with the same id are copies. In delivered files they may be corrections, and the last counts.
     """
-    for folder in _folders(data_dir):
-        if (rows := _read_files(spark, folder, "encounters_raw")) is not None:
-            return clean(drop_copies(with_address(rows), "encounter_id") if distinct else rows)
-        if (rows := _find_table(spark, folder, "encounters")) is not None:
-            # Where a delivered encounter came from picks its newest row, but is no feature.
-            order = existing(rows, ORIGIN_COLUMNS) or ["encounter_id"]
-            return (last_per_key(rows, "encounter_id", order) if distinct else rows).drop(*ORIGIN_COLUMNS)
-    raise _absent(data_dir, "encounters")
+    rows = _find_encounters(spark, data_dir)
+    if not existing(rows, ORIGIN_COLUMNS):
+        return clean(drop_copies(with_address(rows), "encounter_id", many_passes))
+    newest = last_per_key(rows, "encounter_id", ORIGIN_COLUMNS).drop(*ORIGIN_COLUMNS)
+    return staged(newest) if many_passes else newest
