@@ -88,6 +88,13 @@ def test_a_correction_withdraws_its_alert(spark, tmp_path):
     assert_rows(admissions.stream_readmission_alerts(spark, tmp_path, tmp_path / "alerts"), [])
 
 
+def test_a_stream_refuses_results_that_it_has_no_progress_for(spark, awkward, tmp_path):
+    with store.Store(spark, tmp_path).commit() as version:
+        version.write_json("author", "another job")
+    with pytest.raises(ValueError, match="no record"):
+        scoring.stream_score_monitor(spark, awkward, tmp_path)
+
+
 def test_a_following_stream_takes_files_as_they_land(spark, tmp_path):
     def land(number):
         add_file(tmp_path / "staged", "risk_scores", [(number, "rf", dt.datetime(2025, 1, 1), 0.5, 1)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,18 @@ from wardline.schema import column_names
 from wardline.sources.store import Store, Version
 
 
+def _having(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored rows whose id ``column`` has one of the values in ``wanted``.
+
+    The range of those values is pushed into the scan. If they are few, the stored rows aren't shuffled either.
+    """
+    ids = wanted.select(column).distinct()
+    count, low, high = ids.selectExpr("count(*)", f"min({column})", f"max({column})").first()
+    in_range = f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+    ids = broadcast_if_small(ids, row_bytes=64, count=count)
+    return lambda stored: join_null_safe(stored.where(in_range), ids, [column], "left_semi")
+
+
 @dataclass(frozen=True)
 class StoredTable(ABC):
     """A table that is spread over the versions of a store."""
@@ -30,18 +42,6 @@ class StoredTable(ABC):
     def read(self, store: Store) -> DataFrame:
         """The committed rows; none before the first version."""
 
-    def lookup(self, store: Store, wanted: DataFrame, column: str) -> DataFrame:
-        """The committed rows whose id ``column`` has one of the values in ``wanted``.
-
-        The range of those values is pushed into the scan. If they are few, the table isn't shuffled either.
-        """
-        if not store.versions:
-            return self.read(store)
-        ids = wanted.select(column).distinct()
-        count, low, high = ids.selectExpr("count(*)", f"min({column})", f"max({column})").first()
-        candidates = self.read(store).where(f"{column} BETWEEN {literal(low)} AND {literal(high)}")
-        return join_null_safe(candidates, broadcast_if_small(ids, row_bytes=64, count=count), [column], "left_semi")
-
     def _scan(self, spark: SparkSession, versions: Sequence[Version], more_columns: str = "") -> DataFrame:
         schema = self.schema + more_columns
         paths = [version.locate(f"{self.name}.parquet") for version in versions]
@@ -79,7 +79,7 @@ class SeenIds(StoredTable):
     def unseen(self, store: Store, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose id is new."""
         [key] = self.columns
-        return rows.join(self.lookup(store, rows, key), key, "left_anti") if store.versions else rows
+        return rows.join(self.read(store).transform(_having(rows, key)), key, "left_anti") if store.versions else rows
 
     def add(self, store: Store, version: Version, rows: DataFrame) -> None:
         """Record the ids of distinct, unseen ``rows``."""
@@ -94,16 +94,23 @@ class KeyedTable(StoredTable):
     key: Sequence[str]
 
     def read(self, store: Store) -> DataFrame:
+        return self._current(store, lambda rows: rows)
+
+    def lookup(self, store: Store, wanted: DataFrame, column: str) -> DataFrame:
+        """The committed rows whose id ``column`` has one of the values in ``wanted``."""
+        return self._current(store, _having(wanted, column)) if store.versions else self.read(store)
+
+    def _current(self, store: Store, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply the changes to the last full version, but only to those rows that ``keep`` lets through."""
         versions = store.since_last_full()
-        base, later = self._scan(store.spark, versions[:1]), versions[1:]
+        base, later = keep(self._scan(store.spark, versions[:1])), versions[1:]
         if not later:
             return base
         changes = self._scan(store.spark, later, ", _version bigint, _removed boolean")
         newest = changes.groupBy(*self.key).agg(*named(_version="max(_version)"))
-        unchanged = join_null_safe(base, newest.drop("_version"), self.key, "left_anti")
-        if len(later) > 1:
-            changes = join_null_safe(changes, newest, (*self.key, "_version"), "left_semi")
-        return unchanged.unionByName(changes.where("NOT _removed").drop("_version", "_removed"))
+        unchanged = join_null_safe(base, newest, self.key, "left_anti")
+        changed = join_null_safe(keep(changes.where("NOT _removed")), newest, (*self.key, "_version"), "left_semi")
+        return unchanged.unionByName(changed.drop("_version", "_removed"))
 
     def replace(self, version: Version, current: DataFrame, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows even if they get none.

@@ -42,17 +42,21 @@ def run(stream: DataFrame, write: BatchWriter, output_dir: str | None, follow: b
     Progress is kept inside the output folder, so a later call resumes where this one ended.
     """
     store = Store(stream.sparkSession, output_dir)
+    progress = files.join(store.path, "_progress")
+    if store.versions and not files.exists(store.spark, progress):
+        raise ValueError(f"{store.path} holds results, but no record of which input they came from")
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number >= store.next_number:
+        if number == store.next_number:
             with store.commit(incremental=True) as version:
                 write(store, version, batch)
-        else:
+        elif number == store.next_number - 1:
             # A replayed batch must still be computed, or a stateful stream would lose that batch's state.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"Batch {number} doesn't follow the versions in {store.path}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    writer = writer.option("checkpointLocation", files.join(store.path, "_progress"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", progress)
     query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
