@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-_FAN_IN = 16
+_MAX_FAN_IN = 16
+_MAX_MERGED_NUMBERS = 2**26
 _PARTIAL_SCHEMA = "part int, kind string, numbers binary"
 
 BatchAdder = Callable[[Iterator[pa.RecordBatch], np.ndarray], None]
@@ -21,12 +22,12 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _partial_sum(part: int, numbers: np.ndarray) -> pa.RecordBatch:
+def _partial_sum(group: int, numbers: np.ndarray) -> pa.RecordBatch:
     """An array as a row for the next level of the tree. Counts travel in the narrowest type that holds them."""
     if numbers.dtype.kind != "f":
         numbers = numbers.astype(np.min_scalar_type(min(numbers.min(initial=0), -1 - numbers.max(initial=0))))
-    group = pa.array([part // _FAN_IN], pa.int32())
-    return pa.record_batch({"part": group, "kind": [numbers.dtype.str], "numbers": [numbers.tobytes()]})
+    part = pa.array([group], pa.int32())
+    return pa.record_batch({"part": part, "kind": [numbers.dtype.str], "numbers": [numbers.tobytes()]})
 
 
 def _add_up(partials: pa.Table, size: int, dtype: type) -> np.ndarray:
@@ -40,20 +41,21 @@ def sum_over_tasks(rows: DataFrame, tasks: int, add: BatchAdder, shape: tuple[in
     """Let each of at most ``tasks`` partitions ``add`` its batches into zeros of ``shape``, and sum the results.
 
     ``dtype`` is float, or int for counts of rows, which take 32 bits within a task and 64 beyond. The sum is taken
-    in a tree, so no process ever holds more than sixteen arrays.
+    in a tree, so no process ever holds more than sixteen arrays, and fewer if they are large.
     """
     size = math.prod(shape)
+    fan_in = max(2, min(_MAX_FAN_IN, _MAX_MERGED_NUMBERS // max(size, 1)))
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.int32 if dtype is int else dtype)
         add((batch for batch in batches if batch.num_rows), total)
-        yield _partial_sum(TaskContext.get().partitionId(), total)
+        yield _partial_sum(TaskContext.get().partitionId() // fan_in, total)
 
     def merge(partials: pa.Table) -> pa.Table:
-        return pa.table(_partial_sum(partials["part"][0].as_py(), _add_up(partials, size, dtype)))
+        return pa.table(_partial_sum(partials["part"][0].as_py() // fan_in, _add_up(partials, size, dtype)))
 
     partials = rows.coalesce(tasks).mapInArrow(accumulate, _PARTIAL_SCHEMA)
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks, "part").groupBy("part").applyInArrow(merge, _PARTIAL_SCHEMA)
     return _add_up(partials.toArrow(), size, dtype).reshape(shape)

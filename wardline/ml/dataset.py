@@ -37,10 +37,13 @@ def features_of(encounters: DataFrame, target: str = TARGET) -> FeatureSet:
 
 
 def labelled_rows(encounters: DataFrame, target: str = TARGET) -> DataFrame:
-    """``encounter_id``, the features and ``label`` of cleaned encounters; fails if the target can't be had."""
+    """``encounter_id``, the features and ``label`` of cleaned encounters; fails if the target can't be had.
+
+    The label is null where the target is neither 0 nor 1, and training refuses such rows.
+    """
     require_columns(encounters, ["encounter_id", "readmitted" if target in TARGETS else target])
-    names = features_of(encounters, target).names
-    return encounters.selectExpr("encounter_id", *map(quote, names), f"int({quote(target)}) AS label")
+    names, label = features_of(encounters, target).names, f"try_cast({quote(target)} AS int)"
+    return encounters.selectExpr("encounter_id", *map(quote, names), f"IF({label} IN (0, 1), {label}, NULL) AS label")
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
