@@ -1,5 +1,7 @@
 """The physical plans have the shapes that large tables need."""
 
+import re
+
 import pytest
 
 from wardline.ml.serving import load_bundle
@@ -28,6 +30,14 @@ def test_the_logistic_model_scores_without_a_shuffle_or_python(spark, sample, ca
     assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [features.training_frame, features.reduce_categories, features.top_categories])
+def test_wide_stages_are_short_enough_for_the_jit(spark, sample, capsys, job):
+    rows = job(spark, sample)
+    rows.toArrow()
+    rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.fixture
 def hot(spark, as_if_large):
     """Patients, stays and diagnoses, where id 0 is the parent of half the rows; and skew limits to match their size."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.execution import literal_table
 from wardline.functions.cleaning import count_nulls
-from wardline.functions.sql import literal, quote
+from wardline.functions.sql import literal, outside_stage, quote
 from wardline.ml import dataset, preparation
 from wardline.ml.dataset import TARGET, features_of, labelled_rows
 from wardline.ml.preparation import TOP_K
@@ -87,7 +87,7 @@ def reduce_categories(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K
     encounters = read_distinct_encounters(spark, data_dir)
     [levels] = preparation.learn_levels(encounters, features_of(encounters).texts, top_k)
     pooled = (f"{preparation.pooled(quote(name), kept)} AS {quote(name)}" for name, kept in levels.items())
-    return encounters.selectExpr("encounter_id", *pooled)
+    return encounters.selectExpr(f"{outside_stage('encounter_id')} AS encounter_id", *pooled)
 
 
 def impute_mode(spark: SparkSession, data_dir: DataDir) -> DataFrame:
