@@ -1,6 +1,7 @@
 """The pieces that let jobs scale: sliced windows, tree sums, SQL helpers and atomic publishing."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -86,6 +87,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_the_slower_of_two_writers_does_not_publish(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another job"), Store(spark, tmp_path).commit() as slower:
         slower.write_json("author", "slower")
