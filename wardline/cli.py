@@ -7,6 +7,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,7 @@ from wardline.streaming import scoring as scoring_streams
 
 log = logging.getLogger(__name__)
 
+ABOUT = "Hospital outcomes and readmission risk on Spark."
 JOB_MODULES = (
     *(encounters, admissions, quality, outcomes, exploration),
     *(features, training, interpretation, evaluation, scoring),
@@ -47,11 +49,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a table, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -74,24 +76,31 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="or else print so many rows of it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, program: str = "wardline", about: str = ABOUT
+) -> argparse.ArgumentParser:
     """A subcommand per job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="wardline", description="Hospital outcomes and readmission risk on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        about = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
+    for name, job in jobs(modules).items():
+        text = inspect.getdoc(job).replace("``", "")
+        _add_options(commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    program: str = "wardline",
+    about: str = ABOUT,
+) -> int:
+    """Run one job of the modules, and return the exit status."""
+    options = vars(build_parser(modules, program, about).parse_args(arguments))
     job, highest, save, show = map(options.pop, ("job", "highest", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
-        result = jobs()[job](build_session(), **options)
+        result = jobs(modules)[job](build_session(), **options)
     except (FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1

@@ -22,6 +22,7 @@ MAX_PARALLEL_ACTIONS = 8
 # Spark doesn't cut files into pieces below 4 MB, and below the lower limit one task is done before a shuffle would be.
 _MIN_SPLIT_BYTES = 4 * 2**20
 _MIN_SPREAD_BYTES = 2**18
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
@@ -70,6 +71,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query in the block when it ends, rather than at a garbage collection.
+
+    This suits a series of large shuffles whose results are stored, and keeps only one of them on disk at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

@@ -40,8 +40,8 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
-def constant(values: list, sql_type: str) -> str:
-    """A nested list as a single literal, which Spark reads once while it plans."""
+def constant(values: list | dict, sql_type: str) -> str:
+    """A nested list or dict as a single literal, which Spark reads once while it plans."""
     return f"from_json({literal(json.dumps(values, default=datetime.date.isoformat))}, {literal(sql_type)})"
 
 
