@@ -1,0 +1,64 @@
+"""Many short runs of values kept in one NumPy array, as Arrow keeps strings and lists.
+
+Run ``i`` of ``values`` is ``values[bounds[i]:bounds[i + 1]]``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """The bounds of consecutive runs with these lengths."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def run_numbers(bounds: np.ndarray) -> np.ndarray:
+    """For each value, the run that it belongs to."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for each start and length, one after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def reduce_runs(values: np.ndarray, bounds: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
+    """The sum, or another reduction, of each run; 0 for an empty one."""
+    filled = bounds[:-1] < bounds[1:]
+    reduced = how.reduceat(values, bounds[:-1][filled], axis=0)
+    results = np.zeros((len(filled), *values.shape[1:]), reduced.dtype)
+    results[filled] = reduced
+    return results
+
+
+def portions(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs in portions of at most ``limit`` values. A longer run is a portion by itself."""
+    bounds, start = bounds_of(lengths), 0
+    while start < len(lengths):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a string or binary column. A null is an empty run."""
+    cells = column.cast(pa.large_binary()).fill_null(b"")
+    cells = cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells
+    if not len(cells):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = cells.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with one run in each cell."""
+    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)
+    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
