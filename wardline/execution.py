@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +79,14 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 
     This suits a series of large shuffles whose results are stored, and keeps only one of them on disk at a time.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -104,6 +108,32 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _MIN_SPREAD_BYTES < input_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
+def groups_for(count: int, per_group: int) -> int:
+    """How many groups hold ``count`` items; at least one."""
+    return max(1, math.ceil(count / per_group))
+
+
+def apply_to_groups(
+    rows: DataFrame, number: str, groups: int, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give each of ``groups`` tasks the rows whose integer expression ``number`` leaves its remainder.
+
+    The number of tasks is fixed here, as adaptive execution would merge groups that are small in bytes but costly.
+    """
+    dealt = rows.withColumn("_group", F.expr(f"int(pmod({number}, {groups}))")).repartitionById(groups, "_group")
+    return dealt.groupBy("_group").applyInArrow(lambda group: function(group), schema)
+
+
+def shared_shuffle(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` such that all branches of a query read one shuffle, and the input is computed once.
+
+    Catalyst would push each branch's own filters and columns below the shuffle, which makes the shuffles differ.
+    Neither gets past a nondeterministic filter that names all columns.
+    """
+    all_columns = ", ".join(map(quote, rows.columns))
+    return rows.repartition(*keys).where(f"spark_partition_id() >= 0 OR hash({all_columns}) = 0")
+
+
 def fits_broadcast(count: int, row_bytes: int) -> bool:
     """Whether so many rows, of about ``row_bytes`` each in a hash table, may be sent to every executor."""
     return count * row_bytes <= MAX_BROADCAST_BYTES

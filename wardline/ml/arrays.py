@@ -22,6 +22,14 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers: the output function of SplitMix64."""
+    keys = keys + 0x9E3779B97F4A7C15
+    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
+    return keys ^ keys >> 31
+
+
 def _partial_sum(group: int, numbers: np.ndarray) -> pa.RecordBatch:
     """An array as a row for the next level of the tree. Counts travel in the narrowest type that holds them."""
     if numbers.dtype.kind != "f":
