@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardline.execution import staged
+from wardline.execution import apply_to_groups, groups_for, staged
 from wardline.functions.sql import named
-from wardline.llm.tasks import apply_to_groups, groups_for
 from wardline.operators.keyed import join_null_safe
 
 # A link leads from a node to a smaller one.

@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from wardline.execution import broadcast_if_small, staged
+from wardline.functions import ragged
 from wardline.functions.sql import named
-from wardline.llm import ragged
 from wardline.llm.components import Pairs, label_components, local_roots
 from wardline.llm.hnsw import Graph
 from wardline.llm.tasks import pairings

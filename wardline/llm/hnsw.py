@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 
-from wardline.llm import ragged
+from wardline.functions import ragged
 
 DEGREE = 16
 BUILD_BEAM = 48

@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from wardline.llm import ragged
+from wardline.functions import ragged
 
 
 def read_pieces(rank_file: str | Path) -> list[bytes]:

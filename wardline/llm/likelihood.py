@@ -21,12 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import checkpoint, on_all_cores, shuffles_removed
+from wardline.execution import apply_to_groups, checkpoint, on_all_cores, shuffles_removed
+from wardline.functions import ragged
 from wardline.functions.sql import named
-from wardline.llm import ragged
 from wardline.llm.automaton import BEGIN, END, Automaton, Ngrams, Smoothing
-from wardline.llm.tasks import apply_to_groups
 from wardline.llm.words import PORTION_BYTES, Words, portions
+from wardline.ml.arrays import scramble
 
 ORDER = 3
 
@@ -36,14 +36,6 @@ _ANSWERS = "block bigint, shard bigint, counts binary, all_counts bigint, all_ke
 _SCORES = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _mix(keys: np.ndarray) -> np.ndarray:
-    """The output function of SplitMix64."""
-    keys = keys + 0x9E3779B97F4A7C15
-    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
-    return keys ^ keys >> 31
-
-
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for some texts, each framed by ``BEGIN`` and ``END``. Word numbers compress best byte by byte."""
     words = Words.split(pc.ascii_lower(docs["text"]))
@@ -77,7 +69,7 @@ class _Block:
         """Where in the stream each n-gram of a text ends, and its key."""
         ends = ragged.ranges(self.bounds[:-1] + order - 1, np.maximum(np.diff(self.bounds) - order + 1, 0))
         words = (self.word_keys[self.tokens[ends - back]] for back in reversed(range(order)))
-        return ends, reduce(lambda keys, word: _mix(keys) ^ word, words)
+        return ends, reduce(lambda keys, word: scramble(keys) ^ word, words)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:

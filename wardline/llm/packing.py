@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardline.execution import on_all_cores, staged
+from wardline.execution import apply_to_groups, groups_for, on_all_cores, staged
+from wardline.functions import ragged
 from wardline.functions.sql import named
-from wardline.llm import ragged
-from wardline.llm.tasks import apply_to_groups, groups_for
 from wardline.llm.tokenizer import SharedTokenizer
 from wardline.llm.words import portions
 

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 
-from wardline.llm import ragged
+from wardline.functions import ragged
 
 BITS = 64
 SEGMENT_BITS = 16

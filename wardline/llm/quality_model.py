@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.execution import on_all_cores
-from wardline.llm import ragged
+from wardline.functions import ragged
 from wardline.llm.words import Words, as_text, portions
 from wardline.ml.arrays import as_matrix, sum_over_tasks
 

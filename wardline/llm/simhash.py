@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import broadcast_if_small, evaluate_once, on_all_cores, staged
+from wardline.execution import apply_to_groups, broadcast_if_small, evaluate_once, groups_for, on_all_cores, staged
+from wardline.functions import ragged
 from wardline.functions.sql import named
-from wardline.llm import pigeonhole, ragged
+from wardline.llm import pigeonhole
 from wardline.llm.components import LINKS, label_components, star_links
 from wardline.llm.pigeonhole import BITS, SEGMENT_BITS, ProbePlan
-from wardline.llm.tasks import apply_to_groups, groups_for, pairings
+from wardline.llm.tasks import pairings
 from wardline.llm.words import ascii_lower, words_of
 from wardline.ml.arrays import sum_over_tasks
 

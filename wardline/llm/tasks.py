@@ -1,30 +1,7 @@
-"""Dealing work out to tasks in groups of bounded size."""
+"""Comparing a group that is too large for one task, two parts at a time."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def groups_for(count: int, per_group: int) -> int:
-    """How many groups hold ``count`` items; at least one."""
-    return max(1, math.ceil(count / per_group))
-
-
-def apply_to_groups(
-    rows: DataFrame, number: str, groups: int, function: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Give each of ``groups`` tasks the rows whose integer expression ``number`` leaves its remainder.
-
-    The number of tasks is fixed here, as adaptive execution would merge groups that are small in bytes but costly.
-    """
-    dealt = rows.withColumn("_group", F.expr(f"int(pmod({number}, {groups}))")).repartitionById(groups, "_group")
-    return dealt.groupBy("_group").applyInArrow(lambda group: function(group), schema)
-
 
 def pairings(own: str, parts: str) -> str:
     """A generator of the columns ``low`` and ``high``: each pair of parts that a row of part ``own`` takes part in.

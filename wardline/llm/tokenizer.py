@@ -25,7 +25,7 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from wardline.llm import ragged
+from wardline.functions import ragged
 from wardline.llm.words import WHITE_SPACE, Words, as_text, byte_set
 
 TOKEN_ID = "<u4"
