@@ -46,8 +46,8 @@ def test_planted_groups_are_found_and_nothing_else(spark, planted):
 
 def test_the_graph_finds_nearest_neighbours_and_survives_storage():
     vectors = unit(np.random.default_rng(1).normal(size=(2_300, 16))).astype(np.float32)
-    built, queries = Graph.build(vectors[300:]), vectors[:300]
-    graph = Graph.from_node_links(vectors[300:], *built.node_links())
+    built, queries = Graph.build(vectors[300:], 0.99), vectors[:300]
+    graph = Graph.from_node_links(vectors[300:], built.clumps, *built.node_links())
     assert [len(layer) for layer in graph.layers] == [1, 8, 125, 2_000]
     assert all(map(np.array_equal, graph.layers, built.layers))
     assert (graph.search(queries, 32)[:, 0] == (queries @ graph.vectors.T).argmax(axis=1)).mean() > 0.97
@@ -55,7 +55,7 @@ def test_the_graph_finds_nearest_neighbours_and_survives_storage():
 
 def test_the_audit_widens_the_beam_of_a_poor_graph():
     vectors = unit(np.random.default_rng(2).normal(size=(1_000, 48)))
-    shard = embedding_dedup._Shard(None, vectors, Graph.build(vectors), np.arange(1_000), 0.95)
+    shard = embedding_dedup._Shard(None, vectors, Graph.build(vectors, 0.9), np.full(1_000, 0.949), 0.95)
     healthy, _ = shard.audit(shard.graph.vectors, 0.95)
     shard.graph.layers[-1][:, 4:] = np.arange(1_000)[:, None]
     beam, recall = shard.audit(shard.graph.vectors, 0.95)

@@ -25,7 +25,7 @@ from wardline.execution import broadcast_if_small, staged
 from wardline.functions import ragged
 from wardline.functions.sql import named
 from wardline.llm.components import Pairs, label_components, local_roots
-from wardline.llm.hnsw import Graph
+from wardline.llm.hnsw import SCAN_BEAM, Graph
 from wardline.llm.tasks import pairings
 from wardline.ml.arrays import as_matrix
 from wardline.operators.keyed import join_null_safe
@@ -52,51 +52,45 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build_graph(rows: pa.Table) -> pa.Table:
+def _build_graph(rows: pa.Table, min_cosine: float) -> pa.Table:
     rows = rows.sort_by([("draw", "ascending"), ("node", "ascending")])
-    return rows.append_column("links", ragged.to_binary(*Graph.build(_unit_vectors(rows)).node_links()))
+    # Two independent copies at the limit from their original are about this close to each other.
+    graph = Graph.build(_unit_vectors(rows), clump_cosine=min_cosine**2)
+    linked = rows.append_column("links", ragged.to_binary(*graph.node_links()))
+    return linked.append_column("clump", pa.array(graph.clumps))
 
 
 @dataclass(frozen=True)
 class _Shard:
-    """A stored graph, and each vector's *clump*: the first of the vectors that close edges connect it with.
-
-    A group of near copies can be larger than any beam. So a search only has to hit a clump, and all of it is verified.
-    """
+    """A stored graph. A search only has to hit a clump, and all of it is verified, however much wider than the beam."""
 
     rows: pa.Table
     exact: np.ndarray
     graph: Graph
-    clump: np.ndarray
+    reach: np.ndarray
     min_cosine: float
 
     @classmethod
     def load(cls, rows: pa.Table, min_cosine: float) -> Self:
         rows = rows.sort_by([("draw", "ascending"), ("node", "ascending")])
         exact = _unit_vectors(rows)
-        graph = Graph.from_node_links(exact, *ragged.from_binary(rows["links"], np.int32))
-
-        def close_edges(targets: np.ndarray) -> Pairs:
-            # Two independent copies at the limit from their original are about this close to each other.
-            close = np.einsum("ij,ij->i", graph.vectors, graph.vectors[targets]) >= min_cosine**2
-            return np.flatnonzero(close), targets[close]
-
-        return cls(rows, exact, graph, local_roots(len(exact), map(close_edges, graph.layers[-1].T)), min_cosine)
+        graph = Graph.from_node_links(exact, rows["clump"].to_numpy(), *ragged.from_binary(rows["links"], np.int32))
+        return cls(rows, exact, graph, graph.reach(min_cosine) - _ROUNDING, min_cosine)
 
     def hits(self, queries: np.ndarray, beam: int) -> Iterator[Pairs]:
         """The places of queries, with the clumps that they hit."""
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            places, nodes = self.graph.matches(queries[start:][:_QUERIES_AT_ONCE], beam, self.min_cosine - _ROUNDING)
-            yield start + places, self.clump[nodes]
+            places, clumps = self.graph.matches(queries[start:][:_QUERIES_AT_ONCE], beam, self.reach)
+            yield start + places, clumps
 
     def recall(self, queries: np.ndarray, beam: int) -> float:
         """The mean share of its true neighbours that a query finds, over the queries that have any."""
-        wanted = queries @ self.graph.vectors.T >= self.min_cosine - _ROUNDING
+        wanted = queries @ self.graph.vectors.T >= self.min_cosine - _ROUNDING / 10
         found = np.zeros_like(wanted)
         for hit in self.hits(queries, beam):
             found[hit] = True
         needed = wanted.sum(axis=1)
-        shares = (wanted & found[:, self.clump]).sum(axis=1)[needed > 0] / needed[needed > 0]
+        shares = (wanted & found[:, self.graph.clumps]).sum(axis=1)[needed > 0] / needed[needed > 0]
         return float(shares.mean()) if len(shares) else 1.0
 
     def planted_queries(self, random: np.random.Generator) -> np.ndarray:
@@ -111,15 +105,15 @@ class _Shard:
         """The narrowest beam that passes, and its recall. Real queries may have no neighbours, so some are planted."""
         random, beam = np.random.default_rng(0), FIRST_BEAM
         samples = self.planted_queries(random), random.choice(queries, AUDIT_QUERIES)
-        while (recall := min(self.recall(each, beam) for each in samples)) < min_recall and beam < len(self.exact):
+        while (recall := min(self.recall(each, beam) for each in samples)) < min_recall and beam < SCAN_BEAM:
             beam *= 2
         return beam, recall
 
 
 def _verify(left: _Shard, right: _Shard, clump_pairs: np.ndarray) -> Iterator[Pairs]:
     """The linked places of two shards within sorted, distinct pairs of their clumps; each link once."""
-    by_clump = [np.argsort(shard.clump, kind="stable") for shard in (left, right)]
-    sizes = [np.bincount(shard.clump) for shard in (left, right)]
+    by_clump = [np.argsort(shard.graph.clumps, kind="stable") for shard in (left, right)]
+    sizes = [np.bincount(shard.graph.clumps) for shard in (left, right)]
     starts = [ragged.bounds_of(size) for size in sizes]
     clumps, firsts = np.unique(clump_pairs[:, 0], return_index=True)
     for clump, partners in zip(clumps, np.split(clump_pairs[:, 1], firsts[1:])):
@@ -135,7 +129,8 @@ def _verify(left: _Shard, right: _Shard, clump_pairs: np.ndarray) -> Iterator[Pa
 def _search(queries: _Shard, index: _Shard, beam: int) -> np.ndarray:
     """The distinct pairs of a query's clump and a clump that it hit."""
     hits = index.hits(queries.graph.vectors, beam)
-    return np.vstack([np.unique(np.column_stack([queries.clump[places], clumps]), axis=0) for places, clumps in hits])
+    pairs = (np.column_stack([queries.graph.clumps[places], clumps]) for places, clumps in hits)
+    return np.vstack([np.unique(some, axis=0) for some in pairs])
 
 
 def _compare_shards(rows: pa.Table, min_cosine: float, min_recall: float) -> pa.Table:
@@ -180,8 +175,9 @@ def _findings(nodes: DataFrame, min_cosine: float, min_recall: float, shard_size
         numbered = rows.select("*", *named(task=f"int({number} + width)"))
         return numbered.repartitionById(tasks or 1, "task").groupBy("task", "width")
 
-    schema = f"{sharded.schema.toDDL()}, task int, links binary"
-    graphs = staged(grouped(sharded, "shard", shards).applyInArrow(_build_graph, schema).drop("task"))
+    schema = f"{sharded.schema.toDDL()}, task int, links binary, clump bigint"
+    built = grouped(sharded, "shard", shards).applyInArrow(lambda rows: _build_graph(rows, min_cosine), schema)
+    graphs = staged(built.drop("task"))
     compare = partial(_compare_shards, min_cosine=min_cosine, min_recall=min_recall)
     paired = grouped(graphs.selectExpr("*", pairings("shard", "shards")), "high * (high + 1) DIV 2 + low", pairs)
     return staged(paired.applyInArrow(lambda rows: compare(rows), _FINDINGS))

@@ -2,6 +2,9 @@
 
 Hundreds of searches advance in step, so that each hop is a few array operations rather than a Python loop. Nodes come
 in random order, and each layer holds the first 1/``DEGREE`` of the layer below. A node's unused links point at itself.
+
+A crowd of near copies would fill each other's links and every beam that passes by. So a node that is inserted very
+close to another joins that node's *clump* instead of getting links, and is found by way of it.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from wardline.functions import ragged
 
 DEGREE = 16
 BUILD_BEAM = 48
+# A beam this wide costs more than comparing with every node, which is exact.
+SCAN_BEAM = 512
 
 _SEARCHES_AT_ONCE = 512
 # A beam entry is one sortable number: the distance's bits, then the node, then whether it has been expanded.
@@ -92,15 +97,16 @@ def _layer_shapes(size: int) -> list[tuple[int, int]]:
 
 @dataclass(frozen=True)
 class Graph:
-    """Single-precision unit ``vectors``, and the links of each layer from the top down."""
+    """Single-precision unit ``vectors``, the links of each layer from the top down, and each node's clump."""
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    clumps: np.ndarray
 
     @classmethod
-    def build(cls, vectors: np.ndarray) -> Self:
+    def build(cls, vectors: np.ndarray, clump_cosine: float) -> Self:
         """Insert the nodes in batches that stay small beside the graph so far."""
-        graph = cls(np.ascontiguousarray(vectors, np.float32), [])
+        graph = cls(np.ascontiguousarray(vectors, np.float32), [], np.arange(len(vectors)))
         for size, width in _layer_shapes(len(vectors)):
             links, done = np.tile(np.arange(size, dtype=np.int32)[:, None], width), 1
             if graph.layers:
@@ -109,17 +115,24 @@ class Graph:
             graph.layers.append(links)
             while done < size:
                 batch = min(max(done // 2, DEGREE), _SEARCHES_AT_ONCE, size - done)
-                graph._insert(np.arange(done, done + batch, dtype=np.int32))
+                graph._insert(np.arange(done, done + batch, dtype=np.int32), clump_cosine)
                 done += batch
         return graph
 
-    def _insert(self, nodes: np.ndarray) -> None:
+    def _insert(self, nodes: np.ndarray, clump_cosine: float) -> None:
         """Add nodes to the lowest layer so far. A search can't find their peers, so those are compared directly."""
         new = self.vectors[nodes]
-        peers = nodes[np.argsort(-(new @ new.T))[:, :DEGREE]]
-        candidates = np.hstack([self.search(new, BUILD_BEAM), peers])
-        self.layers[-1][nodes, :DEGREE] = _diverse(self.vectors, nodes, candidates, DEGREE)
-        _link_back(self.vectors, self.layers[-1], nodes)
+        found, among = self.search(new, BUILD_BEAM), new @ new.T
+        joins_old = _cosines(self.vectors, found[:, :1], new)[:, 0] >= clump_cosine
+        first_peer = ((among >= clump_cosine) & ~joins_old | np.eye(len(new), dtype=bool)).argmax(axis=1)
+        with_peer = np.where(first_peer[first_peer] == first_peer, nodes[first_peer], nodes)
+        self.clumps[nodes] = np.where(joins_old, found[:, 0], with_peer)
+
+        leads = self.clumps[nodes] == nodes
+        leaders = nodes[leads]
+        peers = leaders[np.argsort(-among[np.ix_(leads, leads)])[:, :DEGREE]]
+        self.layers[-1][leaders, :DEGREE] = _diverse(self.vectors, leaders, np.hstack([found[leads], peers]), DEGREE)
+        _link_back(self.vectors, self.layers[-1], leaders)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """A row of ``beam`` nodes for each of some hundred queries: greedily down the layers, then with the beam."""
@@ -128,12 +141,20 @@ class Graph:
             nearest = _beam_search(self.vectors, links, queries, nearest, beam if links is self.layers[-1] else 1)
         return nearest
 
-    def matches(self, queries: np.ndarray, beam: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's place, with each node of its beam that is close enough. A beam of all nodes is a scan."""
-        if beam >= len(self.vectors):
-            return np.nonzero(queries @ self.vectors.T >= min_cosine)
+    def reach(self, min_cosine: float) -> np.ndarray:
+        """Per node, the least cosine with it of any vector that is within ``min_cosine`` of a member of its clump."""
+        exact, radii = self.vectors.astype(float), np.zeros(len(self.vectors))
+        chords = np.linalg.norm(exact - exact[self.clumps], axis=1)
+        np.maximum.at(radii, self.clumps, 2 * np.arcsin(np.minimum(chords / 2, 1)))
+        least = np.cos(np.minimum(radii + np.arccos(min_cosine), np.pi))
+        return np.where(self.clumps == np.arange(len(least)), least, np.inf).astype(np.float32)
+
+    def matches(self, queries: np.ndarray, beam: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's place, with each node of its beam that has it within ``reach``."""
+        if beam >= min(len(self.vectors), SCAN_BEAM):
+            return np.nonzero(queries @ self.vectors.T >= reach)
         found = self.search(queries, beam)
-        places, slots = np.nonzero(_cosines(self.vectors, found, queries) >= min_cosine)
+        places, slots = np.nonzero(_cosines(self.vectors, found, queries) >= reach[found])
         return places, found[places, slots]
 
     def node_links(self) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +164,9 @@ class Graph:
         return values[np.argsort(owners, kind="stable")], ragged.bounds_of(np.bincount(owners))
 
     @classmethod
-    def from_node_links(cls, vectors: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Self:
+    def from_node_links(cls, vectors: np.ndarray, clumps: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Self:
         layers, skipped = [], 0
         for size, width in reversed(_layer_shapes(len(vectors))):
             layers.insert(0, values[bounds[:size, None] + skipped + np.arange(width)])
             skipped += width
-        return cls(np.ascontiguousarray(vectors, np.float32), layers)
+        return cls(np.ascontiguousarray(vectors, np.float32), layers, clumps)
