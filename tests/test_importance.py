@@ -34,21 +34,40 @@ def deployed(spark, sample):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def assert_exact(spark, folder, found):
+    table, ids = training_table(folder), read_distinct_encounters(spark, folder).select("encounter_id")
+    dealt = importance.deal(ids, len(table), 42).sort("deck", "draw").toPandas()
+    table, decks = table.loc[dealt.encounter_id], dealt.groupby("deck").indices
+    terms = terms_of(table, read_weights(folder))
+    baseline = average_precision(table.label, sum(terms.values()))
+    for column, name in enumerate((*ENCOUNTER_FEATURES.numbers, *ENCOUNTER_FEATURES.texts)):
+        drops = []
+        for repeat in range(10):
+            donors = [rows[importance.donors(len(rows), 42, deck, column, repeat)] for deck, rows in decks.items()]
+            shuffled = terms | {name: terms[name][np.concatenate(donors)]}
+            drops.append(baseline - average_precision(table.label, sum(shuffled.values())))
+        assert found[name][1:] == pytest.approx((baseline, np.mean(drops), np.std(drops)), abs=1e-9)
+
+
 def test_drops_are_those_of_exact_average_precisions(spark, sample, deployed):
-    table = training_table(sample)
-    ids = read_distinct_encounters(spark, sample).select("encounter_id")
-    order = importance.in_random_order(ids, importance.ring_count(len(table)), 42)
-    dealt = order.selectExpr("encounter_id", "spark_partition_id() AS ring").toPandas()
-    table = table.loc[dealt.encounter_id]
-    rings = [np.flatnonzero(dealt.ring == ring) for ring in dealt.ring.unique()]
-    donors = [np.concatenate([np.roll(ring, -shift) for ring in rings]) for shift in range(1, 11)]
-    terms = terms_of(table, read_weights(sample))
-    scores = sum(terms.values())
-    baseline = average_precision(table.label, scores)
-    for name, term in terms.items():
-        drops = [baseline - average_precision(table.label, scores + (term[donor] - term)) for donor in donors]
-        assert deployed[name].baseline_ap == pytest.approx(baseline, abs=1e-9)
-        assert deployed[name][2:] == pytest.approx((np.mean(drops), np.std(drops)), abs=3e-4)
+    assert_exact(spark, sample, deployed)
+
+
+def test_outliers_hide_no_weak_signal_across_many_decks_and_ranges(spark, tmp_path, monkeypatch):
+    for name, size in {"DECK_ROWS": 2_000, "RANGE_ROWS": 2_000, "_SCORES_AT_ONCE": 2_000_000}.items():
+        monkeypatch.setattr(importance, name, size)
+    random = np.random.default_rng(0)
+    rows = [
+        {"encounter_id": number, "number_inpatient": visits, "num_medications": 999 * (number % 20 == 0)}
+        | {"readmitted": "<30" if random.random() < visits / 10 else "NO"}
+        for number, visits in enumerate(random.integers(10, size=6_000).tolist())
+    ]
+    weights = [("number_inpatient", "__VALUE__", 0.001), ("num_medications", "__VALUE__", -0.03)]
+    add_file(tmp_path, "encounters_raw", rows)
+    add_file(tmp_path, "model_weights", weights)
+    found = {row.feature: row for row in interpretation.deployed_model_importance(spark, tmp_path).collect()}
+    assert found["number_inpatient"].importance_mean > 0.2
+    assert_exact(spark, tmp_path, found)
 
 
 def test_drops_match_those_of_independent_shuffles(sample, deployed):

@@ -43,8 +43,10 @@ _OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
+    "bool | None": {"action": argparse.BooleanOptionalAction},
     "datetime.date": {"type": datetime.date.fromisoformat},
 }
 

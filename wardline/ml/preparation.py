@@ -27,15 +27,11 @@ TOP_K = 30
 
 
 class Scale(NamedTuple):
-    """How one number feature is filled and standardised; the three figures are None if training had no value.
-
-    ``cuts`` are the quantiles at which a tree may split it.
-    """
+    """How one number feature is filled and standardised; the three figures are None if training had no value."""
 
     median: float | None = None
     mean: float | None = None
     std: float | None = None
-    cuts: Sequence[float] = ()
 
     @property
     def divisor(self) -> float:
@@ -64,7 +60,6 @@ class InputLayout:
     medians: np.ndarray
     means: np.ndarray
     divisors: np.ndarray
-    cuts: list[np.ndarray]
     code_starts: np.ndarray
     input_of_code: np.ndarray
 
@@ -76,6 +71,13 @@ class InputLayout:
         """Per row and text feature the input that is 1, or ``width`` for a category that training never saw."""
         return self.input_of_code[encoded[:, len(self.medians) :].astype(np.intp) + self.code_starts]
 
+    def unscaled_matrix(self, encoded: np.ndarray) -> np.ndarray:
+        """All inputs in single precision, with numbers in their own units, since scaling changes no tree."""
+        matrix = np.zeros((len(encoded), self.width + 1), np.float32)
+        matrix[:, : len(self.medians)] = self.filled_numbers(encoded)
+        np.put_along_axis(matrix, self.set_indicators(encoded), 1, axis=1)
+        return matrix[:, :-1]
+
     def design_matrix(self, encoded: np.ndarray) -> np.ndarray:
         """All inputs, followed by a column of ones."""
         design = np.zeros((len(encoded), self.width + 1))
@@ -111,7 +113,6 @@ class Preparation:
             medians=np.array([scale.median or 0.0 for scale in scales]),
             means=np.array([scale.mean or 0.0 for scale in scales]),
             divisors=np.array([scale.divisor for scale in scales]),
-            cuts=[np.array(scale.cuts, float) for scale in scales],
             code_starts=np.cumsum([0, *map(len, by_code)])[:-1],
             input_of_code=np.array([column for codes in by_code for column in codes], int),
         )
@@ -170,7 +171,7 @@ def learn_scales(
     scales = [dict.fromkeys(names, Scale()) for _ in held_out]
     if names:
         for row in number_statistics(_counts_per_fit(rows, number_values(names), held_out), ["fit"]).collect():
-            scales[row.fit][row.feature] = Scale(row.median, row.mean, row.std, row.cuts)
+            scales[row.fit][row.feature] = Scale(row.median, row.mean, row.std)
     return scales
 
 

@@ -14,8 +14,6 @@ from wardline.execution import checkpoint
 from wardline.functions.sql import literal, literals, named
 from wardline.operators.ordered import SlicedWindow, group_total, sum_before
 
-QUANTILES = 32
-
 
 def value_counts(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Count each ``value``, null included, of each ``feature``. The expressions in ``values`` share one type."""
@@ -38,23 +36,27 @@ def _value_at(position: str) -> str:
     return f"max(IF({position} BETWEEN below AND below + present - 1, value, NULL))"
 
 
-def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per feature: ``n_missing``, the exact ``median``, and ``mean`` and population ``std`` after filling with it.
+def quantile_cuts(counts: DataFrame, bins: int) -> DataFrame:
+    """Per feature that has values, the exact ``cuts`` between ``bins`` equal shares of its non-null rows."""
+    given = counts.where("value IS NOT NULL").withColumnRenamed("n", "present")
+    window = SlicedWindow.fitted_to(given, ["feature"], ["value"])
+    placed = window.apply(given, below=sum_before("present"), size=group_total("present"))
+    cuts = ", ".join(_value_at(f"{cut} * (size - 1) div {bins}") for cut in range(1, bins))
+    return placed.groupBy("feature").agg(*named(cuts=f"array({cuts})"))
 
-    ``cuts`` are the distinct values at which one of the ``QUANTILES`` equal shares of its rows ends, except the last.
-    """
+
+def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per feature: ``n_missing``, the exact ``median``, and ``mean`` and population ``std`` after filling with it."""
     keys = [*by, "feature"]
     counts = checkpoint(counts.selectExpr("*", "IF(value IS NULL, 0, n) AS present"))
     placed = SlicedWindow.fitted_to(counts, keys, ["value"]).apply(
         counts, below=sum_before("present"), size=group_total("present"), total=group_total("value * n")
     )
-    ends_share = f"{QUANTILES} * (below + present) div size > {QUANTILES} * below div size"
     given = placed.groupBy(*keys).agg(
         *named(
             n_rows="sum(n)",
             n_missing="sum(n - present)",
             median=f"({_value_at('(size - 1) div 2')} + {_value_at('size div 2')}) / 2",
-            cuts=f"sort_array(collect_list(IF(below + present < size AND {ends_share}, value, NULL)))",
             varies="min(value) < max(value)",
             given_mean="max(try_divide(total, size))",
             given_squares="sum(n * pow(value - try_divide(total, size), 2))",
@@ -67,4 +69,4 @@ def number_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         mean=f"IF(varies, given_mean + (median - given_mean) * {filled}, median)",
         std=f"CASE varies WHEN true THEN sqrt({variance}) WHEN false THEN 0D END",
     )
-    return given.select(*keys, "n_missing", "median", *moments, "cuts")
+    return given.select(*keys, "n_missing", "median", *moments)

@@ -8,6 +8,7 @@ from wardline.execution import literal_table
 from wardline.functions.cleaning import count_nulls
 from wardline.functions.sql import literal, outside_stage, quote
 from wardline.ml import dataset, preparation
+from wardline.ml.associations import associations
 from wardline.ml.dataset import TARGET, features_of, labelled_rows
 from wardline.ml.preparation import TOP_K
 from wardline.ml.splits import NOTHING, SEED, Split
@@ -56,7 +57,7 @@ def numeric_feature_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     names = features_of(encounters).numbers
     counts = statistics.value_counts(encounters, preparation.number_values(names))
     every_feature = literal_table(spark, [(name, None, 0) for name in names], "feature string, value double, n bigint")
-    return statistics.number_statistics(counts.union(every_feature)).drop("cuts")
+    return statistics.number_statistics(counts.union(every_feature))
 
 
 def impute_median(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -104,3 +105,9 @@ def encode_upload_features(spark: SparkSession, data_dir: DataDir, top_k: int =
     features = features_of(encounters)
     learned = preparation.learn_preparations(encounters, features, top_k=top_k)[NOTHING]
     return learned.sparse_matrix(upload, "row_id", upload_values(upload, features))
+
+
+def feature_associations(spark: SparkSession, data_dir: DataDir, top_k: int = TOP_K) -> DataFrame:
+    """How strongly each two features are related. Permutation importance understates features that go together."""
+    encounters = read_distinct_encounters(spark, data_dir, many_passes=True)
+    return associations(encounters, features_of(encounters), top_k)

@@ -61,11 +61,11 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     raise _absent(data_dir, name)
 
 
-def _find_encounters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    for folder, name in product(_folders(data_dir), ("encounters_raw", "encounters")):
+def _find_encounters(spark: SparkSession, data_dir: DataDir, table: str | None = None) -> DataFrame:
+    for folder, name in product(_folders(data_dir), [table] if table else ["encounters_raw", "encounters"]):
         if (rows := _find_table(spark, folder, name)) is not None:
             return rows
-    raise _absent(data_dir, "encounters")
+    raise _absent(data_dir, table or "encounters")
 
 
 def read_encounters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -73,12 +73,15 @@ def read_encounters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return clean(_find_encounters(spark, data_dir).drop(*ORIGIN_COLUMNS))
 
 
-def read_distinct_encounters(spark: SparkSession, data_dir: DataDir, many_passes: bool = False) -> DataFrame:
+def read_distinct_encounters(
+    spark: SparkSession, data_dir: DataDir, many_passes: bool = False, table: str | None = None
+) -> DataFrame:
     """The cleaned encounters, each once. Say if there will be ``many_passes`` over them, so no shuffle is repeated.
 
     In an export, rows with the same id are copies. In delivered files they may be corrections, and the last counts.
+    ``table`` names an input other than the usual two.
     """
-    rows = _find_encounters(spark, data_dir)
+    rows = _find_encounters(spark, data_dir, table)
     if not existing(rows, ORIGIN_COLUMNS):
         return clean(drop_copies(with_address(rows), "encounter_id", many_passes))
     newest = last_per_key(rows, "encounter_id", ORIGIN_COLUMNS).drop(*ORIGIN_COLUMNS)
