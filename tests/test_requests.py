@@ -150,3 +150,11 @@ def test_scoring_fails_early_without_a_model(spark, tmp_path, job):
     add_file(tmp_path, "model_weights", [])
     with pytest.raises(ValueError, match="weight table"):
         job(spark, tmp_path)
+
+
+def test_trailing_zeros_of_a_code_decide_its_score(spark, tmp_path):
+    add_file(tmp_path, "model_weights", [("diag_1", "250.80", 40.0), ("diag_1", "250.8", 0.0)])
+    bodies = [f'{{"features": {{"diag_1": {code}}}}}' for code in ("250.80", '"250.80"', "250.8")]
+    add_file(tmp_path, "scoring_requests", [{"request_id": number, "body": body} for number, body in enumerate(bodies)])
+    answers = scoring.score_requests(spark, tmp_path).select("request_id", "probability")
+    assert_rows(answers, [(0, 1.0), (1, 1.0), (2, 0.5)])

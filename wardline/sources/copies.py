@@ -17,7 +17,7 @@ def with_address(rows: DataFrame) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame, key: str, many_passes: bool = False) -> DataFrame:
-    """Keep one of the addressed rows of each ``key``.
+    """Keep one of the addressed rows of each ``key``. Rows with a null key are no copies, and all stay.
 
     Only ids and addresses are shuffled to find the repeated keys. If those are few enough to broadcast, the surplus
     copies are filtered out of the scan. Otherwise the rows are ranked per key; Spark cuts each key down to one row
@@ -29,6 +29,7 @@ def drop_copies(rows: DataFrame, key: str, many_passes: bool = False) -> DataFra
     if fits_broadcast(repeated.count(), row_bytes=64):
         is_surplus = F.expr(f"{key} = _key AND {_ADDRESS} <> _kept")
         return rows.join(F.broadcast(repeated), is_surplus, "left_anti").drop(_ADDRESS)
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {_ADDRESS}) AS _copy")
+    copies = f"PARTITION BY {key}, IF({key} IS NULL, {_ADDRESS}, NULL) ORDER BY {_ADDRESS}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({copies}) AS _copy")
     kept = ranked.where("_copy = 1").drop(_ADDRESS, "_copy")
     return staged(kept) if many_passes else kept
