@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from wardline.functions.rates import decision_measures, risk_level
 from wardline.functions.sql import literal, lookup, named, quote
@@ -30,6 +31,7 @@ GROUP_ATTRIBUTES = ("gender", "race")
 
 _SPACING = (LAST_CANDIDATE - FIRST_CANDIDATE) / LAST_STEP
 _MEASURES = decision_measures("tp", "fp", "fn")
+_GROUP = ("attribute", "group_value")
 _ROWS = "(tp + fp + fn + tn)"
 
 
@@ -116,6 +118,29 @@ def summary(scores: DataFrame, threshold: str, keys: Sequence[str] = BY_MODEL) -
     return ranking.ranked(scores, keys).groupBy(*keys).agg(*sums).select(*keys, *figures)
 
 
+def _by_group_value(scores: DataFrame, attributes: Sequence[str], keys: Sequence[str]) -> GroupedData:
+    pairs = ", ".join(f"{literal(name)}, string({quote(name)})" for name in attributes)
+    stacked = scores.selectExpr("*", f"stack({len(attributes)}, {pairs}) AS (attribute, group_value)")
+    return stacked.where("group_value IS NOT NULL").groupBy(*keys, *_GROUP)
+
+
+def by_falling_recall(groups: DataFrame) -> DataFrame:
+    """Diagnostics in the order for reading: within each model and attribute, the best served group first."""
+    return groups.sort(*BY_MODEL, "attribute", F.desc("recall"), "group_value")
+
+
+def decisions_by_group(
+    scores: DataFrame, attributes: Sequence[str], threshold: str, min_rows: int = 500, keys: Sequence[str] = BY_MODEL
+) -> DataFrame:
+    """Confusion counts, their measures and the rows of high risk: 'overall', and in each group that is large enough."""
+    is_high = f"{risk_level('y_proba', threshold)} = 'High'"
+    grouped = _by_group_value(scores.withColumn("overall", F.lit("all")), ["overall", *attributes], keys)
+    counts = grouped.agg(*named(**confusion_counts(threshold), n_high=f"count_if({is_high})"))
+    judged = counts.where(f"attribute = 'overall' OR {_ROWS} >= {literal(min_rows)}")
+    cells = ("tp", "fp", "fn", "tn")
+    return judged.select(*keys, *_GROUP, *named(threshold=threshold, n=_ROWS), *cells, *named(**_MEASURES), "n_high")
+
+
 def group_diagnostics(
     scores: DataFrame, attributes: Sequence[str], threshold: str, min_rows: int = 500, keys: Sequence[str] = BY_MODEL
 ) -> DataFrame:
@@ -123,10 +148,7 @@ def group_diagnostics(
 
     Null values and groups too small to judge are left out.
     """
-    pairs = ", ".join(f"{literal(name)}, string({quote(name)})" for name in attributes)
-    stacked = scores.selectExpr("*", f"stack({len(attributes)}, {pairs}) AS (attribute, group_value)")
-    group = (*keys, "attribute", "group_value")
-    counts = stacked.where("group_value IS NOT NULL").groupBy(*group).agg(*named(**confusion_counts(threshold)))
+    counts = _by_group_value(scores, attributes, keys).agg(*named(**confusion_counts(threshold)))
     figures = named(
         n=_ROWS,
         base_rate=f"(tp + fn) / {_ROWS}",
@@ -134,7 +156,7 @@ def group_diagnostics(
         precision=_MEASURES["precision"],
         recall=_MEASURES["recall"],
     )
-    return counts.where(f"{_ROWS} >= {literal(min_rows)}").select(*group, *figures)
+    return counts.where(f"{_ROWS} >= {literal(min_rows)}").select(*keys, *_GROUP, *figures)
 
 
 def risk_level_outcomes(scores: DataFrame, threshold: str, keys: Sequence[str] = BY_MODEL) -> DataFrame:

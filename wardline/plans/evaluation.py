@@ -1,20 +1,39 @@
-"""Judging models by the probabilities that they logged."""
+"""Judging models by the probabilities that they logged.
+
+Jobs that need a decision threshold use the standing ones, unless ``thresholds_dir`` names a bundle or other saved ones.
+"""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.sql import literal
 from wardline.ml import isotonic, platt
 from wardline.operators import calibration, decisions, ranking
 from wardline.operators.decisions import GROUP_ATTRIBUTES, RECALL_TARGET, threshold_by_model
+from wardline.sources import files
 from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_encounters, read_table
+from wardline.sources.thresholds import load_thresholds, save_thresholds, thresholds_in_use
+
+EVALUATION_START = datetime.date(2025, 1, 1)
 
 
 def _labelled_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return ranking.labelled(read_table(spark, data_dir, "risk_scores"))
 
 
+def _threshold(spark: SparkSession, thresholds_dir: str | None) -> str:
+    return threshold_by_model(thresholds_in_use(spark, thresholds_dir))
+
+
+def _groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Copies are dropped by id alone, so that a join on the id reuses that shuffle."""
+    return read_encounters(spark, data_dir).select("encounter_id", *GROUP_ATTRIBUTES).dropDuplicates(["encounter_id"])
+
+
 def roc_auc(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each model's exact chance of scoring a readmitted encounter above one that wasn't."""
     return ranking.metrics(_labelled_scores(spark, data_dir), ["n_positive", "n_negative", "roc_auc"])
@@ -69,26 +88,68 @@ def model_leaderboard(
     return board
 
 
-def confusion_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: DataDir, thresholds_dir: str | None = None) -> DataFrame:
     """Right and wrong decisions of each model at the threshold that it runs with."""
-    return decisions.confusion_matrix(_labelled_scores(spark, data_dir), threshold_by_model())
+    return decisions.confusion_matrix(_labelled_scores(spark, data_dir), _threshold(spark, thresholds_dir))
 
 
-def score_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def score_summary(spark: SparkSession, data_dir: DataDir, thresholds_dir: str | None = None) -> DataFrame:
     """One row per model with all headline metrics at the threshold that it runs with."""
-    return decisions.summary(_labelled_scores(spark, data_dir), threshold_by_model())
+    return decisions.summary(_labelled_scores(spark, data_dir), _threshold(spark, thresholds_dir))
 
 
-def group_diagnostics(spark: SparkSession, data_dir: DataDir, min_rows: int = 500) -> DataFrame:
+def group_diagnostics(
+    spark: SparkSession, data_dir: DataDir, thresholds_dir: str | None = None, min_rows: int = 500
+) -> DataFrame:
     """Each model's precision and recall by gender and by race, to find groups that it serves worse."""
-    groups = read_encounters(spark, data_dir).select("encounter_id", *GROUP_ATTRIBUTES).distinct()
-    scores = _labelled_scores(spark, data_dir).join(groups, "encounter_id")
-    return decisions.group_diagnostics(scores, GROUP_ATTRIBUTES, threshold_by_model(), min_rows)
+    scores = _labelled_scores(spark, data_dir).join(_groups(spark, data_dir), "encounter_id")
+    return decisions.group_diagnostics(scores, GROUP_ATTRIBUTES, _threshold(spark, thresholds_dir), min_rows)
 
 
-def risk_level_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def risk_level_outcomes(spark: SparkSession, data_dir: DataDir, thresholds_dir: str | None = None) -> DataFrame:
     """How many encounters each model rates Low, Medium and High, and how many of them came back."""
-    return decisions.risk_level_outcomes(read_table(spark, data_dir, "risk_scores"), threshold_by_model())
+    return decisions.risk_level_outcomes(read_table(spark, data_dir, "risk_scores"), _threshold(spark, thresholds_dir))
+
+
+def _choose_and_save_thresholds(scores: DataFrame, folder: str, recall_target: float) -> str:
+    chosen = decisions.choose_thresholds(decisions.threshold_sweep(ranking.labelled(scores)), recall_target)
+    with Store(scores.sparkSession, folder).commit() as version:
+        save_thresholds(version, dict(chosen.select("model_name", "threshold").collect()))
+    return folder
+
+
+def saved_threshold_evaluation(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    thresholds_dir: str | None = None,
+    cutoff: datetime.date = EVALUATION_START,
+    recall_target: float = RECALL_TARGET,
+    min_rows: int = 500,
+) -> DataFrame:
+    """Publish how each model has done since ``cutoff`` at its saved threshold, and return its decisions by group.
+
+    Without a folder of thresholds, they are first chosen from the earlier scores alone and saved under ``thresholds``
+    in the output folder. A model without a saved threshold is left out.
+    """
+    store, logged = Store(spark, output_dir), read_table(spark, data_dir, "risk_scores")
+    is_earlier = f"scored_at < {literal(cutoff)}"
+    if not thresholds_dir:
+        own_folder = files.join(store.path, "thresholds")
+        thresholds_dir = _choose_and_save_thresholds(logged.where(is_earlier), own_folder, recall_target)
+    saved = load_thresholds(spark, thresholds_dir)
+    later = logged.where(f"NOT {is_earlier}").where(logged.model_name.isin(*saved))
+    scores, threshold = ranking.labelled(later), threshold_by_model(saved)
+    members = scores.join(_groups(spark, data_dir), "encounter_id", "left")
+    by_group = decisions.decisions_by_group(members, GROUP_ATTRIBUTES, threshold, min_rows)
+    with store.commit() as version:
+        written = version.write_tables(
+            groups=decisions.by_falling_recall(by_group),
+            summary=decisions.summary(scores, threshold),
+            confusion_matrix=decisions.confusion_matrix(scores, threshold),
+            risk_levels=decisions.risk_level_outcomes(later, threshold),
+        )
+    return written["groups"]
 
 
 def calibration_curve(spark: SparkSession, data_dir: DataDir, bins: int = 10) -> DataFrame:

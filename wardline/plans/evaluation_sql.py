@@ -50,26 +50,41 @@ SELECT model_name, count(*) AS n, threshold, avg(y_true) AS base_rate, avg(y_pre
 FROM {_ranked("model_name")} GROUP BY model_name, threshold
 """
 
-THRESHOLD_SWEEP = f"""{_WITH},
-steps AS (SELECT model_name, y_true, y_proba, unnest(range(91))::INT AS step FROM scores),
+_SWEEP = f"""steps AS (SELECT model_name, y_true, y_proba, unnest(range(91))::INT AS step FROM scores),
 decided AS (
     SELECT *, 0.05::DOUBLE + step * ((0.95::DOUBLE - 0.05::DOUBLE) / 90) AS threshold,
         (y_proba >= threshold)::INT AS y_pred
     FROM steps
-)
-SELECT model_name, step, threshold, {_PRECISION}, {_RECALL}, {_F1} FROM decided GROUP BY model_name, step, threshold
-"""
-
-MODEL_LEADERBOARD = f"""{_WITH},
-models AS (SELECT model_name, {_ROC_AUC}, {_PR_AUC} FROM {_ranked("model_name")} GROUP BY model_name),
+),
+sweep AS (SELECT model_name, step, threshold, {_PRECISION}, {_RECALL}, {_F1} FROM decided GROUP BY 1, 2, 3),
 chosen AS (
-    SELECT * EXCLUDE step FROM ({THRESHOLD_SWEEP})
+    SELECT * EXCLUDE step FROM sweep
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY recall < 0.7, f1 DESC, precision DESC, step) = 1
-)
+)"""
+
+THRESHOLD_SWEEP = f"{_WITH}, {_SWEEP} SELECT * FROM sweep"
+
+MODEL_LEADERBOARD = f"""{_WITH}, {_SWEEP},
+models AS (SELECT model_name, {_ROC_AUC}, {_PR_AUC} FROM {_ranked("model_name")} GROUP BY model_name)
 SELECT *, (row_number() OVER (ORDER BY pr_auc DESC NULLS LAST, roc_auc DESC NULLS LAST, model_name))::INT AS rank
 FROM models JOIN chosen USING (model_name)
 """
 
+SAVED_THRESHOLD_EVALUATION = f"""
+WITH scores AS (SELECT * FROM ({LABELLED_SCORES}) WHERE scored_at < '2025-01-01'), {_SWEEP},
+later AS (
+    SELECT model_name, y_true, y_proba, threshold, (y_proba >= threshold)::INT AS y_pred,
+        unnest(['overall', 'gender', 'race']) AS attribute, unnest(['all', gender, race]) AS group_value
+    FROM (SELECT * EXCLUDE (threshold, y_pred) FROM ({LABELLED_SCORES}) WHERE scored_at >= '2025-01-01')
+    JOIN chosen USING (model_name) LEFT JOIN ({DISTINCT_ENCOUNTERS}) USING (encounter_id)
+)
+SELECT model_name, attribute, group_value, threshold, count(*) AS n,
+    count(*) FILTER (y_pred = 1 AND y_true = 1) AS tp, count(*) FILTER (y_pred > y_true) AS fp,
+    count(*) FILTER (y_pred < y_true) AS fn, count(*) FILTER (y_pred = 0 AND y_true = 0) AS tn,
+    {_PRECISION}, {_RECALL}, {_F1}, count(*) FILTER (y_proba >= least(0.95, threshold + 0.15)) AS n_high
+FROM later WHERE group_value IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING n >= 500 OR attribute = 'overall'
+"""
+
 CONFUSION_MATRIX = f"""{_WITH},
 cells AS (SELECT DISTINCT model_name, unnest([0, 0, 1, 1]) AS y_true, unnest([0, 1, 0, 1]) AS y_pred FROM scores)
 SELECT model_name, y_true, y_pred, count(y_proba) AS n

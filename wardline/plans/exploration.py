@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.execution import cached
 from wardline.ml.dataset import features_of
@@ -61,14 +62,14 @@ def eda_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None =
         cached(profile.per_diagnosis(encounters, by=["age"])) as diagnoses,
     ):
         written = version.write_tables(
-            rates=profile.rates_by(encounters),
-            status_counts=profile.status_counts(encounters),
-            missingness=profile.missingness(encounters),
+            rates=profile.rates_by(encounters).sort("factor", F.expr("try_cast(level AS int)"), "level"),
+            status_counts=profile.status_counts(encounters).sort(F.desc("n"), "readmitted"),
+            missingness=profile.missingness(encounters).sort(F.desc("missing"), "column_name"),
             totals=profile.totals(patients),
             frequent_patients=profile.frequent_patients(patients),
             top_readmit_diagnoses=profile.common_readmission_diagnoses(diagnoses),
             diagnosis_rank=profile.riskiest_diagnoses(diagnoses),
-            top_diagnoses_by_age=profile.riskiest_diagnoses_by_age(diagnoses),
+            top_diagnoses_by_age=profile.riskiest_diagnoses_by_age(diagnoses).sort("age", "rnk", "diag_code"),
         )
     return written["rates"]
 

@@ -24,15 +24,30 @@ from wardline.sources.tables import DataDir, read_distinct_encounters
 
 log = logging.getLogger(__name__)
 
+_DESCRIPTION_SCHEMA = (
+    "feature string, position int, model_name string, threshold double, n_features int, "
+    "importance_mean double, importance_std double, top_rank int"
+)
+
 
 def describe_model(spark: SparkSession, bundle_dir: str, top: int = 20) -> DataFrame:
-    """One row about a saved bundle: its name, threshold and features, and the ``top`` ones if training ranked them."""
+    """One row per feature of a saved bundle, with the model's name and threshold.
+
+    If the bundle has an importance table, its figures are added and the ``top`` features are ranked.
+    """
     saved = Store(spark, bundle_dir).latest()
-    bundle, leading = Bundle.load(saved), None
-    if (ranked := saved.report(f"reports/{bundle.name}/importance")) is not None:
-        leading = [row.feature for row in ranked.orderBy(ranked["rank"].cast("int")).take(top)]
-    schema = "model_name string, threshold double, n_features int, features array<string>, top_features array<string>"
-    return literal_table(spark, [(*bundle.describe().values(), leading)], schema)
+    bundle, figures = Bundle.load(saved), {}
+    if (report := saved.report(f"reports/{bundle.name}/importance")) is not None:
+        typed = report.selectExpr("feature", "double(importance_mean)", "double(importance_std)")
+        figures = {name: (mean, std) for name, mean, std in typed.collect() if mean is not None}
+    names = bundle.features.names
+    leading = sorted((name for name in names if name in figures), key=lambda name: -figures[name][0])[:top]
+    ranks, about = {name: rank for rank, name in enumerate(leading, 1)}, (bundle.name, bundle.threshold, len(names))
+    rows = [
+        (name, position, *about, *figures.get(name, (None, None)), ranks.get(name))
+        for position, name in enumerate(names, 1)
+    ]
+    return literal_table(spark, rows, _DESCRIPTION_SCHEMA)
 
 
 def permutation_importance(
@@ -109,7 +124,7 @@ def _write_score_tables(
         "calibration": calibration.calibration_curve(scores),
     }
     if attributes:
-        tables["groups"] = decisions.group_diagnostics(scores, attributes, threshold)
+        tables["groups"] = decisions.by_falling_recall(decisions.group_diagnostics(scores, attributes, threshold))
     return version.write_tables(**tables)
 
 
