@@ -10,6 +10,8 @@ from tests.support.faults import stopped_at_commit
 from tests.support.tables import add_file, assert_matches_sql, assert_rows, stored_rows
 from wardline.plans import encounters, encounters_sql, exploration, features, features_sql
 from wardline.schema import DIAGNOSIS_COLUMNS, ENCOUNTER_TYPES
+from wardline.sources.copies import drop_copies, with_address
+from wardline.sources.csv import read_csv
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table
 
@@ -98,6 +100,17 @@ def test_files_may_come_in_any_order_and_after_a_stop(spark, tricky, tmp_path, o
     assert exploration.encounter_totals(spark, output).first().n_encounters == len(expected)
 
 
+@pytest.mark.parametrize("order", [(1, 2, 0), (2, 1, 0, 2)])
+def test_a_file_may_be_split_over_runs_and_its_header_may_come_late(spark, tricky, tmp_path, order):
+    lines, output = stored_rows(tricky, "encounter_lines"), tmp_path / "stored"
+    for run, part in enumerate(order):
+        add_file(tmp_path / str(run), "encounter_lines", [line for line in lines if line["line_no"] % 3 == part])
+        stored = encounters.upsert_encounters(spark, tmp_path / str(run), output)
+    assert_records(stored, newest_encounters(lines))
+    rejected = [line for line in parse_deliveries(lines) if line["status"] != "ok"]
+    assert_records(read_table(spark, output, "quarantine"), rejected)
+
+
 def write_export(path, rows):
     path.parent.mkdir(parents=True, exist_ok=True)
     with open(path, "w", newline="", encoding="utf-8") as file:
@@ -132,3 +145,39 @@ def test_an_export_must_exist_and_have_its_ids_and_status(spark, tmp_path):
     write_export(tmp_path / "export.csv", [["encounter_id", "age"], [1, "[0-10)"]])
     with pytest.raises(ValueError, match="patient_nbr, readmitted"):
         encounters.ingest_encounters(spark, tmp_path / "export.csv")
+
+
+def test_unreadable_ids_are_quarantined_and_unreadable_numbers_counted(spark, tmp_path):
+    header = ["encounter_id", "patient_nbr", "num_medications", "readmitted"]
+    good = [["1.0", "1", "3.0", "NO"], ["2", "1", "3.5", "NO"], ["3", "1", "?", "NO"], ["4", "1", "many", "NO"]]
+    bad = [["x", "1", "few", "NO"], ["5", None, "1", "NO"]]
+    write_export(tmp_path / "export.csv", [header, *good, *bad])
+    stored = encounters.ingest_encounters(spark, tmp_path / "export.csv", tmp_path / "out")
+    assert_rows(stored.select("encounter_id", "num_medications"), [(1, 3), (2, None), (3, None), (4, None)])
+    assert_rows(read_table(spark, tmp_path / "out", "quarantine"), bad)
+    summary = Store(spark, tmp_path / "out").latest().json("summary")
+    assert (summary["n_rows"], summary["rows_without_id"], summary["unreadable_numbers"]) == (4, 2, 2)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_rows_without_an_id_are_no_copies(spark, request, tmp_path, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    add_file(tmp_path, "encounters_raw", [{"encounter_id": number} for number in (1, 1, 2, None, None, None)])
+    kept = drop_copies(with_address(read_table(spark, tmp_path, "encounters_raw")), "encounter_id")
+    assert_rows(kept.select("encounter_id"), [(1,), (2,), (None,), (None,), (None,)])
+
+
+def test_only_a_file_with_a_line_break_in_a_cell_is_read_by_one_task(spark, tmp_path):
+    def tasks_and_notes():
+        cells = read_csv(spark, tmp_path).selectExpr("spark_partition_id() AS task", "note").toPandas()
+        return cells.task.nunique(), cells.note.value_counts().to_dict()
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        (tmp_path / "stray quotes.csv").write_text("id,note\n" + '1,5" tall\n' * 1_000)
+        assert tasks_and_notes() == (4, {'5" tall': 1_000})
+        (tmp_path / "wrapped cells.csv").write_text("id,note\r\n" + '2,"two\nlines"\r\n' * 1_000)
+        assert tasks_and_notes() == (5, {'5" tall': 1_000, "two\nlines": 1_000})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

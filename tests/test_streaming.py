@@ -10,6 +10,7 @@ from tests.support.faults import stopped_at_commit
 from tests.support.tables import add_file, assert_matches_sql, assert_rows, stored_rows
 from wardline.plans.encounters_sql import DIAGNOSES_LONG
 from wardline.sources import store
+from wardline.sources.incremental import KeyedTable
 from wardline.sources.tables import read_table
 from wardline.streaming import admissions, encounters, final_tables_sql, scoring
 from wardline.streaming.runner import BATCH_BYTES_SETTING
@@ -88,6 +89,50 @@ def test_a_correction_withdraws_its_alert(spark, tmp_path):
     assert_rows(admissions.stream_readmission_alerts(spark, tmp_path, tmp_path / "alerts"), [])
 
 
+@pytest.fixture
+def bytes_read(spark):
+    """A count of the bytes read from files. Pages are small, so that a small table has as many as a large one."""
+    settings = {"parquet.page.row.count.limit": "500", "parquet.hadoop.vectored.io.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem
+    yield lambda: sum(each.getBytesRead() for each in file_system.getAllStatistics())
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("job", [admissions.stream_latest_admission, admissions.stream_readmission_alerts])
+def test_a_small_batch_reads_little_of_a_large_store(spark, tmp_path, bytes_read, job):
+    date = "string(date_add(DATE'2018-01-01', pmod(hash(id), 2000)))"
+    spark.range(300_000).selectExpr(
+        *("id AS message_id", "TIMESTAMP_NTZ'2025-01-01' AS sent_at", "id AS admission_id"),
+        *("IF(id % 3 = 0, 0, pmod(hash(id, 1), 50000)) AS patient_id", f"{date} AS admission_date"),
+        *(f"{date} AS discharge_date", "'Recovered' AS outcome", "md5(string(id)) AS hospital"),
+    ).write.parquet(str(tmp_path / "admission_feed.parquet"))
+    job(spark, tmp_path, tmp_path / "store")
+    stored = sum(path.stat().st_size for path in (tmp_path / "store").rglob("part-*"))
+
+    late_and_new = [(3, "2019-06-01"), (400_000, "2023-06-25")]
+    sent = dt.datetime(2025, 2, 1)
+    add_file(tmp_path, "admission_feed", [(10**6 + n, sent, n, 0, day, day, None, None) for n, day in late_and_new])
+    before = bytes_read()
+    result = job(spark, tmp_path, tmp_path / "store")
+    assert 0 < bytes_read() - before < stored / 10
+    assert_matches_sql(result, tmp_path, STREAMS[job][1])
+
+
+def test_changes_are_merged_in_tiers_and_the_first_version_is_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    table, stored = KeyedTable("counts", "id bigint, n bigint", key=("id",)), store.Store(spark, tmp_path)
+    for number in range(8):
+        with stored.commit(incremental=True) as version:
+            rows = spark.range(20) if number == 0 else spark.range(number, number + 2)
+            gone = spark.range(20 - number, 21 - number)
+            table.replace(stored, version, rows.selectExpr("id", f"{number}L AS n"), cleared=gone)
+    assert [(version.number, version.is_full) for version in stored.live()] == [(0, 1), (4, 0), (6, 0), (7, 0)]
+    assert_rows(table.read(stored), [(key, min(key, 7) if key <= 8 else 0) for key in range(13)])
+
+
 def test_a_stream_refuses_results_that_it_has_no_progress_for(spark, awkward, tmp_path):
     with store.Store(spark, tmp_path).commit() as version:
         version.write_json("author", "another job")

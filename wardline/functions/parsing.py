@@ -1,6 +1,6 @@
 """Strict readers for numbers, dates and CSV lines. Each gives null for text that it can't accept.
 
-Spark's casts are lenient: they trim, and take '1e3' or '2024-1-5'. So every cast here stands behind a pattern.
+Spark's casts are lenient: they trim, and take '1e3' or '2024-1-5'. So the casts here stand behind patterns.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from wardline.functions.sql import literal
 
 _INTEGER = r"-?[0-9]+"
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+_ZERO_FRACTION = r"\.0+\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
@@ -24,6 +25,12 @@ def integer(text: str, sql_type: str = "int") -> str:
     return f"CASE WHEN {matches(text, _INTEGER)} THEN try_cast({text} AS {sql_type}) END"
 
 
+def whole_number(text: str, sql_type: str = "bigint") -> str:
+    """An integer as Spark reads it, or one with only zeros after a point, as exports write columns that have gaps."""
+    without_zeros = f"regexp_replace({text}, {literal(_ZERO_FRACTION)}, '')"
+    return f"try_cast(IF(contains({text}, '.'), {without_zeros}, {text}) AS {sql_type})"
+
+
 def plain_decimal(text: str) -> str:
     """An optional minus, digits, and optionally a point and more digits."""
     return f"CASE WHEN {matches(text, DECIMAL)} THEN try_cast({text} AS double) END"
@@ -34,6 +41,11 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {matches(text, _DATE)} THEN try_cast({text} AS date) END"
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a CSV line opens a quoted cell and doesn't close it. A quote within an unquoted cell opens nothing."""
+    return f"""contains({line}, '"') AND {matches(line, f'(?:{_CSV_CELL},)*+"(?:[^"]++|"")*+')}"""
+
+
 def csv_cells(line: str) -> str:
     """The cells of one double-quoted CSV line, however many there are; null if its quotes don't pair up."""
     raw_cells = f"regexp_extract_all(concat({line}, ','), {literal(f'({_CSV_CELL}),')}, 1)"

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardline.functions.cleaning import TARGETS, without_markers
+from wardline.functions.parsing import whole_number
 from wardline.functions.rates import percent
-from wardline.functions.sql import quote
+from wardline.functions.sql import named, quote
 from wardline.schema import DIAGNOSIS_COLUMNS, ENCOUNTER_TYPES, REQUIRED_ENCOUNTER_COLUMNS
 
 DEMOGRAPHIC_COLUMNS = ("patient_nbr", "race", "gender", "age")
+HAS_READABLE_IDS = " AND ".join(f"{whole_number(name)} IS NOT NULL" for name in ("encounter_id", "patient_nbr"))
 
 # The columns of the narrow analysis view.
 NARROW_COLUMNS = (
@@ -40,21 +43,34 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise ValueError(f"Required columns are absent: {', '.join(absent)}")
 
 
+def with_standard_names(cells: DataFrame) -> DataFrame:
+    """A CSV export's columns in lower case and with '-' as '_'; fails if a required one is absent."""
+    names = {name.lower().replace("-", "_"): name for name in cells.columns}
+    renamed = cells.selectExpr(*(f"{quote(source)} AS {quote(name)}" for name, source in names.items()))
+    require_columns(renamed, REQUIRED_ENCOUNTER_COLUMNS)
+    return renamed
+
+
+def _number_columns(cells: DataFrame) -> list[str]:
+    return [name for name in cells.columns if ENCOUNTER_TYPES.get(name, "string") != "string"]
+
+
 def from_export(cells: DataFrame) -> DataFrame:
-    """Give a CSV export's text columns their standard names and types.
+    """Give an export's standard columns their types. A number cell that holds no whole number becomes null."""
+    numbers = {name: F.expr(whole_number(name, ENCOUNTER_TYPES[name])) for name in _number_columns(cells)}
+    return cells.withColumns(numbers)
 
-    Names are lower-cased with '-' as '_'. A number cell that holds no integer becomes null. Columns that aren't
-    part of the standard export stay as text.
-    """
-    names = {name.lower().replace("-", "_"): name for name in cells.columns}
-    typed = cells.selectExpr(
-        *(
-            f"try_cast({quote(source)} AS {ENCOUNTER_TYPES.get(name, 'string')}) AS {quote(name)}"
-            for name, source in names.items()
-        )
+
+def export_faults(cells: DataFrame) -> list[Column]:
+    """Aggregates that count an export's rows without ids, and the filled number cells that the others will lose."""
+    lost = (
+        f"int({whole_number(name, ENCOUNTER_TYPES[name])} IS NULL AND {without_markers(name)} IS NOT NULL)"
+        for name in _number_columns(cells)
+    )
+    return named(
+        rows_without_id=f"count_if(NOT ({HAS_READABLE_IDS}))",
+        unreadable_numbers=f"coalesce(sum(IF({HAS_READABLE_IDS}, {' + '.join(lost)}, 0)), 0)",
     )
-    require_columns(typed, REQUIRED_ENCOUNTER_COLUMNS)
-    return typed
 
 
 def clean(encounters: DataFrame) -> DataFrame:
@@ -68,13 +84,12 @@ def clean(encounters: DataFrame) -> DataFrame:
 
 
 def load_summary(encounters: DataFrame) -> DataFrame:
-    """One row by which to check a load: its rows, its 30-day positives, and the rows with an unreadable id."""
+    """One row by which to check a load: its rows and its 30-day positives."""
     positives = "count_if(readmission_30d = 1)"
     return encounters.selectExpr(
         "count(*) AS n_rows",
         f"{positives} AS positives_30d",
         f"{percent(positives, 'count(*)')} AS positives_30d_pct",
-        "count_if(encounter_id IS NULL OR patient_nbr IS NULL) AS rows_without_id",
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,13 @@ from wardline.execution import cached, run_together
 from wardline.functions.sql import literal, named
 from wardline.operators import quality, timeline
 from wardline.operators.keyed import last_per_key, revisions
-from wardline.schema import ADMISSION_COLUMNS, MESSAGE_ORDER, STORED_ADMISSION_SCHEMA
-from wardline.sources.incremental import KeyedTable
-from wardline.sources.store import Store, Version
+from wardline.schema import ADMISSION_COLUMNS, MESSAGE_ORDER, STORED_ADMISSION_SCHEMA, TABLE_SCHEMAS
+from wardline.sources.incremental import AppendTable, KeyedTable
+from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_table
 
 STORED_ADMISSIONS = KeyedTable("admissions", STORED_ADMISSION_SCHEMA, key=("admission_id",))
+REJECTED_MESSAGES = AppendTable("quarantine", f"{TABLE_SCHEMAS['admission_feed']}, status string")
 
 
 def load_outcome_tables(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -70,16 +71,14 @@ def _accepted(checked: DataFrame) -> DataFrame:
     return quality.with_typed_dates(checked.where("status = 'ok'").drop("status"))
 
 
-def _quarantine(version: Version, checked: DataFrame) -> DataFrame:
-    return version.write_table("quarantine", checked.where("status <> 'ok'"))
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where("status <> 'ok'")
 
 
 def validate_admission_feed(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Split the feed into typed ``accepted`` messages and an untouched ``quarantine``, and list every verdict."""
     with Store(spark, output_dir).commit() as version, cached(_checked_messages(spark, data_dir)) as checked:
-        accepted, rejected = run_together(
-            spark, [lambda: version.write_table("accepted", _accepted(checked)), lambda: _quarantine(version, checked)]
-        )
+        accepted, rejected = version.write_tables(accepted=_accepted(checked), quarantine=_rejected(checked)).values()
     good = accepted.selectExpr("message_id", "admission_id", "'ok' AS status", "admission_date", "discharge_date")
     return good.unionByName(rejected.select("message_id", "admission_id", "status"), allowMissingColumns=True)
 
@@ -88,6 +87,7 @@ def upsert_admissions(spark: SparkSession, data_dir: DataDir, output_dir: str |
     """Merge the feed's valid messages into the stored admissions, quarantine the rest, and return the table.
 
     Each row remembers the message that wrote it, so a late or replayed message never undoes a newer one.
+    ``quarantine`` grows from run to run, and holds each rejected message once.
     """
     store = Store(spark, output_dir)
     current = _current_admissions(store, data_dir)
@@ -95,7 +95,11 @@ def upsert_admissions(spark: SparkSession, data_dir: DataDir, output_dir: str |
         newest = last_per_key(_accepted(checked), "admission_id", MESSAGE_ORDER)
         written_by = current.where("message_id IS NOT NULL").select("admission_id", *MESSAGE_ORDER)
         changed = revisions(written_by, newest, "admission_id", MESSAGE_ORDER)
-        run_together(
-            spark, [lambda: STORED_ADMISSIONS.replace(version, current, changed), lambda: _quarantine(version, checked)]
-        )
+        if store.versions:
+            merge = partial(STORED_ADMISSIONS.replace, store, version, changed)
+        else:
+            unchanged = current.join(changed, "admission_id", "left_anti")
+            merge = partial(STORED_ADMISSIONS.rewrite, version, unchanged.unionByName(changed.drop("replaced")))
+        newly_rejected = _rejected(checked).join(REJECTED_MESSAGES.read(store), "message_id", "left_anti")
+        run_together(spark, [merge, partial(REJECTED_MESSAGES.append, version, newly_rejected)])
     return STORED_ADMISSIONS.read(store).drop("sent_at")

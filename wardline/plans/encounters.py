@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from wardline.execution import cached, run_together
+from wardline.execution import cached, run_together, staged
 from wardline.operators import deliveries, encounters
 from wardline.operators.keyed import last_per_key, revisions
 from wardline.schema import ENCOUNTER_SCHEMA, LONG_DIAGNOSIS_SCHEMA, ORIGIN_COLUMNS, TABLE_SCHEMAS
 from wardline.sources.csv import read_csv
-from wardline.sources.incremental import AppendTable, KeyedTable, SeenIds
+from wardline.sources.incremental import KeyedTable, SeenIds
 from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_encounters, read_table
 
@@ -25,8 +25,9 @@ DELIVERED_ENCOUNTERS = KeyedTable(
     "encounters", f"{ENCOUNTER_SCHEMA}, delivered_at timestamp_ntz, file_id bigint, line_no int", key=("encounter_id",)
 )
 DELIVERED_DIAGNOSES = KeyedTable("diagnoses_long", LONG_DIAGNOSIS_SCHEMA, key=("encounter_id",))
-REJECTED_LINES = AppendTable("quarantine", f"{TABLE_SCHEMAS['encounter_lines']}, status string")
-LOADED_FILES = SeenIds("loaded_files", "file_id bigint")
+HEADERS = KeyedTable("headers", TABLE_SCHEMAS["encounter_lines"], key=("file_id",))
+REJECTED_LINES = KeyedTable("quarantine", f"{HEADERS.schema}, status string", key=("file_id", "line_no"))
+LOADED_LINES = SeenIds("loaded_lines", "file_id bigint, line_no int")
 
 
 def encounters_min(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -45,22 +46,31 @@ def diagnoses_long(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def ingest_encounters(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, file_name: str = EXPORT_FILE_NAME
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    file_name: str = EXPORT_FILE_NAME,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load the CSV export and publish ``encounters``, ``patient_demographics`` and ``diagnoses_long``.
 
     ``csv_path`` is a file, or a folder that is searched for files called ``file_name`` and failing that for any CSV.
-    The narrow view is offered to SQL as ``encounters_min``. Returns the encounters as written.
+    Saying whether cells hold line breaks saves a scan. Rows with an unreadable id go to ``quarantine`` as they came,
+    and the summary counts the number cells that couldn't be read. The narrow view is offered to SQL as
+    ``encounters_min``. Returns the encounters as written.
     """
-    cleaned = encounters.clean(encounters.from_export(read_csv(spark, csv_path, file_name)))
+    cells, faults = encounters.with_standard_names(read_csv(spark, csv_path, file_name, multiline)), Observation()
+    readable = cells.observe(faults, *encounters.export_faults(cells)).where(encounters.HAS_READABLE_IDS)
     with Store(spark, output_dir).commit() as version:
-        stored = version.write_table("encounters", cleaned)
+        stored = version.write_table("encounters", encounters.clean(encounters.from_export(readable)))
+        rejected = cells.where(f"NOT ({encounters.HAS_READABLE_IDS})" if faults.get["rows_without_id"] else "false")
         steps = [
             encounters.load_summary(stored).first,
             partial(version.write_table, "patient_demographics", encounters.demographics(stored)),
             partial(version.write_table, "diagnoses_long", encounters.long_diagnoses(stored)),
+            partial(version.write_table, "quarantine", rejected),
         ]
-        summary = run_together(spark, steps)[0].asDict()
+        summary = run_together(spark, steps)[0].asDict() | faults.get
         version.write_json("summary", summary)
     log.info("Published encounters in %s: %s", version.path, summary)
     encounters.narrow_view(stored).createOrReplaceTempView(NARROW_VIEW)
@@ -72,8 +82,8 @@ def ingest_encounter_files(spark: SparkSession, data_dir: DataDir, output_dir: s
 
     Returns a receipt with the status of every line and the main cells of the good ones.
     """
-    checked = deliveries.check_lines(read_table(spark, data_dir, "encounter_lines"))
-    with Store(spark, output_dir).commit() as version:
+    lines = read_table(spark, data_dir, "encounter_lines")
+    with Store(spark, output_dir).commit() as version, cached(deliveries.check_lines(lines)) as checked:
         accepted, rejected = version.write_tables(
             encounters=deliveries.accepted_encounters(checked), quarantine=deliveries.rejected_lines(checked)
         ).values()
@@ -95,29 +105,35 @@ def ingest_encounter_files(spark: SparkSession, data_dir: DataDir, output_dir: s
     return receipts.unionByName(rejected.select("file_id", "line_no", "status"), allowMissingColumns=True)
 
 
+def _waiting_for_header(store: Store, headers: DataFrame) -> DataFrame:
+    """The lines that earlier runs rejected only because they came before these headers."""
+    return REJECTED_LINES.lookup(store, headers).drop("status")
+
+
 def upsert_encounters(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge delivered files into the stored encounters and their long diagnoses; the latest delivery wins.
 
-    Only files that no earlier run has loaded are parsed, and their bad lines are added to ``quarantine``. All tables
-    change in one commit, and each row remembers its line, so files may come in any order or twice.
+    Only lines that no earlier run has loaded are parsed, and the bad ones are added to ``quarantine``. All tables
+    change in one commit, and each row remembers its line, so lines may come in any order or grouping, or twice.
     Returns the main columns of the stored encounters.
     """
     store = Store(spark, output_dir)
-    current = DELIVERED_ENCOUNTERS.read(store)
-    lines = LOADED_FILES.unseen(store, read_table(spark, data_dir, "encounter_lines"))
-    checked = deliveries.check_lines(lines)
-    newest = last_per_key(deliveries.accepted_encounters(checked), "encounter_id", ORIGIN_COLUMNS)
-    origins = current.select("encounter_id", *ORIGIN_COLUMNS)
-    with (
-        store.commit(incremental=True) as version,
-        cached(revisions(origins, newest, "encounter_id", ORIGIN_COLUMNS)) as changed,
-    ):
+    lines = LOADED_LINES.unseen(store, read_table(spark, data_dir, "encounter_lines"))
+    headers = lines.where("line_no = 1")
+    waiting = _waiting_for_header(store, headers)
+    to_parse = lines.unionByName(waiting).unionByName(HEADERS.lookup(store, lines))
+    with store.commit(incremental=True) as version, cached(deliveries.check_lines(to_parse)) as checked:
+        accepted = deliveries.accepted_encounters(checked)
+        origins = DELIVERED_ENCOUNTERS.lookup(store, accepted).select("encounter_id", *ORIGIN_COLUMNS)
+        newest = last_per_key(accepted, "encounter_id", ORIGIN_COLUMNS)
+        changed = staged(revisions(origins, newest, "encounter_id", ORIGIN_COLUMNS))
         codes, corrected = encounters.long_diagnoses(changed), changed.where("replaced IS NOT NULL")
         steps = [
-            partial(DELIVERED_ENCOUNTERS.replace, version, current, changed),
-            partial(DELIVERED_DIAGNOSES.replace, version, DELIVERED_DIAGNOSES.read(store), codes, cleared=corrected),
-            partial(REJECTED_LINES.append, version, deliveries.rejected_lines(checked)),
-            partial(LOADED_FILES.add, store, version, lines.select("file_id").distinct()),
+            partial(DELIVERED_ENCOUNTERS.replace, store, version, changed),
+            partial(DELIVERED_DIAGNOSES.replace, store, version, codes, cleared=corrected),
+            partial(REJECTED_LINES.replace, store, version, deliveries.rejected_lines(checked), cleared=waiting),
+            partial(HEADERS.replace, store, version, headers),
+            partial(LOADED_LINES.add, store, version, lines),
         ]
         run_together(spark, steps)
     return DELIVERED_ENCOUNTERS.read(store).selectExpr(

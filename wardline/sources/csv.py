@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from wardline.functions.sql import literal, quote
+from wardline.functions.parsing import ends_inside_quotes
+from wardline.functions.sql import literal, literals, quote
 from wardline.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # With a line end that it had to guess, Spark would also rewrite the line breaks inside cells.
 _MULTILINE = {"multiLine": True, "lineSep": "\n"}
+_FILE = "_metadata.file_path"
+_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def _find_files(spark: SparkSession, path: str, preferred_name: str | None) -> dict[str, str]:
@@ -36,16 +41,23 @@ def read_csv(
     If some files are called ``preferred_name``, only those are read. All files must have the same header.
 
     A file whose cells hold line breaks can't be split between tasks, so that mode is used only where it is needed.
-    Say so with ``multiline``, or leave it to a scan for lines that end inside a quoted cell.
+    Say so for all files with ``multiline``, or leave it to a scan for those with a line that ends in a quoted cell.
     """
     path = str(path)
     selection = _find_files(spark, path, preferred_name)
-    if multiline is None:
-        lines = spark.read.options(**selection).text(path)
-        odd_quotes = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-        multiline = not lines.where(odd_quotes).isEmpty()
-    reader = spark.read.options(**_DIALECT, **selection, enforceSchema=False)
-    return _without_carriage_returns(reader.options(**_MULTILINE).csv(path)) if multiline else reader.csv(path)
+
+    def reader(whole_files: bool) -> DataFrameReader:
+        return spark.read.options(**_DIALECT, **selection, **(_MULTILINE if whole_files else {}), enforceSchema=False)
+
+    if multiline is not None:
+        return _without_carriage_returns(reader(multiline).csv(path))
+    unfinished = spark.read.options(**selection).text(path).where(ends_inside_quotes("value"))
+    # At most one row per file, and Spark has listed all files here already.
+    if not (found := [uri for (uri,) in unfinished.select(_FILE).distinct().collect()]):
+        return reader(False).csv(path)
+    whole = reader(True).csv([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in found])
+    splittable = reader(False).csv(path).where(f"{_FILE} NOT IN ({literals(found)})")
+    return _without_carriage_returns(whole).unionByName(splittable)
 
 
 def _without_carriage_returns(cells: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Stored tables that grow or change a batch at a time, at a write cost that follows the batch and not the table."""
+"""Stored tables that grow or change a batch at a time, at a cost that follows the batch and not the table.
+
+Their files are sorted by the id that they are looked up by. A lookup pushes narrow ranges of ids into the scan, so
+Parquet reads only the pages that hold them.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,37 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import broadcast_if_small, literal_table
-from wardline.functions.sql import literal, named
+from wardline.execution import broadcast_if_small, checkpoint, fits_broadcast, literal_table
+from wardline.functions.sql import any_of, literal, named
 from wardline.operators.keyed import join_null_safe
 from wardline.schema import column_names
 from wardline.sources.store import Store, Version
 
+MAX_LOOKUP_RANGES = 256
+
+_STAMP = ", _version bigint, _removed boolean"
+
+
+def _covering_ranges(ids: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges that hold all distinct ids and leave out the widest gaps between them."""
+    ids = np.sort(ids)
+    gaps = np.diff(ids.view(np.uint64))
+    widest = np.argsort(gaps)[::-1][: MAX_LOOKUP_RANGES - 1]
+    return [(run[0], run[-1]) for run in np.split(ids, np.sort(widest[gaps[widest] > 1]) + 1) if len(run)]
+
 
 def _having(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for the stored rows whose id ``column`` has one of the values in ``wanted``.
 
-    The range of those values is pushed into the scan. If they are few, the stored rows aren't shuffled either.
+    If those are too many to broadcast, their whole range is read and joined by a shuffle.
     """
-    ids = wanted.select(column).distinct()
+    ids = checkpoint(wanted.select(column).dropna().distinct())
     count, low, high = ids.selectExpr("count(*)", f"min({column})", f"max({column})").first()
-    in_range = f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+    ranges = _covering_ranges(ids.toArrow()[column].to_numpy()) if fits_broadcast(count, 64) else [(low, high)]
+    in_range = any_of(f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in ranges)
     ids = broadcast_if_small(ids, row_bytes=64, count=count)
     return lambda stored: join_null_safe(stored.where(in_range), ids, [column], "left_semi")
 
@@ -55,10 +73,10 @@ class StoredTable(ABC):
 
 @dataclass(frozen=True)
 class AppendTable(StoredTable):
-    """A table to which every version adds rows."""
+    """A table to which versions add rows."""
 
     def read(self, store: Store) -> DataFrame:
-        return self._scan(store.spark, store.versions)
+        return self._scan(store.spark, [version for version in store.versions if version.has(f"{self.name}.parquet")])
 
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written."""
@@ -67,24 +85,21 @@ class AppendTable(StoredTable):
 
 @dataclass(frozen=True)
 class SeenIds(StoredTable):
-    """The ids that a job has handled, in one column.
-
-    Full versions hold all of them, so recognising a copy takes a bounded number of narrow folders, however long the
-    job has run.
-    """
+    """The keys that a job has handled, looked up by their first column. Every version must ``add`` to it."""
 
     def read(self, store: Store) -> DataFrame:
-        return self._scan(store.spark, store.since_last_full())
+        return self._scan(store.spark, store.live())
 
     def unseen(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose id is new."""
-        [key] = self.columns
-        return rows.join(self.read(store).transform(_having(rows, key)), key, "left_anti") if store.versions else rows
+        """The ``rows`` whose key is new."""
+        if not store.versions:
+            return rows
+        return rows.join(self.read(store).transform(_having(rows, self.columns[0])), self.columns, "left_anti")
 
     def add(self, store: Store, version: Version, rows: DataFrame) -> None:
-        """Record the ids of distinct, unseen ``rows``."""
-        ids = rows.select(*self.columns)
-        version.write_table(self.name, self.read(store).union(ids) if version.is_full else ids)
+        """Record the keys of distinct, unseen ``rows``."""
+        keys = self._scan(store.spark, store.merged_into(version)).union(rows.select(*self.columns))
+        version.write_table(self.name, keys.sortWithinPartitions(*self.columns))
 
 
 @dataclass(frozen=True)
@@ -96,52 +111,52 @@ class KeyedTable(StoredTable):
     def read(self, store: Store) -> DataFrame:
         return self._current(store, lambda rows: rows)
 
-    def lookup(self, store: Store, wanted: DataFrame, column: str) -> DataFrame:
-        """The committed rows whose id ``column`` has one of the values in ``wanted``."""
-        return self._current(store, _having(wanted, column)) if store.versions else self.read(store)
+    def lookup(self, store: Store, wanted: DataFrame) -> DataFrame:
+        """The committed rows whose first key column, an id, has one of the values in ``wanted``."""
+        return self._current(store, _having(wanted, self.key[0])) if store.versions else self.read(store)
 
     def _current(self, store: Store, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply the changes to the last full version, but only to those rows that ``keep`` lets through."""
-        versions = store.since_last_full()
-        base, later = keep(self._scan(store.spark, versions[:1])), versions[1:]
-        if not later:
+        """Apply the changes to the last full version, but only for the keys that ``keep`` lets through."""
+        versions = store.live()
+        base = keep(self._scan(store.spark, versions[:1]))
+        if len(versions) <= 1:
             return base
-        changes = self._scan(store.spark, later, ", _version bigint, _removed boolean")
+        changes = self._newest(keep(self._scan(store.spark, versions[1:], _STAMP)))
+        unchanged = join_null_safe(base, changes.select(*self.key).distinct(), self.key, "left_anti")
+        return unchanged.unionByName(changes.where("NOT _removed").drop("_version", "_removed"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(*named(_version="max(_version)"))
-        unchanged = join_null_safe(base, newest, self.key, "left_anti")
-        changed = join_null_safe(keep(changes.where("NOT _removed")), newest, (*self.key, "_version"), "left_semi")
-        return unchanged.unionByName(changed.drop("_version", "_removed"))
-
-    def replace(self, version: Version, current: DataFrame, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows even if they get none.
-
-        ``current`` is the table as it stands, and is read only if the version is a full one.
-        """
-        rows = rows.selectExpr(*self.columns)
-        if version.is_full:
-            keys = rows.select(*self.key)
-            if cleared is not None:
-                keys = keys.union(cleared.select(*self.key)).distinct()
-            self.rewrite(version, join_null_safe(current, keys, self.key, "left_anti").unionByName(rows))
-        else:
-            stamp = f"{version.number}L AS _version"
-            changes = rows.selectExpr("*", stamp, "false AS _removed")
-            if cleared is not None:
-                removals = cleared.selectExpr(*self.key, stamp, "true AS _removed")
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            self._write(version, changes)
+        return join_null_safe(changes, newest, (*self.key, "_version"), "left_semi")
+
+    def replace(self, store: Store, version: Version, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows even if they get none."""
+        if not store.versions:
+            self.rewrite(version, rows)
+            return
+        stamp = f"{version.number}L AS _version"
+        changes = rows.selectExpr(*self.columns, stamp, "false AS _removed")
+        if cleared is not None:
+            removals = cleared.selectExpr(*self.key, stamp, "true AS _removed")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        if earlier := store.merged_into(version):
+            changes = self._newest(changes.unionByName(self._scan(store.spark, earlier, _STAMP)))
+        self._write(version, changes.sortWithinPartitions(*self.key))
 
     def rewrite(self, version: Version, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in a full version."""
-        self._write(version, rows.selectExpr(*self.columns))
+        self._write(version, rows.selectExpr(*self.columns).sortWithinPartitions(*self.key))
 
 
 def read_published(store: Store, name: str) -> DataFrame | None:
     """The current rows of a table that any job has published in ``store``; None if there is no such table."""
-    for version in reversed(store.since_last_full()):
+    live = store.live()
+    for version in reversed(store.versions):
         if version.has(f"{name}.layout.json"):
             layout = version.json(f"{name}.layout")
-            return (KeyedTable if "key" in layout else AppendTable)(**layout).read(store)
+            if "key" not in layout:
+                return AppendTable(**layout).read(store)
+            return KeyedTable(**layout).read(store) if version in live else None
         if version.has(f"{name}.parquet"):
-            return version.table(name)
+            return version.table(name) if version in live else None
     return None

@@ -22,8 +22,9 @@ from wardline.execution import new_folder, run_together
 from wardline.sources import files
 from wardline.sources.csv import read_csv, write_csv
 
-# Every so many incremental versions one is written in full, which bounds the change sets that a reader has to apply.
-COMPACT_EVERY = 64
+# Every 16th version takes in the changes of the 15 before it, every 256th those of 255, and so on. So the change
+# sets that a reader needs, and the times that a row is written, both grow only with the log of the number of versions.
+COMPACT_EVERY = 16
 
 _MARKER = ".committed"
 
@@ -41,9 +42,17 @@ class Version:
 
     @property
     def is_full(self) -> bool:
-        """Whether it holds whole tables, rather than the changes since the version before."""
+        """Whether it holds whole tables, rather than changes."""
         return self.path.endswith("-full")
 
+    @property
+    def builds_on(self) -> int:
+        """The number of the last version whose changes it doesn't hold itself."""
+        span = 1
+        while self.number and self.number % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        return self.number - span
+
     def locate(self, name: str) -> str:
         return files.join(self.path, name)
 
@@ -102,16 +111,23 @@ class Store:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self.versions[-1]
 
-    def since_last_full(self) -> list[Version]:
-        """The last full version, followed by the changes to it."""
-        start = max((place for place, version in enumerate(self.versions) if version.is_full), default=0)
-        return self.versions[start:]
+    def live(self) -> list[Version]:
+        """The last full version, followed by those changes to it that no later version has taken in."""
+        live: list[Version] = []
+        for version in self.versions:
+            kept = [earlier for earlier in live if earlier.is_full or earlier.number <= version.builds_on]
+            live = [version] if version.is_full else [*kept, version]
+        return live
+
+    def merged_into(self, version: Version) -> list[Version]:
+        """The committed change sets that a new version must take in."""
+        return [earlier for earlier in self.live()[1:] if earlier.number > version.builds_on]
 
     @contextmanager
     def commit(self, incremental: bool = False) -> Iterator[Version]:
         """Yield a new version to write into, and commit it if the block succeeds."""
         number = f"{self.next_number:09d}"
-        kind = "changes" if incremental and self.next_number % COMPACT_EVERY else "full"
+        kind = "changes" if incremental and self.versions else "full"
         version = Version(self.spark, files.join(self.path, f"{number}-{uuid.uuid4().hex[:8]}-{kind}"))
         yield version
         if files.list_names(self.spark, self.path, f"{number}-*{_MARKER}"):

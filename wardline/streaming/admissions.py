@@ -2,21 +2,27 @@
 
 Each job keeps the current version of every stay beside its result. A batch is compared with the stored versions of
 its own stays, and only what those revisions touch is computed again.
+
+Jobs about a patient's timeline also file the stays by *day*, meaning a patient and a date of admission, and keep a
+calendar of each patient's days. A revision then needs the stays of a few days only, even of a patient who has a
+third of all stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import cached, run_together
+from wardline.execution import cached, checkpoint, run_together
 from wardline.functions.rates import percent
+from wardline.functions.sql import named
 from wardline.operators import timeline
 from wardline.operators.keyed import last_per_key, revisions
 from wardline.operators.quality import with_typed_dates
-from wardline.schema import MESSAGE_ORDER, STORED_ADMISSION_SCHEMA
+from wardline.schema import ADMISSION_COLUMNS, MESSAGE_ORDER, STORED_ADMISSION_SCHEMA, TABLE_SCHEMAS
 from wardline.sources.incremental import KeyedTable
 from wardline.sources.store import Store, Version
 from wardline.sources.tables import DataDir
@@ -24,6 +30,10 @@ from wardline.streaming.runner import BatchWriter, read_stream, run
 from wardline.streaming.totals import add_to_totals
 
 STAYS = KeyedTable("stays", STORED_ADMISSION_SCHEMA, key=("admission_id",))
+STAYS_BY_DAY = KeyedTable("stays_by_day", f"day bigint, {TABLE_SCHEMAS['admissions']}", key=("day", "admission_id"))
+CALENDAR = KeyedTable(
+    "calendar", "patient_id bigint, admission_date date, stays bigint", key=("patient_id", "admission_date")
+)
 HOSPITAL_TOTALS = KeyedTable("hospitals", "hospital string, admissions_count bigint, deaths bigint", key=("hospital",))
 LATEST_ADMISSIONS = KeyedTable(
     "latest_admissions",
@@ -33,10 +43,11 @@ LATEST_ADMISSIONS = KeyedTable(
 ALERTS = KeyedTable(
     "alerts",
     "admission_id bigint, patient_id bigint, previous_admission_id bigint, days_between int",
-    key=("patient_id",),
+    key=("admission_id",),
 )
 
 _IS_PLACED = "patient_id IS NOT NULL AND admission_date IS NOT NULL"
+_DAY = "xxhash64(patient_id, admission_date) AS day"
 
 
 def _messages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -46,26 +57,69 @@ def _messages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _revise_stays(follow_up: BatchWriter, store: Store, version: Version, messages: DataFrame) -> None:
     """Store the stays that a batch adds or corrects, and hand them to ``follow_up`` with what they ``replaced``."""
     newest = last_per_key(messages, "admission_id", MESSAGE_ORDER)
-    stored = STAYS.lookup(store, messages, "admission_id")
-    with cached(revisions(stored, newest, "admission_id", MESSAGE_ORDER)) as revised:
-        store_stays = partial(STAYS.replace, version, STAYS.read(store), revised)
-        run_together(store.spark, [store_stays, partial(follow_up, store, version, revised)])
+    with cached(revisions(STAYS.lookup(store, messages), newest, "admission_id", MESSAGE_ORDER)) as revised:
+        run_together(store.spark, (partial(step, store, version, revised) for step in (STAYS.replace, follow_up)))
+
+
+def _replaced(revised: DataFrame) -> DataFrame:
+    return revised.where("replaced IS NOT NULL").select("replaced.*")
 
 
 def _update_hospitals(store: Store, version: Version, revised: DataFrame) -> None:
     added = revised.selectExpr("hospital", "1L AS admissions_count", f"bigint({timeline.DIED}) AS deaths")
-    replaced = revised.where("replaced IS NOT NULL").select("replaced.*")
-    withdrawn = replaced.selectExpr("hospital", "-1L", f"-bigint({timeline.DIED})")
+    withdrawn = _replaced(revised).selectExpr("hospital", "-1L", f"-bigint({timeline.DIED})")
     add_to_totals(HOSPITAL_TOTALS, store, version, added.union(withdrawn))
 
 
-def _update_patients(
-    table: KeyedTable, derive: Callable[[DataFrame], DataFrame], store: Store, version: Version, revised: DataFrame
-) -> None:
-    """Derive ``table`` anew for the patients who gained, lost or changed a stay."""
-    patients = revised.selectExpr("explode(array(patient_id, replaced.patient_id)) AS patient_id").dropna().distinct()
-    kept = STAYS.lookup(store, patients, "patient_id").join(revised, "admission_id", "left_anti")
-    table.replace(version, table.read(store), derive(kept.unionByName(revised.drop("replaced"))), cleared=patients)
+@dataclass(frozen=True)
+class _Timelines:
+    """A batch's ``revised`` stays, and all ``days`` of their patients with how many ``stays`` each has now.
+
+    A day is ``touched`` if it gained, lost or changed a stay.
+    """
+
+    store: Store
+    version: Version
+    revised: DataFrame
+    days: DataFrame
+
+    def stays_on(self, days: DataFrame) -> DataFrame:
+        """The stays of some distinct days as the batch leaves them, with the other columns of their day."""
+        stored = STAYS_BY_DAY.lookup(self.store, days.selectExpr(_DAY)).join(self.revised, "admission_id", "left_anti")
+        stays = stored.drop("day").unionByName(self.revised.select(*ADMISSION_COLUMNS))
+        return stays.join(days, list(CALENDAR.key))
+
+
+def _update_timelines(update: Callable[[_Timelines], None], store: Store, version: Version, revised: DataFrame) -> None:
+    replaced = _replaced(revised)
+    moves = revised.selectExpr(*CALENDAR.key, "1L AS stays").union(replaced.selectExpr(*CALENDAR.key, "-1L"))
+    entries = moves.selectExpr("*", "true AS touched").union(CALENDAR.lookup(store, moves).selectExpr("*", "false"))
+    days = checkpoint(entries.groupBy(*CALENDAR.key).agg(*named(stays="sum(stays)", touched="bool_or(touched)")))
+    filed, unfiled = (stays.selectExpr("*", _DAY) for stays in (revised, replaced))
+    steps = [
+        partial(CALENDAR.replace, store, version, days.where("touched")),
+        partial(STAYS_BY_DAY.replace, store, version, filed, cleared=unfiled),
+        partial(update, _Timelines(store, version, revised, days)),
+    ]
+    run_together(store.spark, steps)
+
+
+def _update_latest_admissions(batch: _Timelines) -> None:
+    last_days = batch.days.groupBy("patient_id").agg(*named(admission_date="max(IF(stays > 0, admission_date, NULL))"))
+    latest = timeline.latest_admissions(batch.stays_on(last_days))
+    LATEST_ADMISSIONS.replace(batch.store, batch.version, latest, cleared=last_days)
+
+
+def _update_alerts(batch: _Timelines) -> None:
+    """An alert depends on the stay before. So a touched day and the next are ``redone``, each with the day before."""
+    in_order = "OVER (PARTITION BY patient_id ORDER BY admission_date)"
+    redone = named(redone=f"touched OR lag(touched, 1, false) {in_order}")
+    occupied = batch.days.where("touched OR stays > 0").select("*", *redone).where("stays > 0")
+    needed = occupied.select(*CALENDAR.key, "redone", *named(needed=f"redone OR lead(redone) {in_order}"))
+    stays = checkpoint(batch.stays_on(needed.where("needed")))
+    judged = stays.where("redone").select("admission_id")
+    alerts = timeline.readmission_alerts(stays).join(judged, "admission_id", "left_semi")
+    ALERTS.replace(batch.store, batch.version, alerts, cleared=judged)
 
 
 def stream_hospital_summary(
@@ -81,15 +135,13 @@ def stream_latest_admission(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep each patient's most recent stay current; if a correction moves it away, the next best takes its place."""
-    update = partial(_update_patients, LATEST_ADMISSIONS, timeline.latest_admissions)
-    messages = _messages(spark, data_dir).where(_IS_PLACED)
-    return LATEST_ADMISSIONS.read(run(messages, partial(_revise_stays, update), output_dir, follow))
+    update = partial(_revise_stays, partial(_update_timelines, _update_latest_admissions))
+    return LATEST_ADMISSIONS.read(run(_messages(spark, data_dir).where(_IS_PLACED), update, output_dir, follow))
 
 
 def stream_readmission_alerts(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep one alert per 30-day readmission, withdrawing those that late messages or corrections undo."""
-    update = partial(_update_patients, ALERTS, timeline.readmission_alerts)
-    messages = _messages(spark, data_dir).where(_IS_PLACED)
-    return ALERTS.read(run(messages, partial(_revise_stays, update), output_dir, follow))
+    update = partial(_revise_stays, partial(_update_timelines, _update_alerts))
+    return ALERTS.read(run(_messages(spark, data_dir).where(_IS_PLACED), update, output_dir, follow))

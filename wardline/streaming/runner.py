@@ -6,7 +6,7 @@ finds version N and does nothing.
 
 No job here uses a watermark, because copies and corrections count however late they come. Streaming state would
 therefore grow for ever, and would send all rows of a hot key to one task. So what has been seen is looked up in the
-stored tables instead, as a MERGE would: a batch scans their keys, and writes only what it changes.
+stored tables instead, as a MERGE would: a batch reads the pages that hold its keys, and writes only what it changes.
 """
 
 from __future__ import annotations

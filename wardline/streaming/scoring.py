@@ -13,9 +13,11 @@ from wardline.ml.bundle import Bundle
 from wardline.operators import decisions, ranking
 from wardline.operators.requests import check_requests
 from wardline.schema import ENCOUNTER_FEATURES
+from wardline.sources.copies import drop_copies, with_address
 from wardline.sources.incremental import AppendTable, KeyedTable, SeenIds
 from wardline.sources.store import Store, Version
 from wardline.sources.tables import DataDir
+from wardline.sources.thresholds import thresholds_in_use
 from wardline.streaming.runner import read_stream, run
 from wardline.streaming.totals import add_to_totals
 
@@ -34,8 +36,16 @@ DAILY_SCORES = KeyedTable(
 )
 
 
+def _requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return with_address(read_stream(spark, data_dir, "scoring_requests"))
+
+
+def _new_requests(store: Store, batch: DataFrame) -> DataFrame:
+    return SEEN.unseen(store, drop_copies(batch, "request_id"))
+
+
 def _answer_new_requests(bundle: Bundle, store: Store, version: Version, batch: DataFrame) -> None:
-    with cached(serving.answer_requests(bundle, SEEN.unseen(store, batch.distinct()))) as answers:
+    with cached(serving.answer_requests(bundle, _new_requests(store, batch))) as answers:
         appends = [
             partial(RESPONSES.append, version, serving.responses(answers)),
             partial(QUARANTINE.append, version, serving.rejections(answers)),
@@ -53,12 +63,12 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer arriving requests with the model loaded at the start; a retry never gets a second answer."""
     answer = partial(_answer_new_requests, serving.load_bundle(spark, data_dir, bundle_dir))
-    store = run(read_stream(spark, data_dir, "scoring_requests").drop("received_at"), answer, output_dir, follow)
+    store = run(_requests(spark, data_dir).drop("received_at"), answer, output_dir, follow)
     return RESPONSES.read(store).select("request_id", "status", "probability", "label")
 
 
 def _log_new_requests(store: Store, version: Version, batch: DataFrame) -> None:
-    entries = check_requests(SEEN.unseen(store, batch.distinct()), ENCOUNTER_FEATURES).select(
+    entries = check_requests(_new_requests(store, batch), ENCOUNTER_FEATURES).select(
         "request_id",
         "status",
         "provided",
@@ -74,7 +84,7 @@ def stream_request_log(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep hourly request counts by status, with how many features the good requests gave and lacked."""
-    store = run(read_stream(spark, data_dir, "scoring_requests"), _log_new_requests, output_dir, follow)
+    store = run(_requests(spark, data_dir), _log_new_requests, output_dir, follow)
     return HOURLY_REQUESTS.read(store).selectExpr(
         *HOURLY_REQUESTS.key, "requests", "provided / requests AS mean_provided", "missing / requests AS mean_missing"
     )
@@ -82,15 +92,19 @@ def stream_request_log(
 
 def _store_changed_days(store: Store, version: Version, days: DataFrame) -> None:
     with cached(days):
-        DAILY_SCORES.replace(version, DAILY_SCORES.read(store), days)
+        DAILY_SCORES.replace(store, version, days)
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    thresholds_dir: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each model's daily confusion counts and Brier score current. Its state is one row per model and day."""
     scores = ranking.labelled(read_stream(spark, data_dir, "risk_scores"))
-    counts = decisions.confusion_counts(decisions.threshold_by_model())
+    counts = decisions.confusion_counts(decisions.threshold_by_model(thresholds_in_use(spark, thresholds_dir)))
     days = scores.groupBy("model_name", *named(day="date(scored_at)")).agg(
         *named(**counts, brier="avg((y_proba - y_true) * (y_proba - y_true))")
     )

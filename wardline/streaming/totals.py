@@ -13,7 +13,6 @@ from wardline.sources.store import Store, Version
 def add_to_totals(table: KeyedTable, store: Store, version: Version, amounts: DataFrame) -> None:
     """Add ``amounts``, which may be negative, to the sums of their keys. Other keys aren't written."""
     sums = named(**{name: f"sum({name})" for name in table.columns if name not in table.key})
-    current = table.read(store)
     changes = amounts.groupBy(*table.key).agg(*sums)
-    before = join_null_safe(current, changes.select(*table.key), table.key, "left_semi")
-    table.replace(version, current, before.unionByName(changes).groupBy(*table.key).agg(*sums))
+    before = join_null_safe(table.read(store), changes.select(*table.key), table.key, "left_semi")
+    table.replace(store, version, before.unionByName(changes).groupBy(*table.key).agg(*sums))
