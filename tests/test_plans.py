@@ -7,7 +7,7 @@ import pytest
 from wardline.ml.serving import load_bundle
 from wardline.operators import outcomes as outcome_operators
 from wardline.operators import quality
-from wardline.plans import exploration, features, outcomes
+from wardline.plans import evaluation, exploration, features, outcomes, scoring
 from wardline.sources.tables import read_encounters
 
 
@@ -16,6 +16,34 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def executed_plan(rows):
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "job", [evaluation.roc_auc, outcomes.hospital_scorecard, outcomes.readmission_chains, outcomes.consistent_timeline]
+)
+def test_sliced_windows_scan_their_table_once(spark, awkward, as_if_large, job):
+    plan = executed_plan(job(spark, awkward))
+    assert "_slice" in plan and plan.count("FileScan") == 1
+
+
+def test_isotonic_pooling_is_not_repeated_by_the_result(spark, awkward, as_if_large):
+    assert "Arrow" not in executed_plan(evaluation.isotonic_calibration(spark, awkward))
+
+
+def test_group_diagnostics_shuffle_each_table_once(spark, awkward, as_if_large):
+    plan = executed_plan(evaluation.group_diagnostics(spark, awkward, min_rows=1))
+    assert plan.count("hashpartitioning(encounter_id") == 2
+
+
+@pytest.mark.parametrize("job", [scoring.validate_requests, scoring.expand_requests])
+def test_request_bodies_are_no_shuffle_key(spark, sample, as_if_large, capsys, job):
+    [keys] = re.findall(r"hashpartitioning\(.*", plan_of(job(spark, sample), capsys))
+    assert "request_id" in keys and "body" not in keys
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample, capsys):
     assert "ReadSchema: struct<readmitted:string>" in plan_of(exploration.status_counts(spark, sample), capsys)
     assert "EqualTo(hospital,North)" in plan_of(outcomes.hospital_summary(spark, sample, "North"), capsys)

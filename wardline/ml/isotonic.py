@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wardline.execution import checkpoint, staged
 from wardline.operators.ordered import SLICE, SlicedWindow, max_before
 from wardline.operators.ranking import BY_MODEL, tally
 
-_FAN_IN = 32
-_BLOCK_SCHEMA = "model_name string, part int, y_proba double, n bigint, positives bigint"
+
+def _pool_adjacent_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge sorted blocks until the rates of each ``part`` rise strictly. A block is known by its lowest score.
+
+    Only the pooled blocks are kept from batch to batch. Their rates are distinct fractions, so n rows leave no more
+    than about n^(2/3) of them.
+    """
+    pooled = []
+    for batch in batches:
+        blocks = pa.concat_batches([*pooled, batch])
+        parts, n, positives = (blocks[name].to_numpy() for name in ("part", "n", "positives"))
+        places = np.arange(len(blocks))
+        while not (starts := (np.diff(positives / n, prepend=-1) > 0) | (np.diff(parts[places], prepend=0) != 0)).all():
+            firsts = np.flatnonzero(starts)
+            places, n, positives = places[firsts], np.add.reduceat(n, firsts), np.add.reduceat(positives, firsts)
+        pooled = [pa.record_batch([*blocks.take(places).columns[:-2], n, positives], schema=blocks.schema)]
+    yield from pooled
 
 
-def _pool_adjacent_violators(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks until their rates rise strictly. A block is known by its lowest score."""
-    ordered = blocks.sort_values("y_proba")
-    pooled: list[tuple[float, int, int]] = []
-    for start, n, positives in zip(*(ordered[name].tolist() for name in ("y_proba", "n", "positives"))):
-        while pooled and pooled[-1][2] * n >= positives * pooled[-1][1]:
-            start, lower_n, lower_positives = pooled.pop()
-            n, positives = n + lower_n, positives + lower_positives
-        pooled.append((start, n, positives))
-    result = pd.DataFrame(pooled, columns=["y_proba", "n", "positives"])
-    return result.assign(model_name=blocks["model_name"].iloc[0], part=blocks["part"].iloc[0] // _FAN_IN)
+def _pooled(blocks: DataFrame, *parts: str) -> DataFrame:
+    keyed = blocks.selectExpr(f"xxhash64({', '.join(parts)}) AS part", "model_name", "y_proba", "n", "positives")
+    in_order = keyed.repartition("part").sortWithinPartitions("part", "y_proba")
+    return in_order.mapInArrow(_pool_adjacent_violators, keyed.schema)
 
 
 def isotonic_calibration(scores: DataFrame) -> DataFrame:
     """One row per model and distinct score, with its number of rows ``n`` and its ``calibrated`` probability.
 
-    Pooling gives the same answer in any order. So each slice of the score range is pooled by its own task, which
-    leaves few blocks, and neighbouring slices are then pooled in a tree.
+    Pooling gives the same answer in any order. So each slice of the score range is pooled on its own, which leaves
+    few blocks, and those of each model are then pooled together.
     """
-    window = SlicedWindow.fitted_to(scores, BY_MODEL, ["y_proba"])
-    points = tally(scores)
-    blocks = window.with_slice(points).withColumnRenamed(SLICE, "part")
-    parts = window.slices
-    while True:
-        blocks = blocks.groupBy("model_name", "part").applyInPandas(_pool_adjacent_violators, _BLOCK_SCHEMA)
-        if parts == 1:
-            break
-        parts = (parts - 1) // _FAN_IN + 1
-
-    starts = blocks.selectExpr("model_name", "y_proba", "positives / n AS rate")
-    marked = points.join(starts, ["model_name", "y_proba"], "left")
-    filled = window.apply(marked, rate_below=max_before("rate"))
+    points = staged(tally(scores))
+    window = SlicedWindow.fitted_to(points, BY_MODEL, ["y_proba"])
+    blocks = _pooled(window.with_slice(points), "model_name", SLICE) if window.cuts else points
+    starts = checkpoint(_pooled(blocks, "model_name").selectExpr("model_name", "y_proba", "positives / n AS rate"))
+    filled = window.apply(points.join(starts, ["model_name", "y_proba"], "left"), rate_below=max_before("rate"))
     return filled.selectExpr("model_name", "y_proba", "n", "coalesce(rate, rate_below) AS calibrated")

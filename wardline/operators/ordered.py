@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import input_bytes
+from wardline.execution import input_bytes, shared_shuffle
 from wardline.functions.sql import constant, literals, named
 from wardline.operators.keyed import join_null_safe
 
@@ -125,11 +125,6 @@ class SlicedWindow:
         sizes = Counter(position[0] for position in sample)
         return cls(keys, order, [cut for cut in dict.fromkeys(sample[stride::stride]) if sizes[cut[0]] > stride])
 
-    @property
-    def slices(self) -> int:
-        """All slice numbers are below this."""
-        return len(self.cuts) + 2 if self.cuts else 1
-
     @property
     def _is_hot(self) -> str:
         return f"{_position(self.keys, self.order)['owner']} IN ({literals(sorted({cut[0] for cut in self.cuts}))})"
@@ -152,7 +147,7 @@ class SlicedWindow:
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``SLICE`` may stay behind, so that a second call reuses the first's shuffle."""
         if self.cuts and SLICE not in rows.columns:
-            rows = self.with_slice(rows)
+            rows = shared_shuffle(self.with_slice(rows), *self.keys, SLICE)
         parts = [*self.keys, SLICE] if self.cuts else self.keys
         local = {f"_local_{name}": each.over(each.value, parts, self.order) for name, each in measures.items()}
         windowed = rows.select("*", *named(**local))
