@@ -6,11 +6,16 @@ import pytest
 
 from tests.support.faults import stopped_at_commit
 from tests.support.tables import add_file, assert_matches_sql, assert_rows, stored_rows
-from wardline.plans import admissions, admissions_sql, outcomes
+from wardline.plans import admissions, admissions_sql, outcomes, quality
 from wardline.sources.tables import read_table
 
 day = dt.date.fromisoformat
 
+REJECTED_MESSAGES = f"""
+SELECT DISTINCT feed.*, status FROM admission_feed feed
+JOIN ({admissions_sql.VALIDATE_ADMISSION_FEED}) USING (message_id) WHERE status <> 'ok'
+"""
+
 
 @pytest.fixture
 def ward(tmp_path):
@@ -100,12 +105,39 @@ def test_late_and_replayed_messages_never_undo_newer_ones(spark, awkward, tmp_pa
                 admissions.upsert_admissions(spark, folders, tmp_path / "stored")
         merged = admissions.upsert_admissions(spark, folders, tmp_path / "stored")
     assert_matches_sql(merged, awkward, admissions_sql.UPSERT_ADMISSIONS)
+    admissions.relabel_outcomes(spark, awkward, tmp_path / "stored")
+    assert_matches_sql(read_table(spark, tmp_path / "stored", "quarantine"), awkward, REJECTED_MESSAGES)
 
 
 def test_rejected_messages_are_quarantined_unchanged(spark, awkward, tmp_path):
     admissions.validate_admission_feed(spark, awkward, tmp_path)
-    rejected = f"""
-        SELECT DISTINCT feed.*, status FROM admission_feed feed
-        JOIN ({admissions_sql.VALIDATE_ADMISSION_FEED}) USING (message_id) WHERE status <> 'ok'
-    """
-    assert_matches_sql(read_table(spark, tmp_path, "quarantine"), awkward, rejected)
+    assert_matches_sql(read_table(spark, tmp_path, "quarantine"), awkward, REJECTED_MESSAGES)
+
+
+def test_double_entries_and_impossible_dates_beside_a_hot_patient(spark, tmp_path, as_if_large):
+    born, start = day("1980-05-05"), day("2020-01-10")
+    # Made-up people: the first two are one person, and neither an accent nor a lacking name matches.
+    names = [("Éva", "Example"), (" éVA ", "EXAMPLE"), ("Eva", "Example"), (" ", "Example"), (" ", "Example")]
+    add_file(tmp_path, "patients", [(number, *name, born, "F") for number, name in enumerate(names, 1)])
+    stays = [(1, 2, start, None, "North"), (2, 1, start, None, " NORTH"), (3, 3, start, None, "North")]
+    stays += [(4, 3, start, None, ""), (5, 3, start, None, None), (6, 9, start, day("2020-01-07"), None)]
+    stays += [(7, 3, day("1980-05-04"), day("1980-05-02"), None), (8, 3, born, born, None)]
+    stays += [(number, 4, start, start, None) for number in range(100, 400)]
+    add_file(tmp_path, "admissions", [(*stay[:4], "Recovered", stay[4]) for stay in stays])
+    doubles = [("patients", 2, 1, 2), ("admissions", 2, 1, 2), *(("admissions", n, 100, 300) for n in range(101, 400))]
+    assert_rows(quality.dq_duplicate_stays(spark, tmp_path), doubles)
+    broken = [(6, "discharge_before_admission", 3), (7, "discharge_before_admission", 2)]
+    broken += [(7, "admission_before_birth", 1)]
+    assert_rows(quality.dq_impossible_dates(spark, tmp_path).select("admission_id", "rule", "days_early"), broken)
+
+
+def test_the_time_to_readmission_counts_a_patient_who_is_not_back(spark, ward):
+    add_file(ward, "diagnoses", [(9, 4, "I50", True)])
+    assert_rows(outcomes.time_to_readmission(spark, ward), [("I50", 30, 3, 1, 1 / 3), ("I50", 31, 2, 1, 2 / 3)])
+
+
+def test_the_census_has_every_day_since_a_hospital_opened(spark, ward):
+    days = outcomes.hospital_daily_census(spark, ward).where("hospital <> 'North'").sort("hospital", "day").collect()
+    assert tuple(days[0]) == ("South", day("2023-03-09"), 1, 0, 1, 1)
+    assert [row[2:] for row in days[1:6]] == [(1, 0, 1, 0), (0, 0, 1, 0), (0, 0, 1, 0), (0, 1, 0, 0), (0, 0, 0, 0)]
+    assert len(days) == 2 + (day("2023-03-09") - day("2020-02-28")).days

@@ -51,6 +51,10 @@ SQL_OF_JOB = {
     outcomes.readmission_chains: outcomes_sql.READMISSION_CHAINS,
     outcomes.patient_history: outcomes_sql.PATIENT_HISTORY,
     outcomes.consistent_timeline: outcomes_sql.CONSISTENT_TIMELINE,
+    outcomes.time_to_readmission: outcomes_sql.TIME_TO_READMISSION,
+    outcomes.hospital_daily_census: outcomes_sql.HOSPITAL_DAILY_CENSUS,
+    quality.dq_duplicate_stays: quality_sql.DUPLICATE_STAYS,
+    quality.dq_impossible_dates: quality_sql.IMPOSSIBLE_DATES,
     quality.dq_orphans: quality_sql.ORPHANS,
     quality.dq_primary_count: quality_sql.PRIMARY_COUNT,
     quality.dq_overlapping_stays: quality_sql.OVERLAPPING_STAYS,
@@ -86,6 +90,7 @@ SQL_OF_JOB = {
     evaluation.group_diagnostics: evaluation_sql.GROUP_DIAGNOSTICS,
     evaluation.monthly_model_performance: evaluation_sql.MONTHLY_MODEL_PERFORMANCE,
     evaluation.risk_level_outcomes: evaluation_sql.RISK_LEVEL_OUTCOMES,
+    evaluation.saved_threshold_evaluation: evaluation_sql.SAVED_THRESHOLD_EVALUATION,
     scoring.score_encounters: scoring_sql.SCORE_ENCOUNTERS,
     admission_streams.stream_hospital_summary: final_tables_sql.HOSPITAL_SUMMARY,
     admission_streams.stream_latest_admission: final_tables_sql.LATEST_ADMISSION,

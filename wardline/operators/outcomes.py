@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardline.execution import broadcast_if_small, checkpoint
 from wardline.functions.rates import percent
 from wardline.functions.sql import literal, named
 from wardline.operators.keyed import join_null_safe
-from wardline.operators.timeline import DIED, STAY_DAYS, with_readmission_flags
+from wardline.operators.timeline import DIED, STAY_DAYS, follow_ups, with_readmission_flags
 
 _SALTS = 64
 
@@ -67,6 +68,19 @@ def readmission_kpis(admissions: DataFrame) -> DataFrame:
     )
 
 
+def time_to_readmission(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Per primary code, the Kaplan-Meier share of patients who are back by each day on which one returns.
+
+    Patients who haven't returned count for as long as they were followed. The windows see one row per day.
+    """
+    followed = _with_primary_codes(follow_ups(admissions), diagnoses)
+    per_day = followed.groupBy("icd_code", "days").agg(*named(ended="count(*)", readmitted="count_if(returned)"))
+    at_risk = named(at_risk="sum(ended) OVER (PARTITION BY icd_code ORDER BY days DESC)")
+    steps = per_day.select("icd_code", "days", *at_risk, "readmitted").where("readmitted > 0")
+    still_out = F.product(F.expr("1 - readmitted / at_risk")).over(Window.partitionBy("icd_code").orderBy("days"))
+    return steps.withColumn("readmitted_share", 1 - still_out)
+
+
 def hospital_summary(admissions: DataFrame, hospital: str, ignore_case: bool = False) -> DataFrame:
     """Volume and mortality of one hospital; no row if it has no stay."""
     name = literal(hospital)

@@ -156,3 +156,38 @@ def with_typed_dates(messages: DataFrame) -> DataFrame:
     """Turn the two date texts of admission messages into dates, null where they aren't real yyyy-MM-dd dates."""
     dates = ("admission_date", "discharge_date")
     return messages.selectExpr(*(f"{iso_date(name)} AS {name}" if name in dates else name for name in messages.columns))
+
+
+def _later_entries(rows: DataFrame, table: str) -> DataFrame:
+    """The rows that equal one with a lower ``row_id`` in all other columns, null being equal to null."""
+    keys = rows.drop("row_id").columns
+    groups = rows.groupBy(*keys).agg(*named(original_id="min(row_id)", group_size="count(*)")).where("group_size > 1")
+    later = join_null_safe(rows, groups, keys).where("row_id <> original_id")
+    return later.selectExpr(f"{literal(table)} AS table_name", "row_id", "original_id", "group_size")
+
+
+def double_entries(patients: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The people and the stays that were entered again under a new id, each with its original's id.
+
+    A person is both names and a birth date, all given. A stay is a person, both dates and a hospital. Text is compared
+    in lower case and without spaces around it.
+    """
+    folded = {name: f"lower(trim({name}))" for name in ("first_name", "last_name")}
+    people = patients.select(*named(row_id="patient_id", **folded), "birth_date")
+    twins = _later_entries(people.where("first_name <> '' AND last_name <> '' AND birth_date IS NOT NULL"), "patients")
+    resolved = admissions.join(twins.selectExpr("row_id AS patient_id", "original_id"), "patient_id", "left")
+    stay = named(row_id="admission_id", person="nvl(original_id, patient_id)", hospital="lower(trim(hospital))")
+    return twins.union(_later_entries(resolved.select(*stay, "admission_date", "discharge_date"), "admissions"))
+
+
+def impossible_dates(patients: DataFrame, admissions: DataFrame) -> DataFrame:
+    """One row per stay and broken ``rule``, with the ``days_early`` by which a date precedes one it must follow."""
+    rules = {
+        "discharge_before_admission": "datediff(admission_date, discharge_date)",
+        "admission_before_birth": "datediff(birth_date, admission_date)",
+    }
+    gaps = ", ".join(f"{literal(rule)}, {days}" for rule, days in rules.items())
+    dated = admissions.join(patients.select("patient_id", "birth_date"), "patient_id", "left")
+    broken = dated.selectExpr("*", f"stack({len(rules)}, {gaps}) AS (rule, days_early)").where("days_early > 0")
+    dates = ("birth_date", "admission_date", "discharge_date")
+    return broken.select("admission_id", "rule", "patient_id", *dates, "days_early")

@@ -25,6 +25,11 @@ def _by_patient(admissions: DataFrame) -> SlicedWindow:
     return SlicedWindow.fitted_to(admissions, ["patient_id"], STAY_ORDER)
 
 
+def last_admission_day(admissions: DataFrame) -> str:
+    """The day up to which a table is known to be complete, as a literal; null for an empty one."""
+    return f"date({literal(admissions.selectExpr('max(admission_date)').first()[0])})"
+
+
 def latest_admissions(admissions: DataFrame) -> DataFrame:
     """Each patient's most recent stay, with all its columns."""
     return last_per_key(admissions, "patient_id", STAY_ORDER)
@@ -54,6 +59,14 @@ def with_readmission_flags(admissions: DataFrame) -> DataFrame:
     )
 
 
+def follow_ups(admissions: DataFrame) -> DataFrame:
+    """Per live discharge, the ``days`` until the patient ``returned``, or else until the table's last admission."""
+    end = f"nvl(next_admission_date, {last_admission_day(admissions)})"
+    followed = with_next_admission(admissions.drop("hospital")).where(f"NOT {DIED} AND discharge_date <= {end}")
+    figures = named(days=f"datediff({end}, discharge_date)", returned="next_admission_date IS NOT NULL")
+    return followed.select("admission_id", *figures)
+
+
 def readmission_alerts(admissions: DataFrame) -> DataFrame:
     """One row per stay that starts within 30 days of the live discharge just before it."""
     returns = with_next_admission(admissions).where(f"NOT {DIED} AND days_between BETWEEN 0 AND {READMISSION_DAYS}")

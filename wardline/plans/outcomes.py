@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.execution import cached
 from wardline.functions.sql import literal, named
-from wardline.operators import outcomes, timeline
+from wardline.operators import census, outcomes, timeline
 from wardline.sources.store import Store
 from wardline.sources.tables import DataDir, read_table
 
@@ -92,6 +92,16 @@ def readmission_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFram
     return outcomes.readmission_by_diagnosis(*_admissions_and_diagnoses(spark, data_dir))
 
 
+def time_to_readmission(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Per primary diagnosis, the chance of being back by each day after discharge, counting those not yet back."""
+    return outcomes.time_to_readmission(*_admissions_and_diagnoses(spark, data_dir))
+
+
+def hospital_daily_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each hospital's admissions, discharges and occupied beds on every day, which shows its peak load."""
+    return census.daily_census(_admissions(spark, data_dir))
+
+
 def monthly_outcome_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volume, mortality, length of stay and readmissions per month of admission."""
     return outcomes.monthly_trend(_admissions(spark, data_dir))

@@ -163,3 +163,31 @@ UNION ALL SELECT 'readmission', NULL, NULL, readmitted_30d_pct FROM ({READMISSIO
 UNION ALL SELECT 'latest', NULL, NULL, count(*) FROM ({LATEST_ADMISSION})
 UNION ALL SELECT 'hospital', hospital, NULL, mortality_rate_pct FROM ({HOSPITAL_SUMMARY})
 """
+
+TIME_TO_READMISSION = f"""
+WITH followed AS (
+    SELECT icd_code, next_admission_id IS NOT NULL AS returned,
+        (coalesce(next_admission_date, (SELECT max(admission_date) FROM admissions)) - discharge_date)::INT AS days
+    FROM {_LINKED} JOIN diagnoses USING (admission_id) WHERE is_primary AND outcome <> 'Deceased'
+), steps AS (
+    SELECT DISTINCT icd_code, days, count(*) OVER (PARTITION BY icd_code ORDER BY days DESC) AS at_risk,
+        count(*) FILTER (returned) OVER (PARTITION BY icd_code, days) AS readmitted
+    FROM followed WHERE days >= 0
+)
+SELECT *, 1 - product(1 - readmitted / at_risk) OVER (PARTITION BY icd_code ORDER BY days) AS readmitted_share
+FROM steps WHERE readmitted > 0
+"""
+
+HOSPITAL_DAILY_CENSUS = """
+WITH stays AS (SELECT * FROM admissions WHERE (discharge_date < admission_date) IS NOT TRUE),
+spans AS (SELECT hospital AS name, min(admission_date) AS opening FROM stays GROUP BY 1),
+days AS (
+    SELECT name, unnest(generate_series(opening, (SELECT max(admission_date) FROM stays), INTERVAL 1 DAY))::DATE AS day
+    FROM spans
+)
+SELECT name AS hospital, day, count(*) FILTER (admission_date = day) AS admitted,
+    count(*) FILTER (discharge_date = day) AS discharged,
+    count(*) FILTER (discharge_date > day OR discharge_date IS NULL) AS occupied,
+    count(*) FILTER (discharge_date IS NULL) AS open_stays
+FROM days JOIN stays ON hospital IS NOT DISTINCT FROM name AND admission_date <= day GROUP BY name, day
+"""

@@ -37,6 +37,16 @@ def dq_after_death(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return timeline.stays_after_death(read_table(spark, data_dir, "admissions"))
 
 
+def dq_duplicate_stays(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """People and stays that were entered twice under different ids, which distort every readmission rate."""
+    return quality.double_entries(read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "admissions"))
+
+
+def dq_impossible_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Stays that end before they start, or start before the patient was born."""
+    return quality.impossible_dates(read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "admissions"))
+
+
 def dq_accepted_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Genders and outcomes outside their declared lists, with how often each occurs."""
     counts = (

@@ -65,3 +65,29 @@ COLUMN_RULES = " UNION ALL ".join(
         count(*) AS rows_checked, {violations.format(column)} AS violations FROM {table}"""
     for table, column, rule, violations in _CHECKS
 )
+
+DUPLICATE_STAYS = """
+WITH people AS (
+    SELECT patient_id, min(patient_id) OVER person AS original_id, count(*) OVER person AS group_size
+    FROM patients WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> '' AND birth_date IS NOT NULL
+    WINDOW person AS (PARTITION BY lower(trim(first_name, ' ')), lower(trim(last_name, ' ')), birth_date)
+), entries AS (
+    SELECT 'patients' AS table_name, patient_id AS row_id, original_id, group_size FROM people
+    UNION ALL
+    SELECT 'admissions', admission_id, min(admission_id) OVER stay, count(*) OVER stay
+    FROM admissions LEFT JOIN people USING (patient_id)
+    WINDOW stay AS (
+        PARTITION BY coalesce(original_id, patient_id), admission_date, discharge_date, lower(trim(hospital, ' '))
+    )
+)
+SELECT * FROM entries WHERE row_id <> original_id
+"""
+
+IMPOSSIBLE_DATES = """
+SELECT * FROM (
+    SELECT admission_id, unnest(['discharge_before_admission', 'admission_before_birth']) AS rule,
+        patient_id, birth_date, admission_date, discharge_date,
+        unnest([admission_date - discharge_date, birth_date - admission_date])::INT AS days_early
+    FROM admissions LEFT JOIN patients USING (patient_id)
+) WHERE days_early >= 1
+"""
