@@ -63,6 +63,13 @@ class InputLayout:
     code_starts: np.ndarray
     input_of_code: np.ndarray
 
+    @property
+    def columns(self) -> np.ndarray:
+        """For each input, the encoded column that it comes from."""
+        columns, codes = np.arange(self.width + 1), np.arange(len(self.input_of_code))
+        columns[self.input_of_code] = len(self.medians) + np.searchsorted(self.code_starts, codes, "right") - 1
+        return columns[:-1]
+
     def filled_numbers(self, encoded: np.ndarray) -> np.ndarray:
         numbers = encoded[:, : len(self.medians)]
         return np.where(np.isnan(numbers), self.medians, numbers)
