@@ -90,34 +90,44 @@ def test_a_correction_withdraws_its_alert(spark, tmp_path):
 
 
 @pytest.fixture
-def bytes_read(spark):
-    """A count of the bytes read from files. Pages are small, so that a small table has as many as a large one."""
-    settings = {"parquet.page.row.count.limit": "500", "parquet.hadoop.vectored.io.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem
-    yield lambda: sum(each.getBytesRead() for each in file_system.getAllStatistics())
-    for name in settings:
-        spark.conf.unset(name)
+def small_pages(spark):
+    """Give a small table as many Parquet pages as a large one has."""
+    spark.conf.set("parquet.page.row.count.limit", "500")
+    yield
+    spark.conf.unset("parquet.page.row.count.limit")
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet reader decodes for a query."""
+
+    def below(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
 @pytest.mark.parametrize("job", [admissions.stream_latest_admission, admissions.stream_readmission_alerts])
-def test_a_small_batch_reads_little_of_a_large_store(spark, tmp_path, bytes_read, job):
+def test_a_small_batch_reads_little_of_a_large_store(spark, tmp_path, monkeypatch, small_pages, job):
     date = "string(date_add(DATE'2018-01-01', pmod(hash(id), 2000)))"
-    spark.range(300_000).selectExpr(
+    spark.range(200_000).selectExpr(
         *("id AS message_id", "TIMESTAMP_NTZ'2025-01-01' AS sent_at", "id AS admission_id"),
         *("IF(id % 3 = 0, 0, pmod(hash(id, 1), 50000)) AS patient_id", f"{date} AS admission_date"),
         *(f"{date} AS discharge_date", "'Recovered' AS outcome", "md5(string(id)) AS hospital"),
     ).write.parquet(str(tmp_path / "admission_feed.parquet"))
     job(spark, tmp_path, tmp_path / "store")
-    stored = sum(path.stat().st_size for path in (tmp_path / "store").rglob("part-*"))
 
     late_and_new = [(3, "2019-06-01"), (400_000, "2023-06-25")]
     sent = dt.datetime(2025, 2, 1)
     add_file(tmp_path, "admission_feed", [(10**6 + n, sent, n, 0, day, day, None, None) for n, day in late_and_new])
-    before = bytes_read()
+    current, reads = KeyedTable._current, []
+    monkeypatch.setattr(KeyedTable, "_current", lambda *arguments: reads.append(current(*arguments)) or reads[-1])
     result = job(spark, tmp_path, tmp_path / "store")
-    assert 0 < bytes_read() - before < stored / 10
+    assert 0 < sum(rows_scanned(rows) for rows in reads if rows is not result) < 15_000
     assert_matches_sql(result, tmp_path, STREAMS[job][1])
 
 
