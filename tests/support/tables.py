@@ -50,7 +50,7 @@ def query(folder: Path, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        if path.stem in SCHEMAS:
+        if path.stem in (*SCHEMAS, "documents"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
