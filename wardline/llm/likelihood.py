@@ -30,9 +30,11 @@ from wardline.ml.arrays import scramble
 
 ORDER = 3
 
+# Nearly all counts are small and travel as one byte. This value says that the count is the next large one.
+_LARGE = 255
 _BLOCKS = "doc_ids array<bigint>, learned array<boolean>, lengths array<bigint>, tokens binary, word_keys binary"
 _QUESTIONS = "block bigint, shard bigint, keys binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, all_counts bigint, all_keys bigint"
+_ANSWERS = "block bigint, shard bigint, counts binary, large_counts binary, all_counts bigint, all_keys bigint"
 _SCORES = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -87,6 +89,21 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
         yield pa.record_batch(address | cells)
 
 
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    is_large = counts >= _LARGE
+    return {
+        "counts": ragged.to_binary(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large_counts": ragged.to_binary(counts[is_large], ragged.bounds_of(is_large)[bounds]),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    small, bounds = ragged.from_binary(rows["counts"])
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = ragged.from_binary(rows["large_counts"], np.int64)[0]
+    return counts, bounds
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     """The corpus count of every key asked. The first row also has the sum and number of the shard's seen n-grams."""
     asked, bounds = ragged.from_binary(questions["keys"], np.uint64)
@@ -95,7 +112,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     predicted, is_first = counts[keys != BEGIN], np.arange(questions.num_rows) == 0
     totals = {"all_counts": is_first * predicted.sum(), "all_keys": is_first * np.count_nonzero(predicted)}
     address = {name: questions[name] for name in ("block", "shard")}
-    return pa.table(address | {"counts": ragged.to_binary(counts[places], bounds)} | totals)
+    return pa.table(address | _pack_counts(counts[places], bounds) | totals)
 
 
 def _seen_ngrams(block: _Block, counts_by_order: list[np.ndarray]) -> Iterator[Ngrams]:
@@ -115,7 +132,7 @@ def _seen_ngrams(block: _Block, counts_by_order: list[np.ndarray]) -> Iterator[N
 def _score_block(rows: pa.Table, order: int, smoothing: Smoothing, tokens: int, distinct: int) -> pa.Table:
     """Score a block's texts, given its own row and the answers to it."""
     rows = rows.sort_by([("order", "ascending"), ("shard", "ascending")])
-    block, (counts, bounds) = _Block.decode(rows.slice(0, 1)), ragged.from_binary(rows["counts"], np.int64)
+    block, (counts, bounds) = _Block.decode(rows.slice(0, 1)), _unpack_counts(rows)
     by_key, *higher = np.split(counts, bounds[np.searchsorted(rows["order"].to_numpy(), np.arange(2, order + 1))])
     word_counts = by_key[np.unique(block.word_keys, return_inverse=True)[1]]
     unigram = smoothing.unigram(word_counts, tokens, distinct)
