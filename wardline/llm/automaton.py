@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 
 # The word numbers that frame each text, and the state of the empty history.
 BEGIN, END = 0, 1
@@ -53,11 +54,11 @@ class Ngrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Automaton:
-    """Arcs are sorted by ``labels``, which are state * ``alphabet`` + word. Weights are log10 probabilities."""
+    """Arcs are hashed by ``labels``, which are state * ``alphabet`` + word. Weights are log10 probabilities."""
 
     order: int
     alphabet: int
-    labels: np.ndarray
+    labels: pd.Index
     targets: np.ndarray
     weights: np.ndarray
     failure_targets: np.ndarray
@@ -89,17 +90,15 @@ class Automaton:
         # The longest n-grams are no histories, so their arcs lead to their suffixes.
         arcs.append(arcs_to(shorter))
         labels, targets, weights = map(np.concatenate, zip(*arcs))
-        rising = np.argsort(labels)
         failure_arcs = map(np.concatenate, zip(*failures))
-        return cls(len(arcs), alphabet, labels[rising], targets[rising], weights[rising], *failure_arcs)
+        return cls(len(arcs), alphabet, pd.Index(labels), targets, weights, *failure_arcs)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state, failing until an arc takes it. Gives the new states and the weights paid."""
         states, paid, waiting = states.astype(np.int64), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self.alphabet + words[waiting]
-            arcs = np.searchsorted(self.labels, wanted, "right") - 1
-            found = self.labels[arcs] == wanted
+            arcs = self.labels.get_indexer(states[waiting] * self.alphabet + words[waiting])
+            found = arcs >= 0
             taken, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             paid[taken] += self.weights[arcs]
             states[taken] = self.targets[arcs]

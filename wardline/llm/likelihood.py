@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -43,7 +43,8 @@ def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.split(pc.ascii_lower(docs["text"]))
     frames = np.column_stack([words.bounds[:-1], words.bounds[1:]]).ravel()
     tokens = np.insert(words.ids + 2, frames, np.tile([BEGIN, END], docs.num_rows)).astype("<i4")
-    word_keys = np.array([BEGIN, END, *map(xxhash.xxh64_intdigest, words.distinct.to_pylist())], np.uint64)
+    hashes = map(xxhash.xxh64_intdigest, words.distinct.to_numpy(zero_copy_only=False))
+    word_keys = np.array([BEGIN, END, *hashes], np.uint64)
     per_text = {"doc_ids": docs["doc_id"], "learned": docs["learned"], "lengths": pa.array(np.diff(words.bounds) + 2)}
     lists = {name: pa.ListArray.from_arrays([0, docs.num_rows], values) for name, values in per_text.items()}
     packed = pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
@@ -70,8 +71,10 @@ class _Block:
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Where in the stream each n-gram of a text ends, and its key."""
         ends = ragged.ranges(self.bounds[:-1] + order - 1, np.maximum(np.diff(self.bounds) - order + 1, 0))
-        words = (self.word_keys[self.tokens[ends - back]] for back in reversed(range(order)))
-        return ends, reduce(lambda keys, word: scramble(keys) ^ word, words)
+        keys = words = self.word_keys.take(self.tokens)
+        for later in range(1, order):
+            keys = scramble(keys[:-1]) ^ words[later:]
+        return ends, keys[ends - (order - 1)]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
