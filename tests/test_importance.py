@@ -38,14 +38,21 @@ def assert_exact(spark, folder, found):
     table, ids = training_table(folder), read_distinct_encounters(spark, folder).select("encounter_id")
     dealt = importance.deal(ids, len(table), 42).sort("deck", "draw").toPandas()
     table, decks = table.loc[dealt.encounter_id], dealt.groupby("deck").indices
-    terms = terms_of(table, read_weights(folder))
-    baseline = average_precision(table.label, sum(terms.values()))
-    for column, name in enumerate((*ENCOUNTER_FEATURES.numbers, *ENCOUNTER_FEATURES.texts)):
+    weights, names = read_weights(folder), (*ENCOUNTER_FEATURES.numbers, *ENCOUNTER_FEATURES.texts)
+
+    def precision(parts):
+        # Weights have few digits, so the order of adding them decides whether some scores tie.
+        log_odds = sum((parts[name] for name in names), weights.get(("__INTERCEPT__", "__VALUE__"), 0))
+        return average_precision(table.label, 1 / (1 + np.exp(-log_odds)))
+
+    terms = terms_of(table, weights)
+    baseline = precision(terms)
+    for column, name in enumerate(names):
         drops = []
         for repeat in range(10):
             donors = [rows[importance.donors(len(rows), 42, deck, column, repeat)] for deck, rows in decks.items()]
             shuffled = terms | {name: terms[name][np.concatenate(donors)]}
-            drops.append(baseline - average_precision(table.label, sum(shuffled.values())))
+            drops.append(baseline - precision(shuffled))
         assert found[name][1:] == pytest.approx((baseline, np.mean(drops), np.std(drops)), abs=1e-9)
 
 

@@ -1,7 +1,7 @@
 """Stored tables that grow or change a batch at a time, at a cost that follows the batch and not the table.
 
-Their files are sorted by the id that they are looked up by. A lookup pushes narrow ranges of ids into the scan, so
-Parquet reads only the pages that hold them.
+Each part is sorted, across its files, by the id that it is looked up by. A lookup pushes narrow ranges of ids into the
+scan, so Parquet reads only the pages that hold them.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ class SeenIds(StoredTable):
     def add(self, store: Store, version: Version, rows: DataFrame) -> None:
         """Record the keys of distinct, unseen ``rows``."""
         keys = self._scan(store.spark, store.merged_into(version)).union(rows.select(*self.columns))
-        version.write_table(self.name, keys.sortWithinPartitions(*self.columns))
+        version.write_table(self.name, keys.sort(*self.columns))
 
 
 @dataclass(frozen=True)
@@ -141,11 +141,11 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if earlier := store.merged_into(version):
             changes = self._newest(changes.unionByName(self._scan(store.spark, earlier, _STAMP)))
-        self._write(version, changes.sortWithinPartitions(*self.key))
+        self._write(version, changes.sort(*self.key))
 
     def rewrite(self, version: Version, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in a full version."""
-        self._write(version, rows.selectExpr(*self.columns).sortWithinPartitions(*self.key))
+        self._write(version, rows.selectExpr(*self.columns).sort(*self.key))
 
 
 def read_published(store: Store, name: str) -> DataFrame | None:
