@@ -10,7 +10,9 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.tables import add_file, assert_rows, stored_rows
+from wardline.operators.requests import check_requests
 from wardline.plans import scoring
+from wardline.schema import ENCOUNTER_FEATURES
 from wardline.sources.store import Store
 from wardline.streaming.scoring import stream_request_log, stream_score_requests
 
@@ -158,3 +160,17 @@ def test_trailing_zeros_of_a_code_decide_its_score(spark, tmp_path):
     add_file(tmp_path, "scoring_requests", [{"request_id": number, "body": body} for number, body in enumerate(bodies)])
     answers = scoring.score_requests(spark, tmp_path).select("request_id", "probability")
     assert_rows(answers, [(0, 1.0), (1, 1.0), (2, 0.5)])
+
+
+def test_bodies_that_are_nearly_plain_are_judged_strictly(spark):
+    # Made up for the test, and mostly broken on purpose.
+    verdicts = {
+        '"age": "a", "num_procedures": 1,"age": ""': ("ok", 2, "", 1.0),
+        '"age": "a", "num_procedures": null': ("ok", 2, "a", None),
+        '"age": 1.50, "num_procedures": "2"': ("ok", 2, "1.50", 2.0),
+        '"Age": "a"': ("unknown_keys", None, None, None),
+        **dict.fromkeys(['"age": "a",', '"age": "a""race": "b"', '"num_procedures": 01'], ("malformed", *[None] * 3)),
+    }
+    bodies = spark.createDataFrame([(f'{{"features": {{{members}}}}}',) for members in verdicts], "body string")
+    checked = check_requests(bodies, ENCOUNTER_FEATURES).select("status", "provided", "feature_values.*")
+    assert_rows(checked.select("status", "provided", "age", "num_procedures"), verdicts.values())
