@@ -1,6 +1,7 @@
 """SimHash grouping against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from tests.llm.corpus import ODD_ROWS, components, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, components, documents, prose, words, write_documents
 from tests.support.tables import assert_rows, stored_rows
 from wardline.llm import jobs, pigeonhole, simhash
 from wardline.llm.components import LINKS, links_to_roots
@@ -77,6 +78,13 @@ def test_the_search_loses_no_link_whatever_the_partitions(spark, distance, parti
     assert components(len(values), links) == components(len(values), close_pairs(values, distance))
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, tmp_path, as_if_large, capsys):
+    docs = spark.read.parquet(str(write_documents(tmp_path, [(1, "text")])))
+    simhash.drop_near_copies(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("first" in columns or "document" in columns for columns in shuffled) == 1
+
+
 def test_thresholds_are_the_cheapest_of_all_exact_ones():
     costs = np.random.default_rng(0).random((3, 5, 40))
     units = pigeonhole.allocate_thresholds(costs) + 1

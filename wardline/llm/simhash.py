@@ -148,5 +148,7 @@ def drop_near_copies(
     identity = "struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS content)"
     stored = staged(_with_fingerprints(docs, shingle_words).select(*named(id=identity, node="fingerprint")))
     keepers = _with_components(stored, max_distance).where("id = component_id").select("id")
-    distinct = docs.select(*named(id=identity, document="struct(*)")).dropDuplicates(["id"])
+    # With exactly the stored type, the join needs no cast and so no second shuffle of the texts.
+    own_id = F.expr(identity).cast(keepers.schema["id"].dataType).alias("id")
+    distinct = docs.select(own_id, *named(document="struct(*)")).dropDuplicates(["id"])
     return distinct.join(keepers, "id", "left_semi").select("document.*")
