@@ -79,3 +79,10 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
         assert_rows(counted, [(1, 777), (2, 2), (3, 2), (4, 3)])
         assert cache.read().count() == 4
     assert_rows(count_tokens(docs, WORD_LEVEL, tmp_path).select("n_tokens"), [(2,)] * 4)
+
+
+def test_copies_that_no_id_tells_apart_are_encoded_once(spark, tmp_path):
+    rows = [(1, "one text")] * 4 + [(None, "no id at all")] * 5 + [(2, "also"), (2, "also"), (3, "also")]
+    counted = count_tokens(documents(spark, rows), BYTE_LEVEL, tmp_path).select("doc_id", "n_tokens")
+    assert_rows(counted, [(doc_id, len(text.split())) for doc_id, text in rows])
+    assert CountCache(spark, tmp_path, SharedTokenizer.send(spark, BYTE_LEVEL).version).read().count() == 3

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import broadcast_if_small, new_folder, on_all_cores, staged
+from wardline.execution import broadcast_if_small, literal_table, new_folder, on_all_cores, staged
 from wardline.functions.sql import named
 from wardline.llm.tokenizer import SharedTokenizer
 from wardline.llm.words import portions
@@ -34,10 +34,11 @@ class CountCache:
         self._spark = spark
         self._path = files.join(cache_dir, f"tokenizer={version}")
 
-    def read(self) -> DataFrame | None:
-        """The rows stored by now; None before the first append."""
-        exists = files.exists(self._spark, self._path)
-        return self._spark.read.schema(_COUNTS).parquet(self._path) if exists else None
+    def read(self) -> DataFrame:
+        """The rows stored by now; none before the first append."""
+        if not files.exists(self._spark, self._path):
+            return literal_table(self._spark, [], _COUNTS)
+        return self._spark.read.schema(_COUNTS).parquet(self._path)
 
     def append(self, counts: DataFrame) -> None:
         counts.write.mode("append").parquet(self._path)
@@ -53,6 +54,14 @@ def _encode(misses: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     return misses.select(*named(digest=_DIGEST), "text").mapInArrow(count, _COUNTS)
 
 
+def _find_misses(digests: DataFrame, stored: DataFrame) -> DataFrame:
+    """A ``row`` for each text without a stored count. It ``is_repeated`` if even the id can't single out one copy."""
+    rows = digests.groupBy("digest", "row").agg(*named(times="count(*)"))
+    wanted = rows.groupBy("digest").agg(*named(single="min(IF(times = 1, row, NULL))", least="min(row)"))
+    misses = wanted.join(stored, "digest", "left_anti")
+    return misses.select(*named(row="nvl(single, least)", is_repeated="single IS NULL"))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, cache_dir: str | None = None) -> DataFrame:
     """``doc_id``, the ``digest`` of the text, its UTF-8 ``n_bytes`` and its ``n_tokens``, for every row.
 
@@ -60,7 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, cache_dir: str | N
     a folder the cache is new. Finding the misses moves digests only, and when there are none the texts are read once.
 
     A null text counts as empty and has no tokens. Texts of any length are encoded whole. Repeated rows and null ids
-    each give a row, and an empty table gives none.
+    each give a row, though their text is encoded once, and an empty table gives none.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer.send(spark, tokenizer_file)
@@ -69,13 +78,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, cache_dir: str | N
     described = named(digest=_DIGEST, n_bytes=f"bigint(octet_length({_CONTENT}))", row=_ROW)
     digests = staged(texts.select("doc_id", *described))
 
-    wanted = digests.groupBy("digest").agg(*named(row="min(row)"))
-    if (stored := cache.read()) is not None:
-        wanted = wanted.join(stored, "digest", "left_anti")
-    misses = staged(wanted.select("row"))
-    if (count := misses.count()) or stored is None:
-        chosen = broadcast_if_small(misses, row_bytes=32, count=count)
-        cache.append(_encode(texts.select("text", *named(row=_ROW)).join(chosen, "row"), tokenizer))
+    misses = staged(_find_misses(digests, cache.read()))
+    for is_repeated, count in misses.groupBy("is_repeated").count().collect():
+        rows = misses.where(misses.is_repeated == is_repeated).select("row")
+        chosen = broadcast_if_small(rows, row_bytes=32, count=count)
+        missing = texts.select("text", *named(row=_ROW)).join(chosen, "row")
+        cache.append(_encode(missing.distinct() if is_repeated else missing, tokenizer))
 
     counts = cache.read().distinct()
     return digests.join(counts, "digest").select("doc_id", "digest", "n_bytes", "n_tokens")
