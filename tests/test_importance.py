@@ -105,3 +105,28 @@ def test_without_positives_the_figures_are_null(spark, awkward, tmp_path, size):
     add_file(tmp_path, "encounters_raw", rows[:size])
     found = interpretation.deployed_model_importance(spark, [tmp_path, awkward]).collect()
     assert sorted(map(tuple, found)) == [(name, None, None, None) for name in sorted(ENCOUNTER_FEATURES.names)]
+
+
+def test_a_large_table_keeps_only_a_few_scores_per_row_on_disk(spark, tmp_path, monkeypatch):
+    """Each file needs another type for its numbers, and one feature has more scores than a wave may hold."""
+    random, waves, rank = np.random.default_rng(2), [], importance._average_precisions
+    for place, extreme in enumerate([1, None, 70_001, 2**24 + 1]):
+        rows = [
+            {"encounter_id": 1_000 * place + number, "num_medications": doses if number else extreme}
+            | {"number_inpatient": doses % 3, "readmitted": "<30" if random.random() < doses / 99 else "NO"}
+            for number, doses in enumerate(random.integers(80, size=150).tolist())
+        ]
+        add_file(tmp_path, "encounters_raw", rows)
+    weights = [("number_inpatient", "__VALUE__", 0.1), ("num_medications", "__VALUE__", 1e-7)]
+    add_file(tmp_path, "model_weights", weights)
+
+    def recorded(decks, count, shuffler):
+        cells = shuffler.score_decks(1, decks.selectExpr("*", "0 AS share").toArrow().to_batches())
+        waves.append(sum(len(scores) // 8 for batch in cells for scores in batch["scores"].to_pylist()))
+        return rank(decks, count, shuffler)
+
+    monkeypatch.setattr(importance, "_SCORES_AT_ONCE", 8 * 600)
+    monkeypatch.setattr(importance, "_average_precisions", recorded)
+    found = {row.feature: row for row in interpretation.deployed_model_importance(spark, tmp_path).collect()}
+    assert max(waves) <= 8 * 600 and sum(waves) < 40 * 600
+    assert_exact(spark, tmp_path, found)
