@@ -1,6 +1,7 @@
 """The pieces that let jobs scale: sliced windows, tree sums, SQL helpers and atomic publishing."""
 
 import datetime as dt
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support.awkward import ODD_TEXTS
 from tests.support.tables import assert_rows
-from wardline.execution import new_folder
+from wardline.execution import new_folder, shuffles_removed
 from wardline.functions.rates import percent, risk_level
 from wardline.functions.sql import literal
 from wardline.ml.arrays import sum_over_tasks
@@ -99,3 +100,13 @@ def test_the_slower_of_two_writers_does_not_publish(spark, tmp_path):
         with Store(spark, tmp_path).commit() as faster:
             faster.write_json("author", "faster")
     assert [version.json("author") for version in Store(spark, tmp_path).versions] == ["faster"]
+
+
+def test_shuffles_are_removed_until_the_last_overlapping_block_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as first:
+        first.enter_context(shuffles_removed(spark))
+        with shuffles_removed(spark):
+            first.close()
+            assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
