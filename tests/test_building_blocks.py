@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support.awkward import ODD_TEXTS
@@ -12,7 +13,7 @@ from tests.support.tables import assert_rows
 from wardline.execution import new_folder, shuffles_removed
 from wardline.functions.rates import percent, risk_level
 from wardline.functions.sql import literal
-from wardline.ml.arrays import sum_over_tasks
+from wardline.ml.arrays import compress, decompress, sum_over_tasks
 from wardline.operators import ordered
 from wardline.operators.ordered import SlicedWindow
 from wardline.sources.store import Store
@@ -110,3 +111,16 @@ def test_shuffles_are_removed_until_the_last_overlapping_block_ends(spark):
             first.close()
             assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == "false"
+
+
+def test_compressed_arrays_come_back_bit_for_bit():
+    arrays = [
+        np.array([0.0, -0.0, np.nan, np.inf, 5e-324, 1 / 3]),
+        np.array([-(2**63), 2**63 - 1, 256]),
+        np.array([1, np.nan], np.float16),
+        np.arange(200, dtype=np.uint8)[::3],
+        np.zeros(5, np.int32),
+        np.zeros(0, np.uint16),
+    ]
+    found = decompress(pa.scalar(compress(*arrays)))
+    assert [(own.dtype, own.tobytes()) for own in found] == [(own.dtype, own.tobytes()) for own in arrays]

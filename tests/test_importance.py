@@ -1,11 +1,16 @@
 """Permutation importance against shuffling columns in memory."""
 
+import time
+from contextlib import contextmanager
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.support.brute_force import average_precision, read_weights
 from tests.support.design import training_table
 from tests.support.tables import add_file, stored_rows
+from wardline.execution import input_bytes
 from wardline.ml import importance
 from wardline.plans import interpretation
 from wardline.schema import ENCOUNTER_FEATURES
@@ -130,3 +135,75 @@ def test_a_large_table_keeps_only_a_few_scores_per_row_on_disk(spark, tmp_path,
     found = {row.feature: row for row in interpretation.deployed_model_importance(spark, tmp_path).collect()}
     assert max(waves) <= 8 * 600 and sum(waves) < 40 * 600
     assert_exact(spark, tmp_path, found)
+
+
+def add_varied_encounters(folder, count):
+    """Encounters of which nearly all score differently, and their model."""
+    random = np.random.default_rng(3)
+    ends = {"num_medications": 80, "num_lab_procedures": 120, "time_in_hospital": 14, "number_diagnoses": 16}
+    ends |= {"number_inpatient": 10, "number_outpatient": 10}
+    rows = [
+        dict(zip(ends, values), encounter_id=number, readmitted="<30" if random.random() < values[0] / 300 else "NO")
+        for number, values in enumerate(random.integers(list(ends.values()), size=(count, len(ends))).tolist())
+    ]
+    add_file(folder, "encounters_raw", rows)
+    add_file(folder, "model_weights", [(name, "__VALUE__", random.random() / end) for name, end in ends.items()])
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_rows_and_scores_take_few_bytes_on_disk(spark, tmp_path, monkeypatch):
+    count, shuffled, waves, rank = 40_000, [], [], importance._average_precisions
+    add_varied_encounters(tmp_path, count)
+
+    @contextmanager
+    def measured(spark):
+        earlier = shuffle_files(spark)
+        yield
+        shuffled.append(sum(file.stat().st_size for file in shuffle_files(spark) - earlier))
+
+    def recorded(decks, count, shuffler):
+        waves.append((input_bytes(decks), sum(series.size for series in shuffler.wave)))
+        return rank(decks, count, shuffler)
+
+    monkeypatch.setattr(importance, "shuffles_removed", measured)
+    monkeypatch.setattr(importance, "_average_precisions", recorded)
+    interpretation.deployed_model_importance(spark, tmp_path)
+    (row_bytes, score_bytes), [(deck_bytes, scores)] = shuffled, waves
+    assert row_bytes / count < 14
+    assert deck_bytes / count < 5
+    assert score_bytes / scores < 7
+
+
+def test_the_search_for_copies_leaves_the_disk_before_features_are_shuffled(spark, tmp_path, monkeypatch):
+    add_varied_encounters(tmp_path, 100)
+    earlier, left, rank = shuffle_files(spark), [], importance.permutation_importance
+
+    def recorded(*arguments):
+        # Spark removes the files in the background.
+        deadline = time.monotonic() + 10
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left.append(shuffle_files(spark) - earlier)
+        return rank(*arguments)
+
+    monkeypatch.setattr(importance, "permutation_importance", recorded)
+    interpretation.deployed_model_importance(spark, tmp_path)
+    assert left == [set()]
+
+
+def test_drops_are_exact_when_tasks_have_several_decks_and_blocks(spark, tmp_path, monkeypatch):
+    sizes = {"DECK_ROWS": 50, "RANGE_ROWS": 5_000, "_GATHERED_ROWS": 500, "_GATHERED_SCORES": 7_000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(importance, name, size)
+    add_varied_encounters(tmp_path, 2_000)
+    add_file(tmp_path, "encounters_raw", [{"encounter_id": -1, "num_medications": 2**24 + 1, "readmitted": "<30"}])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "199")
+    try:
+        found = {row.feature: row for row in interpretation.deployed_model_importance(spark, tmp_path).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_exact(spark, tmp_path, found)

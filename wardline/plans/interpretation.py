@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import literal_table, run_together
+from wardline.execution import literal_table, run_together, shuffles_removed
 from wardline.functions.sql import literal
 from wardline.ml import importance
 from wardline.ml.bundle import Bundle, Recipe
@@ -76,9 +76,11 @@ def deployed_model_importance(
 ) -> DataFrame:
     """Which features the model in service relies on, measured over all stored encounters."""
     model = load_bundle(spark, data_dir, bundle_dir).model
-    rows = labelled_rows(read_distinct_encounters(spark, data_dir))
+    with shuffles_removed(spark):
+        rows = labelled_rows(read_distinct_encounters(spark, data_dir))
+        count = rows.count()
     encoded = model.encoding.apply(rows)
-    return importance.permutation_importance(model, encoded, model.encoding, rows.count(), repeats, seed).drop("rank")
+    return importance.permutation_importance(model, encoded, model.encoding, count, repeats, seed).drop("rank")
 
 
 def holdout_evaluation(
